@@ -36,12 +36,14 @@ def runs(df: DataFrame, key: str | Sequence[str], order: Sequence[str], flag: Co
          run_col: str = "run_id") -> DataFrame:
     """Number maximal runs of consecutive rows sharing the value of ``flag`` per key.
 
-    Each row gets ``flag`` as ``_in`` and ``run_id``, constant within a run; the
-    next row's first order column is carried as ``_next_at`` to close runs.
+    Each row gets ``flag`` as ``_in``, its position ``_pos`` and ``run_id``, constant
+    within a run; the next row's first order column is carried as ``_next_at`` to
+    close runs.
     """
     w = ordered(key, order)
     first_order = order[0]
-    marked = df.select("*", flag.alias("_in"), F.lead(first_order).over(w).alias("_next_at"))
+    marked = df.select("*", flag.alias("_in"), F.lead(first_order).over(w).alias("_next_at"),
+                       F.row_number().over(w).alias("_pos"))
     changed = F.when(F.lag("_in").over(w).eqNullSafe(F.col("_in")), 0).otherwise(1)
     marked = marked.select("*", changed.alias("_change"))
     run_window = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

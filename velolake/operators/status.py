@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,16 +25,17 @@ def default_status_schema() -> T.StructType:
 
 def status_records(lines: DataFrame, schema: T.StructType | None = None,
                    timestamp_pattern: str = config.STATUS_TIMESTAMP_PATTERN,
-                   date_pattern: str = config.STATUS_DATE_PATTERN) -> DataFrame:
+                   date_pattern: str = config.STATUS_DATE_PATTERN, keep: Sequence[str] = ()) -> DataFrame:
     """Every non-empty line parsed: lineage, typed fields and ``Corrupted`` holding the
-    exact line when it is not one JSON object whose values fit their types."""
+    exact line when it is not one JSON object whose values fit their types. Columns
+    named in ``keep`` are carried through."""
     schema = schema or default_status_schema()
     fields = [f.name for f in schema.fields if f.name != config.CORRUPT_COLUMN]
     parsed = parse_json("line", schema, json_options(timestamp_pattern, date_pattern))
     recs = lines.where(F.col("line") != "").select(*LINEAGE, "line", parsed.alias("r"))
     bad = F.col("r").isNull() | F.col(f"r.{config.CORRUPT_COLUMN}").isNotNull()
     return recs.select(
-        *LINEAGE,
+        *LINEAGE, *[c for c in keep if c not in LINEAGE],
         *[F.col(f"r.{f}").alias(f) for f in fields],
         F.when(bad, F.col("line")).alias(config.CORRUPT_COLUMN),
     )

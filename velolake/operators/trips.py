@@ -84,3 +84,29 @@ def trip_faults(lines: DataFrame, schema: T.StructType | None = None) -> DataFra
         F.when(wrong_count, F.lit("field_count")).otherwise(first_misfit).alias("fault"),
         F.when(wrong_count, F.col("n")).otherwise(F.lit(len(fields))).cast("int").alias("field_count"),
     )
+
+
+def reparse_with_patterns(lines: DataFrame, patterns: Sequence[str],
+                          schema: T.StructType | None = None) -> DataFrame:
+    """Parse record lines again, accepting start and stop times in any of ``patterns``
+    (first match wins); other rules are unchanged. Returns the columns of ``lines``
+    other than ``line`` plus the 15 fields, for records that now parse."""
+    schema = schema or default_trip_schema()
+    time_fields = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    as_text = T.StructType([
+        T.StructField(f.name, T.StringType() if f.name in time_fields else f.dataType, True)
+        for f in schema.fields if f.name != config.CORRUPT_COLUMN])
+    parsed = parse_csv("line", as_text, csv_options())
+    carried = [c for c in lines.columns if c != "line"]
+    out = lines.select(*carried, parsed.alias("r"))
+
+    def as_time(c: str):
+        tok = F.col(f"r.{c}")
+        return F.coalesce(*[F.try_to_timestamp(tok, F.lit(p)) for p in patterns])
+
+    ok = F.col(f"r.{config.CORRUPT_COLUMN}").isNull()
+    for c in time_fields:
+        ok = ok & (F.col(f"r.{c}").isNull() | as_time(c).isNotNull())
+    fields = [f.name for f in as_text.fields]
+    return out.where(ok).select(*carried, *[
+        (as_time(f) if f in time_fields else F.col(f"r.{f}")).alias(f) for f in fields])

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from velolake import config, sinks
 from velolake.functions.parsing import period_of_path
-from velolake.operators import quarantine, stations, status, trips
-from velolake.session import lake_root, prepare
+from velolake.operators import merge, quarantine, stations, status, trips
+from velolake.session import checkpoint_root, lake_for, prepare
 from velolake.sources import schemas, tables
 
 TRIP_COLUMNS = [*config.TRIP_FIELDS, config.CORRUPT_COLUMN]
@@ -52,7 +52,7 @@ def trip_dataset(spark: SparkSession, source_dir: str, root: str | None = None,
     """Parse trip lines against the stored trip schema and publish both zones.
     Rows keep their lineage (file_name, line_no) beside the trip columns."""
     prepare(spark)
-    root = root or lake_root(spark)
+    root = root or lake_for(spark, source_dir)
     schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
     recs = trips.trip_records(tables.trip_lines(spark, source_dir), schema)
     return publish_zones(recs.select(*TRIP_COLUMNS, "file_name", "line_no"), root, config.PRODUCT, name)
@@ -85,7 +85,7 @@ def station_dataset(spark: SparkSession, source_dir: str, root: str | None = Non
                     name: str = "stations") -> tuple[str, str]:
     """Judge each snapshot document whole, flatten good ones, publish both zones."""
     prepare(spark)
-    root = root or lake_root(spark)
+    root = root or lake_for(spark, source_dir)
     schema = schemas.load_schema_from(spark, source_dir, config.STATION_SCHEMA_FILE)
     parsed = stations.parse_docs(tables.station_docs(spark, source_dir), schema)
     flat = stations.flatten_good(parsed)
@@ -105,7 +105,7 @@ def ingest_station_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 def status_dataset(spark: SparkSession, source_dir: str, root: str | None = None,
                    name: str = "status") -> tuple[str, str]:
     prepare(spark)
-    root = root or lake_root(spark)
+    root = root or lake_for(spark, source_dir)
     schema = schemas.load_schema_from(spark, source_dir, config.STATUS_SCHEMA_FILE)
     recs = status.status_records(tables.status_lines(spark, source_dir), schema)
     return publish_zones(recs.select(*STATUS_COLUMNS, "file_name", "line_no"), root, config.PRODUCT, name)
@@ -136,7 +136,7 @@ def run_all_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest trips, station snapshots and status records in one run; one row per
     dataset and zone with the row count the published dataset holds."""
     prepare(spark)
-    root = lake_root(spark)
+    root = lake_for(spark, source_dir)
     # Schemas are read from the lake before any scan; a bad schema stops the run
     # before anything is written.
     for name in (config.TRIP_SCHEMA_FILE, config.STATION_SCHEMA_FILE, config.STATUS_SCHEMA_FILE):
@@ -154,7 +154,7 @@ def publish_catalog_tables(spark: SparkSession, source_dir: str, database: str =
     (trips, trips_err, stations, ...) and as session views of the same names."""
     prepare(spark)
     sinks.check_identifier(database)
-    root = lake_root(spark)
+    root = lake_for(spark, source_dir)
     datasets = {
         "trips": trip_dataset(spark, source_dir, root),
         "stations": station_dataset(spark, source_dir, root),
@@ -208,7 +208,7 @@ def ingest_trips_strict_headers(spark: SparkSession, source_dir: str, name: str
     """Ingest only files whose header matches the schema; every record of a failing
     file goes to the error zone with its line, and the failing files are reported."""
     prepare(spark)
-    root = lake_root(spark)
+    root = lake_for(spark, source_dir)
     lines = tables.trip_lines(spark, source_dir)
     checks = header_checks(lines)
     schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
@@ -222,3 +222,154 @@ def ingest_trips_strict_headers(spark: SparkSession, source_dir: str, name: str
     sinks.write_parquet(checks.where(~F.col("header_ok")),
                         sinks.dataset_path(root, config.PRODUCT, config.ERROR, f"{name}_rejected_files"))
     return spark.read.parquet(canonical).select(*TRIP_COLUMNS)
+
+
+# ----------------------------------------------------------------------------- partitioned layouts
+
+def ingest_trips_by_period(spark: SparkSession, source_dir: str, periods: Sequence[str] | None = None,
+                           name: str = "trips_by_period") -> DataFrame:
+    """Ingest trip files into canonical and error datasets partitioned by the file's
+    ``yyyyMM`` period. Only the periods present in this run are replaced (dynamic
+    partition overwrite), so rerunning a period leaves one copy and other periods
+    untouched. ``periods`` limits the run to those periods (default: all)."""
+    prepare(spark)
+    root = lake_for(spark, source_dir)
+    schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
+    lines = tables.trip_lines(spark, source_dir).withColumn("period", period_of_path("file_name"))
+    if periods is not None:
+        lines = lines.where(F.col("period").isin(list(periods)))
+    recs = trips.trip_records(lines, schema, keep=["period"])
+    canonical, _ = publish_zones(recs.select(*TRIP_COLUMNS, "file_name", "line_no", "period"), root,
+                                 config.PRODUCT, name, partition_by=["period"], dynamic=True)
+    return read_partitioned(spark, canonical, "period").select(*TRIP_COLUMNS, "period")
+
+
+def read_partitioned(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Read a dataset partitioned by a text column, keeping the column as text."""
+    sample = spark.read.option("basePath", path).parquet(path)
+    fields = [f for f in sample.schema.fields if f.name != column]
+    schema = T.StructType(fields + [T.StructField(column, T.StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
+def trips_partitioned_by_start_month(spark: SparkSession, source_dir: str, months: Sequence[str] | None = None,
+                                     name: str = "trips_by_start_month") -> DataFrame:
+    """Distinct canonical trips laid out by the month they started, so late-delivered
+    trips land in their true month. Writing some months replaces exactly those
+    months' partitions."""
+    prepare(spark)
+    root = lake_for(spark, source_dir)
+    d = trips.distinct_trips(tables.trip_lines(spark, source_dir))
+    d = d.withColumn("start_month", F.date_format("starttime", "yyyyMM"))
+    if months is not None:
+        d = d.where(F.col("start_month").isin(list(months)))
+    path = sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name)
+    sinks.write_parquet(d, path, partition_by=["start_month"], dynamic=True)
+    return read_partitioned(spark, path, "start_month").select(*config.TRIP_FIELDS, "start_month")
+
+
+# ----------------------------------------------------------------------------- repair and increments
+
+def reprocess_quarantined_trips(spark: SparkSession, source_dir: str,
+                                extra_pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Re-parse quarantined trips with an extra accepted timestamp pattern. Records that
+    now parse are appended to the canonical dataset (once, keyed by file and line)
+    and removed from the error dataset; the recovered rows are returned."""
+    canonical, error = trip_dataset(spark, source_dir)
+    bad = spark.read.parquet(error)
+    recovered = trips.reparse_with_patterns(
+        bad.select("file_name", "line_no", F.col(config.CORRUPT_COLUMN).alias("line")),
+        [config.TRIP_TIMESTAMP_PATTERN, extra_pattern])
+    checkpoint_root(spark)
+    # Fixed before the error dataset it was read from is rewritten.
+    recovered = recovered.checkpoint(eager=True)
+    already = spark.read.parquet(canonical).select("file_name", "line_no")
+    fresh = recovered.join(already, ["file_name", "line_no"], "left_anti")
+    fresh.select(*config.TRIP_FIELDS, F.lit(None).cast("string").alias(config.CORRUPT_COLUMN),
+                 "file_name", "line_no").write.mode("append").parquet(canonical)
+    remaining = bad.join(recovered.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    remaining = remaining.checkpoint(eager=True)
+    remaining.write.mode("overwrite").parquet(error)
+    return recovered.select(*config.TRIP_FIELDS, "file_name", "line_no")
+
+
+def first_landings(landing_rows: DataFrame, product: str | None = None) -> DataFrame:
+    """Earliest landing per file (re-deliveries never move a file later)."""
+    rows = landing_rows if product is None else landing_rows.where(F.col("product") == product)
+    return rows.groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"))
+
+
+def ingest_new_landings(spark: SparkSession, source_dir: str, cutoff_after: str = "1900-01-01 00:00:00",
+                        cutoff_upto: str = "9999-12-31 23:59:59", name: str = "trips_incremental") -> DataFrame:
+    """Ingest trip files whose first landing lies in (cutoff_after, cutoff_upto].
+
+    Good records of the taken files are returned. Records are appended to the
+    canonical and error datasets only for files not already recorded in the
+    processed-files log, and the log gains the files and the window's cutoff, so
+    a rerun after a stop appends nothing twice."""
+    prepare(spark)
+    root = lake_for(spark, source_dir)
+    first = first_landings(tables.landings(spark, source_dir))
+    taken = first.where((F.col("first_landed_at") > F.to_timestamp(F.lit(cutoff_after)))
+                        & (F.col("first_landed_at") <= F.to_timestamp(F.lit(cutoff_upto))))
+    lines = tables.trip_lines(spark, source_dir).join(taken.select("file_name"), "file_name", "left_semi")
+    schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
+    recs = trips.trip_records(lines, schema).select(*TRIP_COLUMNS, "file_name", "line_no")
+    log_path = sinks.dataset_path(root, config.PRODUCT, "_state", f"{name}_processed_files")
+    try:
+        done = spark.read.parquet(log_path).select("file_name")
+        new_recs = recs.join(done, "file_name", "left_anti")
+        new_files = taken.join(done, "file_name", "left_anti")
+    except Exception:
+        new_recs, new_files = recs, taken
+    cached = new_recs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = quarantine.split(cached)
+        good.write.mode("append").parquet(sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name))
+        bad.write.mode("append").parquet(sinks.dataset_path(root, config.PRODUCT, config.ERROR, f"{name}_err"))
+    finally:
+        cached.unpersist()
+    # The log is written last: a stop before this point repeats only unlogged files.
+    (new_files.select("file_name", "first_landed_at", F.to_timestamp(F.lit(cutoff_upto)).alias("cutoff_upto"))
+     .write.mode("append").parquet(log_path))
+    return quarantine.filter_good(recs).select(*config.TRIP_FIELDS, "file_name")
+
+
+def upsert_trips(spark: SparkSession, source_dir: str, name: str = "trips_current") -> DataFrame:
+    """Merge delivered trip files into a canonical trip table keyed by (bikeid, starttime).
+
+    Files apply in order of first landing (files never landed last, then by name),
+    records within a file by line number; the last applied record of a key wins.
+    The version (landing order, file, line) decides the winner, so the merge is
+    idempotent and does not depend on the order batches arrive in."""
+    prepare(spark)
+    root = lake_for(spark, source_dir)
+    first = first_landings(tables.landings(spark, source_dir))
+    good = trips.good_trips(tables.trip_lines(spark, source_dir)).where(
+        F.col("bikeid").isNotNull() & F.col("starttime").isNotNull())
+    ordered = good.join(first, "file_name", "left")
+    version = F.struct(F.col("first_landed_at").isNull().alias("unlanded"), F.col("first_landed_at"),
+                       F.col("file_name"), F.col("line_no"))
+    batch = ordered.select(*config.TRIP_FIELDS, version.alias(merge.VERSION))
+    path = sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name)
+    merge.merge_into(spark, batch, path, ["bikeid", "starttime"])
+    return merge.read_keyed(spark, path).select(*config.TRIP_FIELDS)
+
+
+def landing_manifest_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconcile the landing manifest with the files present in the three feeds."""
+    prepare(spark)
+    present = (tables.trip_lines(spark, source_dir).select("file_name")
+               .unionByName(tables.station_docs(spark, source_dir).select("file_name"))
+               .unionByName(tables.status_lines(spark, source_dir).select("file_name"))
+               .distinct().withColumn("present", F.lit(True)))
+    announced = tables.landings(spark, source_dir).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("landings"), F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"))
+    out = announced.join(present, "file_name", "full_outer").select(
+        "file_name", F.coalesce("landings", F.lit(0)).cast("bigint").alias("landings"),
+        "first_landed_at", "last_landed_at", F.coalesce("present", F.lit(False)).alias("present"))
+    status_col = (F.when((F.col("landings") > 0) & ~F.col("present"), "missing")
+                  .when(F.col("present") & (F.col("landings") == 0), "unannounced")
+                  .when(F.col("present") & (F.col("landings") > 1), "redelivered").otherwise("ok"))
+    return out.withColumn("status", status_col)
