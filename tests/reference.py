@@ -23,38 +23,42 @@ def table(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def records(folder: str, name: str) -> list[dict]:
+    """Rows of a raw table as plain Python dicts (no dtype coercion)."""
+    import pyarrow.parquet as pq
+
+    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+
+
 @lru_cache(maxsize=None)
-def trip_records(folder: str) -> pd.DataFrame:
-    lines = table(folder, "trip_lines")
-    rows = []
-    for r in lines.itertuples(index=False):
-        if r.line_no == 1 or r.line == "":
+def _trip_records(folder: str) -> tuple:
+    out = []
+    for r in records(folder, "trip_lines"):
+        if r["line_no"] == 1 or r["line"] == "":
             continue
-        good, values, count, fault = rules.parse_trip(r.line)
-        rows.append({"line_id": r.line_id, "file_name": r.file_name, "line_no": r.line_no, "line": r.line,
-                     "good": good, "field_count": count, "fault": fault,
-                     **dict(zip(rules.TRIP_FIELDS, values or [None] * 15))})
-    return pd.DataFrame(rows)
+        good, values, count, fault = rules.parse_trip(r["line"])
+        out.append({"line_id": r["line_id"], "file_name": r["file_name"], "line_no": r["line_no"], "line": r["line"],
+                    "good": good, "field_count": count, "fault": fault,
+                    **dict(zip(rules.TRIP_FIELDS, values or [None] * 15))})
+    return tuple(out)
+
 
+def trip_records(folder: str) -> list[dict]:
+    """Every record line with its verdict, values (good only), field count and fault."""
+    return list(_trip_records(folder))
 
-def good_trips(folder: str) -> pd.DataFrame:
-    recs = trip_records(folder)
-    return recs[recs["good"]].copy()
+
+def good_trips(folder: str) -> list[dict]:
+    return [r for r in _trip_records(folder) if r["good"]]
 
 
 def distinct_trips(folder: str) -> list[tuple]:
-    g = good_trips(folder)
     seen = {}
-    for t in g[rules.TRIP_FIELDS].itertuples(index=False, name=None):
-        key = tuple(None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v for v in t)
-        seen[key] = True
+    for r in good_trips(folder):
+        seen[tuple(r[f] for f in rules.TRIP_FIELDS)] = True
     return list(seen)
 
 
-def distinct_frame(folder: str) -> pd.DataFrame:
-    return pd.DataFrame(distinct_trips(folder), columns=rules.TRIP_FIELDS)
-
-
 @lru_cache(maxsize=None)
 def station_rows(folder: str) -> pd.DataFrame:
     docs = table(folder, "station_docs")
