@@ -37,10 +37,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = VERSION)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether the keyed table holds any bucket yet (dynamic overwrite leaves no marker file)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{BUCKET}=*"))
+    return found is not None and len(found) > 0
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
