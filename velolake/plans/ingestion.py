@@ -373,3 +373,48 @@ def landing_manifest_check(spark: SparkSession, source_dir: str) -> DataFrame:
                   .when(F.col("present") & (F.col("landings") == 0), "unannounced")
                   .when(F.col("present") & (F.col("landings") > 1), "redelivered").otherwise("ok"))
     return out.withColumn("status", status_col)
+
+
+# Reference statement in DuckDB SQL of landing_manifest_check, over the raw tables.
+LANDING_MANIFEST_SQL = """
+WITH present AS (
+    SELECT DISTINCT file_name FROM (
+        SELECT file_name FROM trip_lines
+        UNION ALL SELECT file_name FROM station_docs
+        UNION ALL SELECT file_name FROM status_lines)),
+announced AS (
+    SELECT file_name, count(*) AS landings, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+    FROM landings GROUP BY file_name)
+SELECT coalesce(a.file_name, p.file_name) AS file_name,
+       coalesce(a.landings, 0) AS landings,
+       a.first_landed_at, a.last_landed_at,
+       p.file_name IS NOT NULL AS present,
+       CASE WHEN coalesce(a.landings, 0) > 0 AND p.file_name IS NULL THEN 'missing'
+            WHEN p.file_name IS NOT NULL AND coalesce(a.landings, 0) = 0 THEN 'unannounced'
+            WHEN p.file_name IS NOT NULL AND a.landings > 1 THEN 'redelivered'
+            ELSE 'ok' END AS status
+FROM announced a FULL OUTER JOIN present p ON a.file_name = p.file_name
+"""
+
+# Reference statement in DuckDB SQL of check_trip_headers: the first line of each file,
+# split on commas, quotes and white space removed, lower-cased, against the 15 field names.
+TRIP_HEADER_CHECK_SQL = """
+WITH headers AS (
+    SELECT file_name, arg_min(line, line_no) AS header FROM trip_lines GROUP BY file_name),
+named AS (
+    SELECT file_name,
+           list_transform(string_split(header, ','), lambda x: lower(regexp_replace(x, '["\\s]', '', 'g'))) AS names
+    FROM headers),
+compared AS (
+    SELECT file_name, names,
+           list_transform(range(1, greatest(len(names), 15) + 1),
+                          lambda i: (i > len(names) OR i > 15 OR names[i] <> ['tripduration', 'starttime', 'stoptime',
+                                'startstationid', 'startstationname', 'startstationlatitude', 'startstationlongitude',
+                                'endstationid', 'endstationname', 'endstationlatitude', 'endstationlongitude',
+                                'bikeid', 'usertype', 'birthyear', 'gender'][i])) AS differs
+    FROM named)
+SELECT file_name,
+       NOT list_bool_or(differs) AS header_ok,
+       CASE WHEN list_bool_or(differs) THEN list_position(differs, true) END::INTEGER AS first_mismatch
+FROM compared
+"""
