@@ -115,3 +115,13 @@ def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
 def decimal_text_of(col: Column) -> Column:
     """Decimal text of an integer column, for matching against text station ids."""
     return col.cast("string")
+
+
+def once(*named: Column) -> Column:
+    """Generator yielding one row whose columns are the given (aliased) expressions.
+
+    Selecting a parse through ``once`` evaluates it exactly once per row: filters
+    on the parsed fields stay above the generator instead of being pushed below
+    it with the parse copied into every predicate.
+    """
+    return F.inline(F.array(F.struct(*named)))

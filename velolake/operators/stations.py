@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake import config
-from velolake.functions.parsing import json_options, parse_json, with_corrupt_column
+from velolake.functions.parsing import json_options, once, parse_json, with_corrupt_column
 from velolake.operators import reshape
 
 DOC_LINEAGE = ["doc_id", "file_name", "fetched_at"]
@@ -34,7 +34,7 @@ def parse_docs(docs: DataFrame, schema: T.StructType | None = None,
     """Documents with their parse: lineage, ``body``, ``doc`` (struct) and ``bad``."""
     schema = schema or default_station_schema()
     parsed = parse_json("body", schema, json_options(timestamp_pattern))
-    out = docs.select(*DOC_LINEAGE, "body", parsed.alias("doc"))
+    out = docs.select(*DOC_LINEAGE, "body", once(parsed.alias("doc")))
     bad = F.col("doc").isNull() | F.col(f"doc.{config.CORRUPT_COLUMN}").isNotNull()
     return out.withColumn("bad", bad)
 

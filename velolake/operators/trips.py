@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake import config
-from velolake.functions.parsing import csv_options, parse_csv
+from velolake.functions.parsing import csv_options, once, parse_csv
 
 LINEAGE = ["line_id", "file_name", "line_no"]
 
@@ -39,7 +39,7 @@ def trip_records(lines: DataFrame, schema: T.StructType | None = None,
     fields = [f.name for f in schema.fields if f.name != config.CORRUPT_COLUMN]
     parsed = parse_csv("line", schema, csv_options(timestamp_pattern))
     extra = [c for c in keep if c not in LINEAGE]
-    recs = record_lines(lines).select(*LINEAGE, *[c for c in extra if c != "line"], "line", parsed.alias("r"))
+    recs = record_lines(lines).select(*LINEAGE, *[c for c in extra if c != "line"], "line", once(parsed.alias("r")))
     return recs.select(
         *LINEAGE, *extra,
         *[F.col(f"r.{f}").alias(f) for f in fields],
@@ -73,7 +73,7 @@ def trip_faults(lines: DataFrame, schema: T.StructType | None = None) -> DataFra
     # Commas outside double-quoted sections separate fields.
     unquoted = F.regexp_replace("line", r'"(?:[^"]|"")*"', "")
     counted = F.size(F.split(unquoted, ",", -1))
-    recs = record_lines(lines).select(*LINEAGE, typed.alias("r"), text.alias("t"), counted.alias("n"))
+    recs = record_lines(lines).select(*LINEAGE, once(typed.alias("r"), text.alias("t"), counted.alias("n")))
     bad = recs.where(F.col(f"r.{config.CORRUPT_COLUMN}").isNotNull())
     wrong_count = F.col(f"t.{config.CORRUPT_COLUMN}").isNotNull()
     first_misfit = F.coalesce(*[
@@ -98,7 +98,7 @@ def reparse_with_patterns(lines: DataFrame, patterns: Sequence[str],
         for f in schema.fields if f.name != config.CORRUPT_COLUMN])
     parsed = parse_csv("line", as_text, csv_options())
     carried = [c for c in lines.columns if c != "line"]
-    out = lines.select(*carried, parsed.alias("r"))
+    out = lines.select(*carried, once(parsed.alias("r")))
 
     def as_time(c: str):
         tok = F.col(f"r.{c}")
