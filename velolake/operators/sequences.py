@@ -20,10 +20,32 @@ def ordered(key: str | Sequence[str], order: Sequence[str]) -> Window:
 
 
 def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
-                  carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<c>`` for each carried column: its value on the previous row of the key."""
-    w = ordered(key, order)
-    return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry])
+                  carry: Sequence[str], prefix: str = "prev_", bucket: Column | None = None) -> DataFrame:
+    """Add ``prev_<c>`` for each carried column: its value on the previous row of the key.
+
+    With ``bucket`` (an expression non-decreasing in the order, such as the day of
+    the first order column) the work is partitioned by (key, bucket), so one key
+    with a huge share of the rows is spread over its buckets. The first row of a
+    bucket takes its previous row from the last row of the key's latest earlier
+    bucket, found over one summary row per (key, bucket).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if bucket is None:
+        w = ordered(keys, order)
+        return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry])
+    inner = ordered([*keys, "_bucket"], order)
+    x = df.select("*", bucket.alias("_bucket"))
+    x = x.select("*", F.row_number().over(inner).alias("_rn"),
+                 *[F.lag(c).over(inner).alias(f"_lag_{c}") for c in carry])
+    # Last row of each (key, bucket): greatest order, nulls first as in the sort.
+    last = (x.groupBy(*keys, "_bucket")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order])).alias("_last")))
+    by_key = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = last.select(*keys, "_bucket", F.lag("_last").over(by_key).alias("_carry"))
+    joined = x.join(carried, [*keys, "_bucket"])
+    prev = [F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}")
+            for c in carry]
+    return joined.select(*df.columns, *prev)
 
 
 def with_next(df: DataFrame, key: str | Sequence[str], order: Sequence[str],

@@ -150,7 +150,8 @@ def bike_rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     d = _distinct(spark, source_dir).where(
         F.col("bikeid").isNotNull() & F.col("starttime").isNotNull()
         & F.col("startstationid").isNotNull() & F.col("endstationid").isNotNull())
-    pairs = sequences.with_previous(d, "bikeid", BIKE_ORDER, ["endstationid", "stoptime"])
+    pairs = sequences.with_previous(d, "bikeid", BIKE_ORDER, ["endstationid", "stoptime"],
+                                    bucket=F.to_date("starttime"))
     return (pairs.where(F.col("prev_endstationid").isNotNull()
                         & (F.col("prev_endstationid") != F.col("startstationid")))
             .select("bikeid", F.col("prev_endstationid").alias("from_station"),
@@ -170,7 +171,7 @@ def bike_longest_idle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each bike's longest gap between a trip's stop and its next start."""
     d = _distinct(spark, source_dir).where(
         F.col("bikeid").isNotNull() & F.col("starttime").isNotNull() & F.col("stoptime").isNotNull())
-    pairs = sequences.with_previous(d, "bikeid", BIKE_ORDER, ["stoptime"])
+    pairs = sequences.with_previous(d, "bikeid", BIKE_ORDER, ["stoptime"], bucket=F.to_date("starttime"))
     gap = F.unix_seconds("starttime") - F.unix_seconds("prev_stoptime")
     # Greatest gap first, then the earliest stop where such a gap begins.
     best = F.max(F.when(F.col("prev_stoptime").isNotNull(),

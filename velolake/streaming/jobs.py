@@ -131,7 +131,7 @@ def run_daily_departures(spark: SparkSession, landing: str, table: str, checkpoi
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge.merge_into(spark, batch.withColumn(merge.VERSION, F.struct(F.lit(batch_id).alias("b"))),
-                         table, ["station_id", "day"])
+                         table, ["station_id", "day"], buckets=16)
 
     q = (daily.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
@@ -165,7 +165,8 @@ def run_station_upsert(spark: SparkSession, landing: str, table: str, checkpoint
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = stations.station_rows(batch).where(F.col("id").isNotNull())
         version = F.struct(F.col("timestamp"), F.col("fetched_at"), F.col("doc_id"), F.col("pos"))
-        merge.merge_into(spark, rows.select(*config.STATION_FIELDS, version.alias(merge.VERSION)), table, ["id"])
+        merge.merge_into(spark, rows.select(*config.STATION_FIELDS, version.alias(merge.VERSION)), table, ["id"],
+                         buckets=16)
 
     q = (stream.writeStream.foreachBatch(upsert)
          .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
@@ -221,7 +222,7 @@ def run_status_hourly(spark: SparkSession, landing: str, table: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge.merge_into(spark, batch.withColumn(merge.VERSION, F.struct(F.lit(batch_id).alias("b"))),
-                         table, ["station_id", "window_start"])
+                         table, ["station_id", "window_start"], buckets=16)
 
     q = (hourly.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
