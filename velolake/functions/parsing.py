@@ -35,10 +35,6 @@ def with_corrupt_column(schema: T.StructType, name: str = config.CORRUPT_COLUMN)
     return T.StructType(list(schema.fields) + [T.StructField(name, T.StringType(), True)])
 
 
-def without_column(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != name])
-
-
 def to_ddl(schema: T.StructType) -> str:
     """DDL text of a struct, for functions that take a schema string."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -112,11 +108,6 @@ def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
     return F.lit(2.0 * config.EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 
-def decimal_text_of(col: Column) -> Column:
-    """Decimal text of an integer column, for matching against text station ids."""
-    return col.cast("string")
-
-
 def once(*named: Column) -> Column:
     """Generator yielding one row whose columns are the given (aliased) expressions.
 

@@ -48,12 +48,6 @@ def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     return joined.select(*df.columns, *prev)
 
 
-def with_next(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
-              carry: Sequence[str], prefix: str = "next_") -> DataFrame:
-    w = ordered(key, order)
-    return df.select("*", *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in carry])
-
-
 def runs(df: DataFrame, key: str | Sequence[str], order: Sequence[str], flag: Column,
          run_col: str = "run_id") -> DataFrame:
     """Number maximal runs of consecutive rows sharing the value of ``flag`` per key.

@@ -85,13 +85,3 @@ def station_columns() -> list[tuple[str, T.DataType]]:
 def columns_of(flat: DataFrame) -> list[tuple[str, T.DataType]]:
     skip = {config.CORRUPT_COLUMN, *DOC_LINEAGE, "pos"}
     return [(f.name, f.dataType) for f in flat.schema.fields if f.name not in skip]
-
-
-def good_station_rows(docs: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    return station_rows(docs, schema)
-
-
-def uid_matches(uid_col, station_id_col):
-    """Snapshot uid (trimmed) equals the decimal text of an integer station id."""
-    return F.trim(uid_col) == station_id_col.cast("string")
-

@@ -10,8 +10,9 @@ valid because a local master shares one file system with its tasks.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,17 +66,9 @@ def lake_root(spark: SparkSession) -> str:
     return root
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the shared checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def lake_for(spark: SparkSession, source_dir: str) -> str:
     """Lake folder for datasets derived from one landing folder, so that runs over
     different landings (e.g. environments) never merge into each other's tables."""
-    import hashlib
-    import os
-
     tag = os.path.basename(source_dir.rstrip("/")) or "source"
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:8]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tag)
