@@ -110,3 +110,16 @@ def reparse_with_patterns(lines: DataFrame, patterns: Sequence[str],
     fields = [f.name for f in as_text.fields]
     return out.where(ok).select(*carried, *[
         (as_time(f) if f in time_fields else F.col(f"r.{f}")).alias(f) for f in fields])
+
+
+def station_sides(trips_df: DataFrame, time_of_start: str = "starttime", time_of_end: str = "stoptime",
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Both ends of every trip as rows (side ``start`` / ``end``): station id, name,
+    latitude, longitude and the time of that end. One pass over the trips: the two
+    sides come from one exploded two-element array."""
+    def side(name: str, prefix: str, t: str):
+        return F.struct(F.lit(name).alias("side"), F.col(f"{prefix}id").alias("station_id"),
+                        F.col(f"{prefix}name").alias("name"), F.col(f"{prefix}latitude").alias("lat"),
+                        F.col(f"{prefix}longitude").alias("lon"), F.col(t).alias("at"))
+    both = F.explode(F.array(side("start", "startstation", time_of_start), side("end", "endstation", time_of_end)))
+    return trips_df.select(*keep, both.alias("o")).select(*keep, "o.*")

@@ -15,7 +15,7 @@ from velolake.functions.parsing import great_circle_m
 from velolake.operators import stations, trips
 from velolake.plans.station_analytics import latest_state
 from velolake.plans.trip_analytics import departures_by_day
-from velolake.session import prepare
+from velolake.session import checkpoint_root, prepare
 from velolake.sources import tables
 
 
@@ -122,7 +122,9 @@ def forecast_station_departures(spark: SparkSession, source_dir: str, days: int
     trips count as zero. Also reports the mean absolute error of the same rule
     when it is replayed on each of the last ``days`` observed days."""
     prepare(spark)
-    daily = departures_by_day(trips.distinct_trips(tables.trip_lines(spark, source_dir)))
+    checkpoint_root(spark)
+    # One row per station and day; checkpointed once, since every branch below reads it.
+    daily = departures_by_day(trips.distinct_trips(tables.trip_lines(spark, source_dir))).checkpoint(eager=True)
     span = daily.groupBy("station_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     # Dense calendar per station (days in the span, not trips), zero-filled.
     calendar = span.select("station_id", F.explode(F.sequence("first", F.date_add("last", 1))).alias("day"))

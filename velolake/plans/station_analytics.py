@@ -10,7 +10,7 @@ from velolake import config
 from velolake.functions.parsing import great_circle_m
 from velolake.operators import asof, merge, sequences, spatial, stations, trips
 from velolake.plans.trip_analytics import departures_by_day
-from velolake.session import lake_for, prepare
+from velolake.session import checkpoint_root, lake_for, prepare
 from velolake.sources import tables
 
 DATA = config.STATION_FIELDS
@@ -150,10 +150,8 @@ def station_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last sighting of each station in trips and in snapshots."""
     prepare(spark)
     d = trips.distinct_trips(tables.trip_lines(spark, source_dir))
-    sightings = (d.select(F.col("startstationid").alias("station_id"), F.col("starttime").alias("t"))
-                 .unionByName(d.select(F.col("endstationid").alias("station_id"), F.col("stoptime").alias("t")))
-                 .where(F.col("station_id").isNotNull() & F.col("t").isNotNull()))
-    trip_side = sightings.groupBy("station_id").agg(F.min("t").alias("first_trip_at"), F.max("t").alias("last_trip_at"))
+    sightings = trips.station_sides(d).where(F.col("station_id").isNotNull() & F.col("at").isNotNull())
+    trip_side = sightings.groupBy("station_id").agg(F.min("at").alias("first_trip_at"), F.max("at").alias("last_trip_at"))
     snaps = _rows(spark, source_dir).where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull())
     snap_side = (snaps.select(_snapshot_station_id(F.col("uid")).alias("station_id"), "timestamp")
                  .where(F.col("station_id").isNotNull())
@@ -168,10 +166,8 @@ def station_coordinate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     join pairs a handful of positions per station, not trips with snapshots."""
     prepare(spark)
     g = trips.good_trips(tables.trip_lines(spark, source_dir))
-    trip_pos = (g.select(F.col("startstationid").alias("sid"), F.col("startstationlatitude").alias("tlat"),
-                         F.col("startstationlongitude").alias("tlon"))
-                .unionByName(g.select(F.col("endstationid").alias("sid"), F.col("endstationlatitude").alias("tlat"),
-                                      F.col("endstationlongitude").alias("tlon")))
+    trip_pos = (trips.station_sides(g)
+                .select(F.col("station_id").alias("sid"), F.col("lat").alias("tlat"), F.col("lon").alias("tlon"))
                 .where(F.col("sid").isNotNull() & F.col("tlat").isNotNull() & F.col("tlon").isNotNull())
                 .distinct().withColumn("key", F.col("sid").cast("string")))
     snap_pos = (_rows(spark, source_dir)
@@ -204,10 +200,13 @@ def demand_vs_supply_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def trips_with_station_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trip with the availability its start station last reported before departure."""
     prepare(spark)
+    checkpoint_root(spark)
+    # The as-of join reads each side twice; both are projected and checkpointed once.
     d = (trips.distinct_trips(tables.trip_lines(spark, source_dir))
          .where(F.col("startstationid").isNotNull() & F.col("starttime").isNotNull())
-         .select("bikeid", "starttime", "startstationid"))
-    snaps = _rows(spark, source_dir).where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull())
+         .select("bikeid", "starttime", "startstationid").checkpoint(eager=True))
+    snaps = (_rows(spark, source_dir).where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull())
+             .select("uid", "timestamp", "free_bikes", "empty_slots").checkpoint(eager=True))
     joined = asof.asof_join(
         d, snaps, F.col("startstationid").cast("string"), F.col("starttime"),
         F.trim("uid"), F.col("timestamp"), ["free_bikes", "empty_slots"],

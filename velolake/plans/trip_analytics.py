@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from velolake import config
 from velolake.functions.parsing import great_circle_m, month_of, period_of_path
 from velolake.operators import sequences, trips
-from velolake.session import prepare
+from velolake.session import checkpoint_root, prepare
 from velolake.sources import tables
 
 
@@ -54,16 +54,14 @@ def departures_by_day(distinct: DataFrame) -> DataFrame:
 
 
 def station_net_flow_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily arrivals minus departures per station, from one aggregation over both ends."""
-    d = _distinct(spark, source_dir)
-    dep = d.where(F.col("startstationid").isNotNull() & F.col("starttime").isNotNull()).select(
-        F.col("startstationid").alias("station_id"), F.to_date("starttime").alias("day"),
-        F.lit(1).alias("dep"), F.lit(0).alias("arr"))
-    arr = d.where(F.col("endstationid").isNotNull() & F.col("stoptime").isNotNull()).select(
-        F.col("endstationid").alias("station_id"), F.to_date("stoptime").alias("day"),
-        F.lit(0).alias("dep"), F.lit(1).alias("arr"))
-    return (dep.unionByName(arr).groupBy("station_id", "day")
-            .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+    """Daily arrivals minus departures per station: both ends of each trip in one
+    pass, then one aggregation."""
+    ends = trips.station_sides(_distinct(spark, source_dir))
+    ends = ends.where(F.col("station_id").isNotNull() & F.col("at").isNotNull())
+    start = F.col("side") == "start"
+    return (ends.groupBy("station_id", F.to_date("at").alias("day"))
+            .agg(F.sum(F.when(start, 1).otherwise(0)).cast("bigint").alias("departures"),
+                 F.sum(F.when(start, 0).otherwise(1)).cast("bigint").alias("arrivals"))
             .withColumn("net_flow", F.col("arrivals") - F.col("departures")))
 
 
@@ -145,11 +143,19 @@ def duration_percentiles_by_station(spark: SparkSession, source_dir: str) -> Dat
 BIKE_ORDER = ["starttime", "stoptime", "tripduration", "startstationid", "endstationid"]
 
 
+def _bike_trips(spark: SparkSession, source_dir: str, *required: str) -> DataFrame:
+    """Distinct trips of bikes with the given columns non-null, projected to the
+    ordering columns and checkpointed once (the sequence operator reads it twice)."""
+    d = _distinct(spark, source_dir)
+    for c in ("bikeid", *required):
+        d = d.where(F.col(c).isNotNull())
+    checkpoint_root(spark)
+    return d.select("bikeid", *BIKE_ORDER).checkpoint(eager=True)
+
+
 def bike_rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     """A bike's next trip starting away from where its previous trip ended."""
-    d = _distinct(spark, source_dir).where(
-        F.col("bikeid").isNotNull() & F.col("starttime").isNotNull()
-        & F.col("startstationid").isNotNull() & F.col("endstationid").isNotNull())
+    d = _bike_trips(spark, source_dir, "starttime", "startstationid", "endstationid")
     pairs = sequences.with_previous(d, "bikeid", BIKE_ORDER, ["endstationid", "stoptime"],
                                     bucket=F.to_date("starttime"))
     return (pairs.where(F.col("prev_endstationid").isNotNull()
@@ -169,8 +175,7 @@ def bike_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bike_longest_idle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each bike's longest gap between a trip's stop and its next start."""
-    d = _distinct(spark, source_dir).where(
-        F.col("bikeid").isNotNull() & F.col("starttime").isNotNull() & F.col("stoptime").isNotNull())
+    d = _bike_trips(spark, source_dir, "starttime", "stoptime")
     pairs = sequences.with_previous(d, "bikeid", BIKE_ORDER, ["stoptime"], bucket=F.to_date("starttime"))
     gap = F.unix_seconds("starttime") - F.unix_seconds("prev_stoptime")
     # Greatest gap first, then the earliest stop where such a gap begins.
@@ -227,23 +232,27 @@ def top_start_stations(spark: SparkSession, source_dir: str, n: int = 20) -> Dat
 
 
 def station_dimension_from_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each station's usual name and position, and trips started and ended there."""
-    d = _distinct(spark, source_dir)
-    sides = []
-    for side, prefix in (("start", "startstation"), ("end", "endstation")):
-        sides.append(d.select(F.col(f"{prefix}id").alias("station_id"), F.col(f"{prefix}name").alias("name"),
-                              F.col(f"{prefix}latitude").alias("lat"), F.col(f"{prefix}longitude").alias("lon"),
-                              F.lit(side).alias("side")))
-    obs = sides[0].unionByName(sides[1]).where(F.col("station_id").isNotNull())
-    names = (obs.where(F.col("name").isNotNull()).groupBy("station_id", "name").agg(F.count(F.lit(1)).alias("c"))
-             .groupBy("station_id").agg(F.min_by("name", F.struct((-F.col("c")).alias("k"), F.col("name"))).alias("name")))
-    spots = (obs.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-             .groupBy("station_id", "lat", "lon").agg(F.count(F.lit(1)).alias("c"))
+    """Each station's usual name and position, and trips started and ended there.
+
+    Both trip ends are counted per (station, name, position) in one pass; that
+    small table is checkpointed and the name, position and counts are read from it.
+    """
+    obs = trips.station_sides(_distinct(spark, source_dir)).where(F.col("station_id").isNotNull())
+    checkpoint_root(spark)
+    combos = (obs.groupBy("station_id", "name", "lat", "lon")
+              .agg(F.count(F.lit(1)).alias("c"),
+                   F.sum(F.when(F.col("side") == "start", 1).otherwise(0)).alias("started"),
+                   F.sum(F.when(F.col("side") == "end", 1).otherwise(0)).alias("ended"))
+              .checkpoint(eager=True))
+    names = (combos.where(F.col("name").isNotNull()).groupBy("station_id", "name").agg(F.sum("c").alias("c"))
+             .groupBy("station_id")
+             .agg(F.min_by("name", F.struct((-F.col("c")).alias("k"), F.col("name"))).alias("name")))
+    spots = (combos.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+             .groupBy("station_id", "lat", "lon").agg(F.sum("c").alias("c"))
              .groupBy("station_id")
              .agg(F.min_by(F.struct("lat", "lon"), F.struct((-F.col("c")).alias("k"), "lat", "lon")).alias("p")))
-    counts = obs.groupBy("station_id").agg(
-        F.sum(F.when(F.col("side") == "start", 1).otherwise(0)).cast("bigint").alias("trips_started"),
-        F.sum(F.when(F.col("side") == "end", 1).otherwise(0)).cast("bigint").alias("trips_ended"))
+    counts = combos.groupBy("station_id").agg(F.sum("started").cast("bigint").alias("trips_started"),
+                                              F.sum("ended").cast("bigint").alias("trips_ended"))
     return (counts.join(names, "station_id", "left").join(spots, "station_id", "left")
             .select("station_id", "name", F.col("p.lat").alias("latitude"), F.col("p.lon").alias("longitude"),
                     "trips_started", "trips_ended"))
@@ -251,13 +260,7 @@ def station_dimension_from_trips(spark: SparkSession, source_dir: str) -> DataFr
 
 def station_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station ids that trips report with more than one name or position."""
-    g = _good(spark, source_dir)
-    obs = None
-    for prefix in ("startstation", "endstation"):
-        side = g.select(F.col(f"{prefix}id").alias("station_id"), F.col(f"{prefix}name").alias("name"),
-                        F.col(f"{prefix}latitude").alias("lat"), F.col(f"{prefix}longitude").alias("lon"))
-        obs = side if obs is None else obs.unionByName(side)
-    obs = obs.where(F.col("station_id").isNotNull())
+    obs = trips.station_sides(_good(spark, source_dir)).where(F.col("station_id").isNotNull())
     pos = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon"))
     out = obs.groupBy("station_id").agg(F.array_sort(F.collect_set("name")).alias("names"),
                                        F.count_distinct(pos).alias("positions"))
