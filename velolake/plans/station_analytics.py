@@ -49,7 +49,8 @@ def station_versions(rows: DataFrame) -> DataFrame:
         "id", "name", "address", "latitude", "longitude", "timestamp")
     order = ["timestamp", "name", "address", "latitude", "longitude"]
     attrs = F.struct("name", "address", "latitude", "longitude")
-    marked = sequences.runs(r, "id", order, attrs)
+    checkpoint_root(rows.sparkSession)
+    marked = sequences.runs(r.checkpoint(eager=True), "id", order, attrs, bucket=F.to_date("timestamp"))
     versions = (marked.groupBy("id", "run_id")
                 .agg(F.min_by(F.struct("name", "address", "latitude", "longitude"), "_pos").alias("a"),
                      F.min("timestamp").alias("valid_from")))
@@ -84,7 +85,10 @@ def station_availability_hourly(spark: SparkSession, source_dir: str) -> DataFra
 def _episodes(r: DataFrame, flag: Column, extra_aggs: list[Column]) -> DataFrame:
     order = [*DATA]
     order.remove("timestamp")
-    marked = sequences.runs(r, "id", ["timestamp", *order], flag)
+    checkpoint_root(r.sparkSession)
+    # The rows are read twice (per-day sort and per-day summary): checkpoint them once.
+    marked = sequences.runs(r.checkpoint(eager=True), "id", ["timestamp", *order], flag,
+                            bucket=F.to_date("timestamp"))
     return (marked.where(F.col("_in"))
             .groupBy("id", "run_id")
             .agg(F.min("timestamp").alias("began_at"), F.max("timestamp").alias("last_seen"),
