@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake import config
-from velolake.functions.parsing import great_circle_m, month_of, period_of_path
+from velolake.functions.parsing import csv_options, great_circle_m, month_of, parse_csv, period_of_path
 from velolake.operators import sequences, trips
 from velolake.session import checkpoint_root, prepare
 from velolake.sources import tables
@@ -274,17 +274,24 @@ def trip_fault_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_error_counts_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per trip file: lines, blank lines, good and bad records, and the bad share."""
+    """Per trip file: lines, blank lines, good and bad records, and the bad share.
+    One pass: every line is classified (header, blank, good, bad) and counted."""
     prepare(spark)
     lines = tables.trip_lines(spark, source_dir)
-    recs = trips.trip_records(lines).select("file_name", F.col(config.CORRUPT_COLUMN).isNotNull().alias("bad"))
-    rec_counts = recs.groupBy("file_name").agg(
-        F.sum(F.when(~F.col("bad"), 1).otherwise(0)).cast("bigint").alias("good_records"),
-        F.sum(F.when(F.col("bad"), 1).otherwise(0)).cast("bigint").alias("bad_records"))
-    line_counts = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when((F.col("line_no") != 1) & (F.col("line") == ""), 1).otherwise(0)).cast("bigint").alias("blank_lines"))
-    out = line_counts.join(rec_counts, "file_name", "left").na.fill(0, ["good_records", "bad_records"])
+    header = F.col("line_no") == 1
+    blank = ~header & (F.col("line") == "")
+    record = ~header & ~blank
+    parsed = parse_csv("line", trips.default_trip_schema(), csv_options())
+    classified = lines.select("file_name", header.alias("h"), blank.alias("b"), record.alias("r"),
+                              F.when(record, parsed).alias("p"))
+    bad = F.col("r") & F.col(f"p.{config.CORRUPT_COLUMN}").isNotNull()
+
+    def count_if(c):
+        return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+
+    out = classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), count_if(F.col("b")).alias("blank_lines"),
+        count_if(F.col("r") & ~bad).alias("good_records"), count_if(bad).alias("bad_records"))
     total = F.col("good_records") + F.col("bad_records")
     return out.select("file_name", period_of_path("file_name").alias("period"), "lines", "blank_lines",
                       "good_records", "bad_records",
