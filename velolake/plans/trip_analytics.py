@@ -319,8 +319,11 @@ def approx_heavy_start_stations(spark: SparkSession, source_dir: str, share: flo
     per-station counts are combined map-side, and the total is summed from those counts."""
     d = _distinct(spark, source_dir).where(F.col("startstationid").isNotNull())
     counts = d.groupBy(F.col("startstationid").alias("station_id")).agg(F.count(F.lit(1)).alias("departures_estimate"))
-    total = counts.agg(F.sum("departures_estimate")).scalar()
-    return counts.where(F.col("departures_estimate") >= F.lit(share) * total)
+    # The total is summed over the per-station counts (one row per station) in the
+    # same pass, not by a second scan of the trips.
+    total = F.sum("departures_estimate").over(Window.partitionBy())
+    return (counts.select("*", total.alias("_n")).where(F.col("departures_estimate") >= F.lit(share) * F.col("_n"))
+            .drop("_n"))
 
 
 def sample_trips_monthly(spark: SparkSession, source_dir: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:
