@@ -90,7 +90,7 @@ def predict_usertype(spark: SparkSession, source_dir: str, seed: int = 11) -> Da
     part = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in ("bikeid", "starttime", "stoptime")]), F.lit(5))
     fit_part, valid = train.where(part != 0), train.where(part == 0)
     assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=seed,
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed,
                         maxBins=64)
     model = Pipeline(stages=[assembler, gbt]).fit(fit_part)
     p = vector_to_array("probability")[1]
