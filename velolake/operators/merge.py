@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake.session import checkpoint_root
 
 BUCKET = "_bucket"
+PERIOD = "_period"
 VERSION = "_version"
 
 
@@ -43,27 +44,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{BUCKET}=*"))
-    return found is not None and len(found) > 0
+    for level in (BUCKET, PERIOD):
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{level}=*"))
+        if found is not None and len(found) > 0:
+            return True
+    return False
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-               version: str = VERSION, buckets: int = 64) -> str:
-    """Merge ``batch`` (keys, data columns, version) into the keyed table at ``path``."""
-    incoming = latest_per_key(batch, keys, version).withColumn(BUCKET, bucket_of(keys, buckets))
+               version: str = VERSION, buckets: int = 64, period: Column | None = None) -> str:
+    """Merge ``batch`` (keys, data columns, version) into the keyed table at ``path``.
+
+    ``period``, an expression over the key columns such as the month of a key
+    time, adds a leading partition level: a batch that touches a few periods
+    rewrites only those periods' buckets.
+    """
+    parts = [PERIOD, BUCKET] if period is not None else [BUCKET]
+
+    def place(df: DataFrame) -> DataFrame:
+        df = df.withColumn(BUCKET, bucket_of(keys, buckets))
+        return df.withColumn(PERIOD, period) if period is not None else df
+
+    incoming = place(latest_per_key(batch, keys, version))
     if _exists(spark, path):
         current = spark.read.schema(incoming.schema).parquet(path)
-        touched = incoming.select(BUCKET).distinct()
-        # At most ``buckets`` bucket numbers, so this side always fits a broadcast.
-        current = current.join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = latest_per_key(current.unionByName(incoming).drop(BUCKET), keys, version)
-        merged = merged.withColumn(BUCKET, bucket_of(keys, buckets))
+        # Distinct partition values of the batch: at most (periods in the batch) x
+        # ``buckets`` rows, which is what makes this broadcast safe.
+        touched = incoming.select(*parts).distinct()
+        current = current.join(F.broadcast(touched), parts, "left_semi")
+        merged = place(latest_per_key(current.unionByName(incoming).drop(*parts), keys, version))
     else:
         merged = incoming
-    # Cut lineage before replacing the buckets this plan reads from.
+    # Cut lineage before replacing the partitions this plan reads from.
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+    (merged.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
      .option("partitionOverwriteMode", "dynamic").parquet(path))
     return path
 
@@ -72,4 +87,4 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType | None = Non
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path).drop(BUCKET)
+    return reader.parquet(path).drop(BUCKET, PERIOD)

@@ -352,7 +352,7 @@ def upsert_trips(spark: SparkSession, source_dir: str, name: str = "trips_curren
                        F.col("file_name"), F.col("line_no"))
     batch = ordered.select(*config.TRIP_FIELDS, version.alias(merge.VERSION))
     path = sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name)
-    merge.merge_into(spark, batch, path, ["bikeid", "starttime"])
+    merge.merge_into(spark, batch, path, ["bikeid", "starttime"], period=F.date_format("starttime", "yyyyMM"))
     return merge.read_keyed(spark, path).select(*config.TRIP_FIELDS)
 
 
