@@ -335,7 +335,7 @@ def ingest_new_landings(spark: SparkSession, source_dir: str, cutoff_after: str
     return quarantine.filter_good(recs).select(*config.TRIP_FIELDS, "file_name")
 
 
-def upsert_trips(spark: SparkSession, source_dir: str, name: str = "trips_current") -> DataFrame:
+def upsert_trips(spark: SparkSession, source_dir: str, name: str = "trips_current", buckets: int = 16) -> DataFrame:
     """Merge delivered trip files into a canonical trip table keyed by (bikeid, starttime).
 
     Files apply in order of first landing (files never landed last, then by name),
@@ -352,7 +352,9 @@ def upsert_trips(spark: SparkSession, source_dir: str, name: str = "trips_curren
                        F.col("file_name"), F.col("line_no"))
     batch = ordered.select(*config.TRIP_FIELDS, version.alias(merge.VERSION))
     path = sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name)
-    merge.merge_into(spark, batch, path, ["bikeid", "starttime"], period=F.date_format("starttime", "yyyyMM"))
+    # Start month first, then a key bucket: a delivery rewrites only the months it touches.
+    merge.merge_into(spark, batch, path, ["bikeid", "starttime"], buckets=buckets,
+                     period=F.date_format("starttime", "yyyyMM"))
     return merge.read_keyed(spark, path).select(*config.TRIP_FIELDS)
 
 
