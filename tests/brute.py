@@ -1,4 +1,4 @@
-"""Brute-force reference results computed with pandas from the raw tables.
+"""Brute-force results computed in plain Python from the raw tables.
 
 Everything here runs on one machine over the small test tables and follows
 the written definitions directly (loops and sorts), so it can check the Spark

@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from tests import reference, rules
+from tests import brute, rules
 from velolake import config
 from velolake.operators import stations, status
 from velolake.plans import ingestion, station_analytics
@@ -31,9 +31,9 @@ def test_station_rows_follow_rules(spark, which, request):
     folder = request.getfixturevalue(which)
     got = stations.station_rows(tables.station_docs(spark, folder)).select(
         "doc_id", "pos", *config.STATION_FIELDS).collect()
-    want = reference.station_rows(folder)
+    want = brute.station_rows(folder)
     got_rows = sorted((r["doc_id"], r["pos"], *[_v(r[c]) for c in config.STATION_FIELDS]) for r in got)
-    want_rows = sorted((int(r.doc_id), int(r.pos), *[_v(getattr(r, c)) for c in reference.STATION_COLS])
+    want_rows = sorted((int(r.doc_id), int(r.pos), *[_v(getattr(r, c)) for c in brute.STATION_COLS])
                        for r in want.itertuples(index=False))
     assert got_rows == want_rows
 
@@ -42,8 +42,8 @@ def test_station_rows_follow_rules(spark, which, request):
 def test_bad_documents_are_one_row_each(spark, which, request):
     folder = request.getfixturevalue(which)
     faults = station_analytics.station_doc_faults(spark, folder).collect()
-    assert {r["doc_id"] for r in faults} == reference.bad_docs(folder)
-    docs = reference.table(folder, "station_docs").set_index("doc_id")
+    assert {r["doc_id"] for r in faults} == brute.bad_docs(folder)
+    docs = brute.table(folder, "station_docs").set_index("doc_id")
     for r in faults:
         assert r["body_chars"] == len(docs.loc[r["doc_id"], "body"])
 
@@ -80,7 +80,7 @@ def test_document_rules_on_made_up_documents(spark):
 def test_status_lines_follow_rules(spark, which, request):
     folder = request.getfixturevalue(which)
     got = {r["line_id"]: r for r in status.status_records(tables.status_lines(spark, folder)).collect()}
-    want = reference.status_records(folder)
+    want = brute.status_records(folder)
     assert set(got) == set(want["line_id"])
     for r in want.itertuples(index=False):
         row = got[r.line_id]
@@ -93,7 +93,7 @@ def test_status_lines_follow_rules(spark, which, request):
 
 def test_schema_checks(spark, small):
     got = {r["schema_id"]: r for r in ingestion.load_schema_files(spark, small).collect()}
-    for r in reference.table(small, "schema_files").itertuples(index=False):
+    for r in brute.table(small, "schema_files").itertuples(index=False):
         try:
             schema = schemas.schema_from_json(r.body)
         except schemas.SchemaError:

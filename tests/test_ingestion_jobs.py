@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from tests import reference
+from tests import brute
 from velolake import config
 from velolake.plans import ingestion
 
-FIELDS = reference.rules.TRIP_FIELDS
+FIELDS = brute.rules.TRIP_FIELDS
 
 
 def _key(r):
@@ -16,7 +16,7 @@ def _key(r):
 
 
 def test_preview_is_first_twenty(spark, odd):
-    want = [tuple(r[c] for c in FIELDS) for r in sorted(reference.good_trips(odd), key=_key)[:20]]
+    want = [tuple(r[c] for c in FIELDS) for r in sorted(brute.good_trips(odd), key=_key)[:20]]
     got = [tuple(r[c] for c in FIELDS) for r in ingestion.preview_good_trips(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
@@ -27,10 +27,10 @@ def _header_ok(header: str) -> bool:
 
 
 def test_strict_headers_reject_whole_files(spark, small):
-    headers = {r["file_name"]: r["line"] for r in reference.records(small, "trip_lines") if r["line_no"] == 1}
+    headers = {r["file_name"]: r["line"] for r in brute.records(small, "trip_lines") if r["line_no"] == 1}
     passing = {f for f, h in headers.items() if _header_ok(h)}
     assert passing != set(headers)  # the table holds a file with swapped columns
-    want = sorted((tuple(r[c] for c in FIELDS) for r in reference.good_trips(small) if r["file_name"] in passing),
+    want = sorted((tuple(r[c] for c in FIELDS) for r in brute.good_trips(small) if r["file_name"] in passing),
                   key=repr)
     got = sorted((tuple(r[c] for c in FIELDS) for r in ingestion.ingest_trips_strict_headers(spark, small).collect()),
                  key=repr)
@@ -40,8 +40,8 @@ def test_strict_headers_reject_whole_files(spark, small):
 def test_catalog_tables(spark, small):
     rows = {r["table_name"]: (r["zone"], r["row_count"]) for r in ingestion.publish_catalog_tables(spark, small).collect()}
     assert set(rows) == {"trips", "trips_err", "stations", "stations_err", "status", "status_err"}
-    recs = reference.trip_records(small)
+    recs = brute.trip_records(small)
     assert rows["trips"] == (config.CANONICAL, sum(r["good"] for r in recs))
     assert rows["trips_err"] == (config.ERROR, sum(not r["good"] for r in recs))
     assert spark.sql("SELECT count(*) FROM trips").first()[0] == rows["trips"][1]
-    assert rows["stations_err"][1] == len(reference.bad_docs(small))
+    assert rows["stations_err"][1] == len(brute.bad_docs(small))

@@ -3,7 +3,7 @@ forecasts exist for every station with history."""
 
 from __future__ import annotations
 
-from tests import reference
+from tests import brute
 from velolake.plans import models, trip_analytics
 
 
@@ -21,7 +21,7 @@ def test_usertype_accuracy_at_least_majority(spark, medium):
 def test_zones_cover_positioned_stations(spark, small):
     zones = models.station_zones_kmeans(spark, small).collect()
     ids = {r["id"] for r in zones}
-    rows = reference.station_rows(small)
+    rows = brute.station_rows(small)
     positioned = set(rows.dropna(subset=["id", "latitude", "longitude"])["id"])
     assert ids <= set(rows["id"].dropna())
     assert all(r["zone"] is not None for r in zones)

@@ -1,4 +1,4 @@
-"""Station, status and ingestion-variant jobs against brute-force references."""
+"""Station, status and ingestion-variant jobs against brute-force results."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from tests import reference
+from tests import brute
 from velolake.plans import ingestion, station_analytics as sa, status_analytics as st
 
 TABLES = ["small", "odd", "medium"]
-COLS = reference.STATION_COLS
+COLS = brute.STATION_COLS
 
 
 @pytest.fixture(params=TABLES)
@@ -36,7 +36,7 @@ def rows(df, cols):
 
 
 def station_rows(folder):
-    return [{k: _n(v) for k, v in r.items()} for r in reference.station_rows(folder).to_dict("records")]
+    return [{k: _n(v) for k, v in r.items()} for r in brute.station_rows(folder).to_dict("records")]
 
 
 def _tkey(t):
@@ -173,7 +173,7 @@ def test_nearest_stations(spark, folder):
            if r["latitude"] is not None and r["longitude"] is not None}
     want = []
     for i, (la, lo) in pts.items():
-        ds = sorted((reference.haversine(la, lo, *p), j) for j, p in pts.items() if j != i)
+        ds = sorted((brute.haversine(la, lo, *p), j) for j, p in pts.items() if j != i)
         want += [(i, k + 1, j, round(d, 6)) for k, (d, j) in enumerate(ds[:3])]
     got = [(a, b, c, round(d, 6)) for a, b, c, d in rows(sa.nearest_stations(spark, folder),
                                                           ["id", "rank", "neighbour_id", "distance_m"])]
@@ -181,7 +181,7 @@ def test_nearest_stations(spark, folder):
 
 
 def _trip_dicts(folder):
-    return [dict(zip(reference.rules.TRIP_FIELDS, t)) for t in reference.distinct_trips(folder)]
+    return [dict(zip(brute.rules.TRIP_FIELDS, t)) for t in brute.distinct_trips(folder)]
 
 
 def test_trips_with_station_state(spark, folder):
@@ -237,7 +237,7 @@ def test_demand_vs_supply_and_first_last(spark, folder):
 
 
 def _good_status(folder):
-    recs = reference.status_records(folder)
+    recs = brute.status_records(folder)
     return [{k: _n(v) for k, v in r.items()} for r in recs[recs["good"]].to_dict("records")]
 
 
@@ -277,8 +277,8 @@ def test_status_latest_and_daily(spark, folder):
 
 
 def test_status_quality_and_gap(spark, folder):
-    recs = reference.status_records(folder).to_dict("records")
-    files = {r["file_name"] for r in reference.records(folder, "status_lines")}
+    recs = brute.status_records(folder).to_dict("records")
+    files = {r["file_name"] for r in brute.records(folder, "status_lines")}
     want = {f: [0, 0, 0] for f in files}
     seen = set()
     for r in sorted(recs, key=lambda r: (r["file_name"], r["line_no"])):
@@ -307,9 +307,9 @@ def test_status_quality_and_gap(spark, folder):
 
 def test_manifest(spark, folder):
     present = {r["file_name"] for t in ("trip_lines", "station_docs", "status_lines")
-               for r in reference.records(folder, t)}
+               for r in brute.records(folder, t)}
     lands = defaultdict(list)
-    for r in reference.records(folder, "landings"):
+    for r in brute.records(folder, "landings"):
         lands[r["file_name"]].append(r["landed_at"])
     want = []
     for f in present | set(lands):
@@ -325,10 +325,10 @@ def test_manifest(spark, folder):
 
 def test_upsert_and_incremental_windows(spark, small):
     first = {}
-    for r in reference.records(small, "landings"):
+    for r in brute.records(small, "landings"):
         first[r["file_name"]] = min(first.get(r["file_name"], r["landed_at"]), r["landed_at"])
     best = {}
-    for r in reference.good_trips(small):
+    for r in brute.good_trips(small):
         if r["bikeid"] is None or r["starttime"] is None:
             continue
         lt = first.get(r["file_name"])
@@ -336,7 +336,7 @@ def test_upsert_and_incremental_windows(spark, small):
         key = (r["bikeid"], r["starttime"])
         if key not in best or k > best[key][0]:
             best[key] = (k, r)
-    fields = reference.rules.TRIP_FIELDS
+    fields = brute.rules.TRIP_FIELDS
     want = sorted((tuple(r[c] for c in fields) for _, r in best.values()), key=repr)
     assert rows(ingestion.upsert_trips(spark, small), fields) == want
     assert rows(ingestion.upsert_trips(spark, small), fields) == want  # applying again changes nothing
@@ -346,23 +346,23 @@ def test_upsert_and_incremental_windows(spark, small):
     b = ingestion.ingest_new_landings(spark, small, str(cut), "9999-12-31 23:59:59").count()
     whole = ingestion.ingest_new_landings(spark, small).count()
     taken = {f for f in first}
-    assert a + b == whole == sum(1 for r in reference.good_trips(small) if r["file_name"] in taken)
+    assert a + b == whole == sum(1 for r in brute.good_trips(small) if r["file_name"] in taken)
 
 
 def test_partition_replacement(spark, small):
     full = ingestion.ingest_trips_by_period(spark, small).count()
-    periods = sorted({r["file_name"].split("/")[1] for r in reference.records(small, "trip_lines")})
+    periods = sorted({r["file_name"].split("/")[1] for r in brute.records(small, "trip_lines")})
     again = ingestion.ingest_trips_by_period(spark, small, periods=periods[:1]).count()
-    assert full == again == len(reference.good_trips(small))
+    assert full == again == len(brute.good_trips(small))
     by_month = ingestion.trips_partitioned_by_start_month(spark, small).count()
     rewritten = ingestion.trips_partitioned_by_start_month(spark, small, months=["201306"]).count()
-    assert by_month == rewritten == len(reference.distinct_trips(small))
+    assert by_month == rewritten == len(brute.distinct_trips(small))
 
 
 def test_reprocess_moves_records_once(spark, small):
     recovered = ingestion.reprocess_quarantined_trips(spark, small).collect()
     for r in recovered:
-        line = next(x["line"] for x in reference.trip_records(small)
+        line = next(x["line"] for x in brute.trip_records(small)
                     if x["file_name"] == r["file_name"] and x["line_no"] == r["line_no"])
-        assert not reference.rules.parse_trip(line)[0]
+        assert not brute.rules.parse_trip(line)[0]
     assert len({(r["file_name"], r["line_no"]) for r in recovered}) == len(recovered)

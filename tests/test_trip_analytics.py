@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from tests import reference
+from tests import brute
 from velolake.plans import ingestion, network, trip_analytics as ta
 
 TABLES = ["small", "odd"]
@@ -29,7 +29,7 @@ def rows(df, cols):
 
 
 def trips_of(folder):
-    return [dict(zip(reference.rules.TRIP_FIELDS, t)) for t in reference.distinct_trips(folder)]
+    return [dict(zip(brute.rules.TRIP_FIELDS, t)) for t in brute.distinct_trips(folder)]
 
 
 @pytest.fixture(params=TABLES)
@@ -38,17 +38,17 @@ def folder(request):
 
 
 def test_dedupe(spark, folder):
-    got = rows(ta.dedupe_trips(spark, folder), reference.rules.TRIP_FIELDS)
-    want = sorted((tuple(t) for t in reference.distinct_trips(folder)), key=repr)
+    got = rows(ta.dedupe_trips(spark, folder), brute.rules.TRIP_FIELDS)
+    want = sorted((tuple(t) for t in brute.distinct_trips(folder)), key=repr)
     assert got == want
 
 
 def test_duplicates(spark, folder):
     groups = defaultdict(list)
-    for r in reference.good_trips(folder):
-        groups[tuple(r[f] for f in reference.rules.TRIP_FIELDS)].append(r["file_name"])
+    for r in brute.good_trips(folder):
+        groups[tuple(r[f] for f in brute.rules.TRIP_FIELDS)].append(r["file_name"])
     want = sorted(((*k, len(v), len(set(v))) for k, v in groups.items() if len(v) > 1), key=repr)
-    got = rows(ta.duplicate_trip_records(spark, folder), [*reference.rules.TRIP_FIELDS, "copies", "files"])
+    got = rows(ta.duplicate_trip_records(spark, folder), [*brute.rules.TRIP_FIELDS, "copies", "files"])
     assert got == want
 
 
@@ -152,7 +152,7 @@ def test_speed_outliers(spark, folder):
         coords = [t[c] for c in ("startstationlatitude", "startstationlongitude", "endstationlatitude", "endstationlongitude")]
         if t["tripduration"] is None or t["tripduration"] <= 0 or None in coords:
             continue
-        d = reference.haversine(*coords)
+        d = brute.haversine(*coords)
         if d / t["tripduration"] * 3.6 > 40:
             want.append((t["bikeid"], t["starttime"], round(d, 3)))
     got = [(r[0], r[1], round(r[2], 3)) for r in rows(ta.trip_speed_outliers(spark, folder),
@@ -162,7 +162,7 @@ def test_speed_outliers(spark, folder):
 
 def test_time_inconsistencies_and_late(spark, folder):
     want_incons, want_late = [], []
-    for r in reference.good_trips(folder):
+    for r in brute.good_trips(folder):
         start, stop, dur = r["starttime"], r["stoptime"], r["tripduration"]
         if start is not None and stop is not None and dur is not None:
             gap = int((stop - start).total_seconds())
@@ -196,10 +196,10 @@ def test_top_start_stations_and_heavy(spark, folder):
 
 
 def test_fault_classes_and_file_counts(spark, folder):
-    recs = reference.trip_records(folder)
+    recs = brute.trip_records(folder)
     want = sorted(((r["file_name"], r["line_no"], r["fault"], r["field_count"]) for r in recs if not r["good"]), key=repr)
     assert rows(ta.trip_fault_classes(spark, folder), ["file_name", "line_no", "fault", "field_count"]) == want
-    lines = reference.table(folder, "trip_lines")
+    lines = brute.table(folder, "trip_lines")
     got = {r["file_name"]: r for r in ta.trip_error_counts_by_file(spark, folder).collect()}
     for f, grp in lines.groupby("file_name"):
         r = got[f]
@@ -212,8 +212,8 @@ def test_fault_classes_and_file_counts(spark, folder):
 
 
 def test_headers(spark, folder):
-    lines = reference.table(folder, "trip_lines")
-    expected = reference.rules.TRIP_FIELDS
+    lines = brute.table(folder, "trip_lines")
+    expected = brute.rules.TRIP_FIELDS
     got = {r["file_name"]: (r["header_ok"], r["first_mismatch"]) for r in ingestion.check_trip_headers(spark, folder).collect()}
     for f, grp in lines.groupby("file_name"):
         header = grp.sort_values("line_no").iloc[0]["line"]

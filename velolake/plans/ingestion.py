@@ -377,7 +377,7 @@ def landing_manifest_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("status", status_col)
 
 
-# Reference statement in DuckDB SQL of landing_manifest_check, over the raw tables.
+# Independent statement in DuckDB SQL of landing_manifest_check, over the raw tables.
 LANDING_MANIFEST_SQL = """
 WITH present AS (
     SELECT DISTINCT file_name FROM (
@@ -398,7 +398,7 @@ SELECT coalesce(a.file_name, p.file_name) AS file_name,
 FROM announced a FULL OUTER JOIN present p ON a.file_name = p.file_name
 """
 
-# Reference statement in DuckDB SQL of check_trip_headers: the first line of each file,
+# Independent statement in DuckDB SQL of check_trip_headers: the first line of each file,
 # split on commas, quotes and white space removed, lower-cased, against the 15 field names.
 TRIP_HEADER_CHECK_SQL = """
 WITH headers AS (

@@ -18,7 +18,7 @@ from velolake import config
 from velolake.functions.parsing import as_nullable, csv_options, json_options, with_corrupt_column
 
 
-def _contract(schema: T.StructType) -> T.StructType:
+def _applied(schema: T.StructType) -> T.StructType:
     return with_corrupt_column(as_nullable(schema))
 
 
@@ -28,7 +28,7 @@ def scan_csv(spark: SparkSession, uri: str, schema: T.StructType,
     """CSV files with a header line; columns bind by position unless ``enforce_header``."""
     opts = csv_options(timestamp_pattern, date_pattern)
     opts.pop("mode")
-    return (spark.read.schema(_contract(schema)).options(**opts).option("mode", "PERMISSIVE")
+    return (spark.read.schema(_applied(schema)).options(**opts).option("mode", "PERMISSIVE")
             .option("header", True).option("enforceSchema", not enforce_header)
             .option("recursiveFileLookup", True).csv(uri)
             .withColumn("file_name", F.col("_metadata.file_path")))
@@ -38,7 +38,7 @@ def scan_json_lines(spark: SparkSession, uri: str, schema: T.StructType,
                     timestamp_pattern: str = config.STATUS_TIMESTAMP_PATTERN,
                     date_pattern: str = config.STATUS_DATE_PATTERN) -> DataFrame:
     """One JSON object per line."""
-    return (spark.read.schema(_contract(schema)).options(**json_options(timestamp_pattern, date_pattern))
+    return (spark.read.schema(_applied(schema)).options(**json_options(timestamp_pattern, date_pattern))
             .option("recursiveFileLookup", True).json(uri)
             .withColumn("file_name", F.col("_metadata.file_path")))
 
@@ -46,7 +46,7 @@ def scan_json_lines(spark: SparkSession, uri: str, schema: T.StructType,
 def scan_json_document(spark: SparkSession, uri: str, schema: T.StructType,
                        timestamp_pattern: str = config.STATION_TIMESTAMP_PATTERN) -> DataFrame:
     """One JSON document per file (a file cannot be split, so one task reads it)."""
-    return (spark.read.schema(_contract(schema)).options(**json_options(timestamp_pattern))
+    return (spark.read.schema(_applied(schema)).options(**json_options(timestamp_pattern))
             .option("multiLine", True).option("recursiveFileLookup", True).json(uri)
             .withColumn("file_name", F.col("_metadata.file_path")))
 

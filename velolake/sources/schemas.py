@@ -1,4 +1,4 @@
-"""Schema contracts stored in the lake beside the raw data.
+"""Schema documents stored in the lake beside the raw data.
 
 A schema document is Spark's JSON form of a struct (type, fields, name,
 nullable, metadata). Loading one fetches a single small text to the driver
@@ -36,7 +36,7 @@ def schema_from_json(text: str) -> T.StructType:
         raise SchemaError(f"schema document is malformed: {exc}") from exc
 
 
-def contract_schema(schema: T.StructType) -> T.StructType:
+def applied_schema(schema: T.StructType) -> T.StructType:
     """The schema as applied on read: nullable, with the corrupt column appended if absent."""
     return with_corrupt_column(as_nullable(schema))
 
@@ -51,7 +51,7 @@ def load_schema(schema_table: DataFrame, file_name: str, product: str | None = c
         raise SchemaError(f"no stored schema {product}/{file_name}")
     if len(rows) > 1:
         raise SchemaError(f"more than one stored schema {product}/{file_name}")
-    return contract_schema(schema_from_json(rows[0]["body"]))
+    return applied_schema(schema_from_json(rows[0]["body"]))
 
 
 def load_schema_from(spark: SparkSession, source_dir: str, file_name: str,
@@ -64,7 +64,7 @@ def read_schema_file(spark: SparkSession, uri: str) -> T.StructType:
     rows = spark.read.text(uri, wholetext=True).limit(2).collect()
     if len(rows) != 1:
         raise SchemaError(f"expected one schema document at {uri}")
-    return contract_schema(schema_from_json(rows[0][0]))
+    return applied_schema(schema_from_json(rows[0][0]))
 
 
 # Shape of a schema document, used to check every stored schema inside Spark.
