@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import language_id, quality, token_files
+from velolake.llm import class_model, language_id, quality, sentence_pieces, set_join, token_files
 from velolake.llm.text import fold
 from velolake.session import checkpoint_root
 from velolake.sources.tables import read_table
@@ -47,3 +47,28 @@ def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     token_files.write_tokens(read_table(spark, source_dir, "documents"), path, tokenizer("word_bpe_49k.json"))
     tokens = token_files.read_tokens(spark, path).select("doc_id", "part", "place", "n_tokens", token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))
     return token_files.with_starts(tokens, spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return set_join.near_duplicates(read_table(spark, source_dir, "documents"), new_folder(spark, "shingles"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    return pieces_of(read_table(spark, source_dir, "documents"))
+
+
+def pieces_of(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and ``restored`` of documents."""
+    model = tokenizer("piece_bpe_32k.model")
+    encoded = docs.select("doc_id", "text", sentence_pieces.encode(F.col("text"), model).alias("ids"))
+    restored = sentence_pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", restored.alias("restored"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probability of every document under the class model of the documents outside the held-out fold."""
+    docs = read_table(spark, source_dir, "documents")
+    scores = class_model.score_texts(docs, fold(F.col("doc_id")) != 1, new_folder(spark, "likelihoods"))
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
