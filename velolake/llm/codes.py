@@ -24,19 +24,19 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class PartCodes:
     """``encode`` takes distinct parts of texts and returns all their ids in a row, and how many each has."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None, most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None, most: int = 2_000_000):
         self.encode, self.end_id, self.most = encode, end_id, most
         self._clear()
 
     def _clear(self) -> None:
         # Slot 0 stands for the end of a text.
-        self.slots: dict[int, int] = {}
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.used, self.parts = (0, 1) if self.end_id is None else (1, 1)
         self.ids = np.full(1 << 16, self.end_id or 0, np.int32)
-        self.starts, self.sizes = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int32)
+        self.starts, self.sizes = np.zeros(1 << 14, np.int32), np.zeros(1 << 14, np.int32)
         self.sizes[0] = self.used
 
-    def _learn(self, keys: list[int], parts: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, parts: list[str]) -> None:
         ids, sizes = self.encode(parts)
         while len(self.ids) < self.used + len(ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
@@ -46,25 +46,30 @@ class PartCodes:
         at = slice(self.parts, self.parts + len(parts))
         self.sizes[at] = sizes
         self.starts[at] = self.used + np.cumsum(sizes) - sizes
-        self.slots.update(zip(keys, range(self.parts, self.parts + len(parts))))
+        places = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, places, keys)
+        self.slots = np.insert(self.slots, places, np.arange(at.start, at.stop))
         self.used += len(ids)
         self.parts += len(parts)
 
+    def _place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where keys stand in the store, and which of them are missing."""
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        return at, self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
+
     def lay_out(self, part: Texts, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text begins (with the total at the end)."""
-        if len(self.slots) >= self.most:
+        if self.parts >= self.most:
             self._clear()
         keys, at, back = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.slots]
-        if new:
+        new = self._place(keys)[1]
+        if new.any():
             raw = part.data.tobytes()
             chosen = at[new]
-            words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
-            self._learn([keys[i] for i in new], words)
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[back]
+            self._learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())])
+        slots = self.slots[self._place(keys)[0]][back] if len(keys) else np.zeros(0, np.int32)
         slots = np.insert(slots, first[1:], 0)
         sizes = self.sizes[slots].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(sizes)])
         bounds = total[np.concatenate([[0], first[1:] + np.arange(1, len(first))])]
-        return self.ids[ragged(self.starts[slots], sizes)], bounds
+        return self.ids[ragged(self.starts[slots].astype(np.int64), sizes)], bounds

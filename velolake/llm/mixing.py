@@ -107,7 +107,7 @@ def mix(
     )
     blocks = max(1, round(float(budget) / BLOCK_TOKENS))
     block = F.least(F.floor(F.col("read") / F.col("reads") * blocks), F.lit(blocks - 1)).cast("long")
-    order = Window.partitionBy("mix_block").orderBy(_draw("_mix_key", "pass", F.lit("place")), "_mix_key")
+    order = Window.partitionBy("mix_block").orderBy(_draw("_mix_key", "mix_pass", F.lit("place")), "_mix_key")
     schedule = placed.select("_mix_key", block.alias("mix_block"), F.col("pass").alias("mix_pass"), F.col("tokens").alias("mix_tokens"))
     schedule = schedule.withColumn("mix_place", F.row_number().over(order) - 1)
     return keyed.join(schedule, "_mix_key").select(*docs.columns, *added)
