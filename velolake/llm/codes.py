@@ -24,7 +24,7 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class PartCodes:
     """``encode`` takes distinct parts of texts and returns all their ids in a row, and how many each has."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None, most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end_id: int | None = None, most: int = 1_000_000):
         self.encode, self.end_id, self.most = encode, end_id, most
         self._clear()
 

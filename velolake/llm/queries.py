@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import class_model, language_id, quality, sentence_pieces, set_join, token_files
+from velolake.llm import class_model, language_id, mixing, quality, sentence_pieces, set_join, shards, token_files
 from velolake.llm.text import fold
 from velolake.session import checkpoint_root
 from velolake.sources.tables import read_table
@@ -56,15 +56,7 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text back."""
-    return pieces_of(read_table(spark, source_dir, "documents"))
-
-
-def pieces_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and ``restored`` of documents."""
-    model = tokenizer("piece_bpe_32k.model")
-    encoded = docs.select("doc_id", "text", sentence_pieces.encode(F.col("text"), model).alias("ids"))
-    restored = sentence_pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", restored.alias("restored"))
+    return sentence_pieces.encode_documents(read_table(spark, source_dir, "documents"), tokenizer("piece_bpe_32k.model"))
 
 
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,3 +64,15 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     scores = class_model.score_texts(docs, fold(F.col("doc_id")) != 1, new_folder(spark, "likelihoods"))
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty even shards of documents, with equal texts together."""
+    placed = shards.shard_documents(read_table(spark, source_dir, "documents"), 40)
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def training_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order in which training reads the documents, with their sources at target weights."""
+    return mixing.mix(read_table(spark, source_dir, "documents")).select("mix_block", "mix_place", "mix_pass", "doc_id", "source", "mix_tokens")

@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.llm import text as tx
@@ -148,36 +148,53 @@ def _parts(part: tx.Texts) -> tuple[tx.Texts, np.ndarray, np.ndarray, np.ndarray
     return tx.Texts(data, bounds), cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], bounds)
 
 
-def encode(text: Column, model_file: str) -> Column:
-    """Piece ids of a text as an array; none for an empty or null text. The file must exist on every executor."""
+def _decoded(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all texts in a row without their leading spaces, and where each begins."""
+    sizes = pieces.byte_sizes[ids]
+    data = pieces.bytes[ragged(pieces.byte_starts[ids], sizes)]
+    ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+    filled = ends[:-1] < ends[1:]
+    return np.delete(data, ends[:-1][filled]), ends - np.concatenate([[0], np.cumsum(filled)])
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, codes = _codes(model_file)
-        for column in batches:
-            found = [pa.array([], pa.list_(pa.int32()))]
-            for part in tx.slices(column, lower=False):
-                own, bounds = codes.lay_out(*_parts(part))
-                found.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(own)))
-            yield pa.concat_arrays(found)
 
-    return ids.asNondeterministic()(text)
+def encode_documents(docs: DataFrame, model_file: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and ``restored`` (whether decoding gives the text back) of every row.
+
+    An empty or null text has no ids. A text with the sign that stands for a space inside
+    pieces (U+2581) comes back with spaces. ``model_file`` must exist on every executor.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, codes = _codes(model_file)
+        for batch in batches:
+            at = 0
+            for part in tx.slices(batch.column("text"), lower=False):
+                ids, bounds = codes.lay_out(*_parts(part))
+                data, places = _decoded(pieces, ids, bounds)
+                if np.array_equal(places, part.bounds) and np.array_equal(data, part.data):
+                    restored = np.ones(len(part), bool)
+                else:
+                    restored = np.array([np.array_equal(data[a:b], part.data[c:d]) for a, b, c, d in zip(places, places[1:], part.bounds, part.bounds[1:])])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(at, len(part)), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)), pa.array(restored)],
+                    ["doc_id", "n_tokens", "ids", "restored"],
+                )
+                at += len(part)
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids array<int>, restored boolean")
 
 
 def decode(ids: Column, model_file: str) -> Column:
     """The text of piece ids; empty for none or null. Bytes that are no UTF-8 become replacement characters."""
 
     @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def texts(column: pa.Array) -> pa.Array:
         pieces, _ = _codes(model_file)
-        for column in batches:
-            offsets = column.offsets.to_numpy().astype(np.int64)
-            own = column.values.to_numpy(zero_copy_only=False)
-            found = []
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                mine = own[a:b]
-                sizes = pieces.byte_sizes[mine]
-                found.append(pieces.bytes[ragged(pieces.byte_starts[mine], sizes)].tobytes()[1:].decode("utf-8", "replace"))
-            yield pa.array(found, pa.string())
+        offsets = column.offsets.to_numpy().astype(np.int64)
+        own = column.values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]]
+        data, places = _decoded(pieces, own, offsets - offsets[0])
+        raw = data.tobytes()
+        return pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(places.tolist(), places[1:].tolist())], pa.string())
 
     return texts(F.coalesce(ids, F.array().cast("array<int>")))

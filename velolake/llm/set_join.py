@@ -5,10 +5,12 @@ A size-aware join. Two sets of a and b shingles link when they share at least
 have one in common. Large sets post the rarest quarter of their shingles in inverted lists:
 linked sets meet in one. Where small ends is chosen by the cost of both ways on the sizes found.
 
-Sets that meet anywhere form a cluster. A cluster's sets are dealt into blocks of bounded
-size; a task takes two blocks, scans their inverted lists, counts the overlap of every two
-sets exactly and returns only links that join them into groups. Equal sets are one node
-from the start, so copies cost nothing.
+Most sets that meet only share a passage. Each set therefore has a bitmap with the parity of its
+shingles in every bit: two bitmaps never differ in more bits than the sets differ in shingles,
+which rules out nearly all of those. The sets left in touch form clusters. A cluster's
+sets are dealt into blocks of bounded size; a task takes two blocks, scans their inverted lists,
+counts the overlap of every two sets exactly and returns only links that join them into groups.
+Equal sets are one node from the start, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -19,16 +21,18 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.llm import text as tx
 from velolake.llm.components import components
 
 SHINGLE_WORDS = 5
-COUNTER_BITS = 17
+COUNTER_BITS = 21
 BLOCK_SHINGLES = 1 << 14
 MOST_SMALL = 16
+#: Longer lists go to clusters without a look at the bitmaps.
+LONG_LIST = 256
 #: Reading one posting with its share of a list, in units of one listed subset.
 SCAN_COST = 8
 _FACTORS = tx.mixed(np.arange(1, SHINGLE_WORDS + 2, dtype=np.uint64)) | np.uint64(1)
@@ -72,23 +76,49 @@ def _shingles(part: tx.Texts, ranks: np.ndarray | None = None) -> Iterator[np.nd
             yield np.zeros(0, np.uint64)
 
 
+def _bitmap(found: np.ndarray) -> bytes:
+    """Parity of the shingles in each bit; as many bits as shingles, rounded up to a power of two."""
+    size = max(64, 1 << (len(found) - 1).bit_length())
+    parity = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(parity.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _in_touch(members: pa.Table) -> pa.Table:
+    """Links that keep together those sets of a list that may be near each other by size and bitmap."""
+    rows = sorted(zip(members.column("size").to_pylist(), members.column("node").to_pylist(), members.column("bits").to_pylist()))
+    whole = [int.from_bytes(bits, "little") for *_, bits in rows]
+    # The bitmap of a set at half its length, to compare it with a shorter one.
+    half = [(x ^ x >> 4 * len(bits)) & (1 << 4 * len(bits)) - 1 for x, (*_, bits) in zip(whole, rows)]
+    group, links = list(range(len(rows))), []
+    for i, (n, node, bits) in enumerate(rows):
+        for j in range(i + 1, len(rows)):
+            m, other, more = rows[j]
+            if 3 * m > 4 * n:
+                break
+            if group[i] != group[j] and 7 * (whole[i] ^ (whole[j] if len(more) == len(bits) else half[j])).bit_count() <= n + m:
+                links.append((node, other))
+                old, new = group[j], group[i]
+                group = [new if g == old else g for g in group]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and node (a hash of its whole set), then the task's word counters."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("slot", pa.int32()), ("times", pa.int64())])
+    """Each document's set size, node (a hash of its whole set) and bitmap, then the task's word counters."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bits", pa.binary()), ("slot", pa.int32()), ("times", pa.int64())])
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
         at = 0
         for part in tx.slices(batch.column("text")):
             starts, ends, _ = part.words()
             counts += np.bincount((tx.span_hashes(part.data, starts, ends) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts))
-            found = [(len(s), s.sum()) for s in _shingles(part)]
-            sizes = np.array([n for n, _ in found], np.int64)
-            nodes = tx.mixed(np.array([s for _, s in found], np.uint64) + sizes.astype(np.uint64)).view(np.int64)
+            found = [(len(s), s.sum(), _bitmap(s)) for s in _shingles(part)]
+            sizes = np.array([n for n, *_ in found], np.int64)
+            nodes = tx.mixed(np.array([s for _, s, _ in found], np.uint64) + sizes.astype(np.uint64)).view(np.int64)
             none = pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), pa.array(sizes), pa.array(nodes), *none], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), pa.array(sizes), pa.array(nodes), pa.array([b for *_, b in found], pa.binary()), *none], schema=schema)
             at += len(part)
     slots = np.flatnonzero(counts)
-    none = [pa.nulls(len(slots), pa.int64())] * 3
+    none = [*[pa.nulls(len(slots), pa.int64())] * 3, pa.nulls(len(slots), pa.binary())]
     yield pa.RecordBatch.from_arrays([*none, pa.array(slots.astype(np.int32)), pa.array(counts[slots])], schema=schema)
 
 
@@ -165,9 +195,9 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    rows.mapInArrow(_survey, "doc_id long, n_shingles long, node long, slot int, times long").write.parquet(f"{folder}/survey")
+    rows.mapInArrow(_survey, "doc_id long, n_shingles long, node long, bits binary, slot int, times long").write.parquet(f"{folder}/survey")
     survey = spark.read.parquet(f"{folder}/survey")
-    members = survey.filter("slot IS NULL").select("doc_id", "n_shingles", "node")
+    members = survey.filter("slot IS NULL").select("doc_id", "n_shingles", "node", "bits")
 
     # At most 2**COUNTER_BITS counters and MOST_SMALL * 2 sizes come to the driver.
     counters = survey.filter("slot IS NOT NULL").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
@@ -195,11 +225,19 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
                 )
 
     meetings = rows.select("text").mapInArrow(post, "key long, node long")
-    hubs = meetings.selectExpr("node AS a", "min(node) OVER (PARTITION BY key) AS b").filter("a <> b").distinct()
-    clusters = components(hubs).withColumnRenamed("component", "cluster")
-
-    first = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    met = clusters.join(first, "node").checkpoint()
+    # Lists of the same nodes are one list, named by the sum of its nodes' hashes.
+    same = Window.partitionBy("key")
+    lists = (
+        meetings.select(
+            "node", F.min("node").over(same).alias("hub"), F.max("node").over(same).alias("last"), (F.count("*").over(same) > LONG_LIST).alias("long"),
+            F.sum(F.shiftright(F.xxhash64("node"), 20)).over(same).alias("list"),
+        )
+        .filter("hub <> last").select("node", "hub", "long", "list").distinct().checkpoint()
+    )
+    first = members.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    short = lists.filter("NOT long").select("node", "list").join(first, "node").groupBy("list").applyInArrow(_in_touch, "a long, b long")
+    clusters = components(lists.filter("long").select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(short)).withColumnRenamed("component", "cluster")
+    met = clusters.join(first.drop("bits"), "node").checkpoint()
     blocks = met.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     chosen = met.join(blocks, "cluster").select("doc_id", "node", "cluster", "blocks")
 

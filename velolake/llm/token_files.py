@@ -48,7 +48,7 @@ def _word_codes(tokenizer_file: str, end_id: int) -> PartCodes:
                 found[i] = np.array(tokenizer.encode(words[i], add_special_tokens=False).ids, np.int32)
             return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
-        _codes[tokenizer_file, end_id] = PartCodes(encode, end_id)
+        _codes[tokenizer_file, end_id] = PartCodes(encode, end_id, most=2_000_000)
     return _codes[tokenizer_file, end_id]
 
 
