@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import class_model, language_id, mixing, quality, sentence_pieces, set_join, shards, token_files
+from velolake.llm import class_model, language_id, mixing, nearest, quality, sentence_pieces, set_join, shards, token_files, top_products
 from velolake.llm.text import fold
 from velolake.session import checkpoint_root
 from velolake.sources.tables import read_table
@@ -76,3 +76,13 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order in which training reads the documents, with their sources at target weights."""
     return mixing.mix(read_table(spark, source_dir, "documents")).select("mix_block", "mix_place", "mix_pass", "doc_id", "source", "mix_tokens")
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return nearest.nearest(read_table(spark, source_dir, "embeddings"), "id % 100 = 0", 10)
+
+
+def highest_embedding_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty highest integer inner products of every twentieth embedding."""
+    return top_products.highest_products(read_table(spark, source_dir, "embeddings"), "id % 20 = 0", 20)
