@@ -139,13 +139,9 @@ def _json_double(v):
 def _json_str(v):
     if v is None:
         return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, (dict, list)):
-        raise ValueError  # not exercised by the feeds
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v)
+    if not isinstance(v, str):
+        raise ValueError
+    return v
 
 
 def _status_ts(v):
@@ -175,10 +171,17 @@ def _short_date(v):
     return dt.date(2000 + y, mo, d)
 
 
+def _loads(text: str):
+    """Plain JSON: Python also takes NaN and Infinity, the feeds don't."""
+    def refuse(token):
+        raise ValueError(token)
+    return json.loads(text, parse_constant=refuse)
+
+
 def parse_status(line: str):
     """(good, [station_id, bikes, docks, renting, returning, last_reported, service_date])."""
     try:
-        doc = json.loads(line)
+        doc = _loads(line)
     except ValueError:
         return False, None
     if not isinstance(doc, dict):
@@ -216,7 +219,7 @@ def _iso_ts(v):
 def parse_station_doc(body: str):
     """(good, rows) where rows are the 12 flattened columns per array element."""
     try:
-        doc = json.loads(body)
+        doc = _loads(body)
     except ValueError:
         return False, None
     if not isinstance(doc, dict):

@@ -91,6 +91,42 @@ def test_status_lines_follow_rules(spark, which, request):
             assert row[config.CORRUPT_COLUMN] == r.line
 
 
+# Made-up status lines and documents that are almost right.
+GOOD_STATUS = '"num_bikes_available": 3, "last_reported": "1/4/2017 9:05:00 AM"'
+STATUS = [
+    "{%s}" % GOOD_STATUS, " {%s} " % GOOD_STATUS, "{%s} junk" % GOOD_STATUS, "{%s}{%s}" % (GOOD_STATUS, GOOD_STATUS),
+    "{%s}}" % GOOD_STATUS, "{%s},{}" % GOOD_STATUS, "[{%s}]" % GOOD_STATUS, "{'station_id': 1}", '{"last_reported": 1483600000}',
+    '{"station_id": 1.0}', '{"station_id": "1"}', '{"service_date": {"a": 1}}', "{}", "null", "7", "{", " ",
+]
+VALUES = [
+    ("timestamp", '"2017-01-01 10:00:00"'), ("timestamp", '"2017-01-0110:00:00"'), ("timestamp", '"2017-01-01 T10:00:00"'),
+    ("timestamp", "1483264800"), ("timestamp", '"2017-01-01T10:00:00.25+0130"'), ("latitude", '"NaN"'), ("latitude", "NaN"),
+    ("latitude", "7"), ("id", "12"), ("id", '{"a": 1}'), ("id", "true"), ("name", "[1]"), ("name", "null"), ("name", '"\\u00e9 \\"q\\""'),
+]
+
+
+def test_almost_right_status_lines(spark):
+    lines = spark.createDataFrame([(i, "f", i, s) for i, s in enumerate(STATUS)], "line_id long, file_name string, line_no long, line string")
+    for r in status.status_records(lines, keep=["line"]).collect():
+        good, values = rules.parse_status(r["line"])
+        assert (r[config.CORRUPT_COLUMN] is None) == good, r["line"]
+        if good:
+            assert [r[c] for c in config.STATUS_FIELDS] == values
+
+
+def test_almost_right_documents(spark):
+    bodies = ['{"stations": [{"%s": %s}]}' % v for v in VALUES] + ['{"stations": []} x', '{"stations": {}}', '{"stations": [3]}']
+    docs = spark.createDataFrame([(i, "f", dt.datetime(2017, 1, 1), b) for i, b in enumerate(bodies)],
+                                 "doc_id long, file_name string, fetched_at timestamp, body string")
+    parsed = stations.parse_docs(docs)
+    rows = {r["doc_id"]: r for r in stations.flatten_good(parsed).collect()}
+    for r in parsed.select("doc_id", "body", "bad").collect():
+        good, want = rules.parse_station_doc(r["body"])
+        assert r["bad"] == (not good), r["body"]
+        if good and want:
+            assert [_v(rows[r["doc_id"]][c]) for c in config.STATION_FIELDS] == want[0]
+
+
 def test_schema_checks(spark, small):
     got = {r["schema_id"]: r for r in ingestion.load_schema_files(spark, small).collect()}
     for r in brute.table(small, "schema_files").itertuples(index=False):

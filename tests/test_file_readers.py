@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from velolake import config
-from velolake.operators import status, trips
+from velolake.operators import stations, status, trips
 from velolake.sources import files, tables
 from velolake.sources.schemas import read_schema_file
 
@@ -20,14 +20,14 @@ def test_csv_files_match_column_parse(spark, small):
     for i, (name, texts) in enumerate(sorted(by_file.items())):
         with open(os.path.join(folder, f"file-{i}.csv"), "w", encoding="utf-8") as fh:
             fh.write("\n".join(texts))
-    scanned, good, bad = files.read_split(files.scan_csv(spark, folder, trips.default_trip_schema()))
-    try:
-        recs = trips.trip_records(tables.trip_lines(spark, small))
-        assert good.count() == recs.where(f"{config.CORRUPT_COLUMN} is null").count()
-        assert sorted(r[0] for r in bad.select(config.CORRUPT_COLUMN).collect()) == \
-            sorted(r[0] for r in recs.where(f"{config.CORRUPT_COLUMN} is not null").select(config.CORRUPT_COLUMN).collect())
-    finally:
-        scanned.unpersist()
+    # Made-up lines that a file reader could treat otherwise than a column.
+    more = [" ", "a,b", '"', "'", "\\,x"]
+    with open(os.path.join(folder, "more.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(["header", "", *more, ""]))
+    got = files.scan_csv(spark, folder, trips.default_trip_schema()).drop("file_name")
+    extra = spark.createDataFrame([(0, "more", i + 2, x) for i, x in enumerate(more)], "line_id long, file_name string, line_no long, line string")
+    want = trips.trip_records(tables.trip_lines(spark, small).unionByName(extra)).select(got.columns)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
 def test_json_lines_match_column_parse(spark, small):
@@ -35,13 +35,9 @@ def test_json_lines_match_column_parse(spark, small):
     lines = [r["line"] for r in tables.status_lines(spark, small).orderBy("line_id").collect() if r["line"]]
     with open(os.path.join(folder, "feed.jsonl"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines))
-    scanned, good, bad = files.read_split(files.scan_json_lines(spark, folder, status.default_status_schema()))
-    try:
-        recs = status.status_records(tables.status_lines(spark, small))
-        assert good.count() == recs.where(f"{config.CORRUPT_COLUMN} is null").count()
-        assert bad.count() == recs.where(f"{config.CORRUPT_COLUMN} is not null").count()
-    finally:
-        scanned.unpersist()
+    got = files.scan_json_lines(spark, folder, status.default_status_schema()).drop("file_name")
+    want = status.status_records(tables.status_lines(spark, small)).select(got.columns)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
 def test_schema_file_and_document_reader(spark, small):
@@ -56,5 +52,6 @@ def test_schema_file_and_document_reader(spark, small):
     for r in tables.station_docs(spark, small).collect():
         with open(os.path.join(docs, f"doc-{r['doc_id']}.json"), "w", encoding="utf-8") as fh:
             fh.write(r["body"])
-    scanned = files.scan_json_document(spark, docs, schema)
-    assert scanned.count() == tables.station_docs(spark, small).count()
+    bad = files.scan_json_document(spark, docs, schema).where(f"{config.CORRUPT_COLUMN} is not null")
+    want = stations.parse_docs(tables.station_docs(spark, small), schema).where("bad")
+    assert sorted(r[0] for r in bad.select(config.CORRUPT_COLUMN).collect()) == sorted(r[0] for r in want.select("body").collect())

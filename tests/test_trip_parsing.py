@@ -25,6 +25,11 @@ EDGE_LINES = [
     "323,6/1/13 0:24,6/1/13 0:30,10016,\"Say \"\"hi\"\"\",47.35,8.54,10002,Pier,47.35,8.47,1,Subscriber,,1",
     "323,not-a-time,6/1/13 0:30,10016,x,47.35,8.54,10002,y,47.35,8.47,1,Customer,NULL,2",
     "NULL,6/1/13 0:24,,,,,,,,,,,,,",
+    *(f"323,6/1/13 0:24,6/1/13 0:30,10016,Falcon,{x},8.54,10002,Pier,47.35,8.47,100013,Subscriber,1989,1"
+      for x in ("40.7d", "0x1p3", "NaN", "Infinity", "1f", "-.5", "4e1", '""')),
+    '323,6/1/13 0:24,6/1/13 0:30,10016,"Falcon,47.35,8.54,10002,Pier,47.35,8.47,1,Subscriber,1989,1',
+    ',,,,,,,,,,,,,,',
+    ',"a,b","c',
 ]
 
 

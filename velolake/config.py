@@ -35,7 +35,7 @@ STATUS_FIELDS = [
 # Trip start and stop times: unpadded month/day, two-digit year (2000-2099), 24-hour clock.
 TRIP_TIMESTAMP_PATTERN = "M/d/yy H:mm"
 # Station snapshot times: ISO date, space or T, seconds, optional fraction and zone.
-STATION_TIMESTAMP_PATTERN = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS][XXX][XX]"
+STATION_TIMESTAMP_PATTERN = ("yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX][XX]", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX][XX]")
 # Status feed: 12-hour clock with AM/PM, and a short service date.
 STATUS_TIMESTAMP_PATTERN = "M/d/yyyy h:mm:ss a"
 STATUS_DATE_PATTERN = "M/d/yy"

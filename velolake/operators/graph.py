@@ -19,7 +19,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """PageRank with dangling mass spread evenly.
 
     ``nodes``: column ``id``; ``edges``: ``src``, ``dst``, ``w`` (weights summed per
-    pair). Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + dangling/N)
+    pair). Raises when ``max_rounds`` don't suffice. Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + dangling/N)
     until the L1 change of a round falls below ``tol``. Each round is checkpointed,
     and the round's dangling mass and change come back as two numbers.
     Returns ``id``, ``score``.
@@ -48,16 +48,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = updated.select("id", "has_out", "score")
         dangling = stats["dangling"] or 0.0
         if stats["change"] is None or stats["change"] < tol:
-            break
-    return ranks.select("id", "score")
+            return ranks.select("id", "score")
+    raise RuntimeError(f"PageRank still changes by {stats['change']} after {max_rounds} rounds")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``nodes``: ``id``; ``edges``: undirected ``a``, ``b``. Each round every vertex
-    takes the smallest label among itself and its neighbours; rounds stop when no
-    label changes (at most the graph's diameter). Returns ``id``, ``component``.
+    takes the smallest label among itself and its neighbours, then that label's own
+    label, which halves the way left; rounds stop when no label changes. Returns ``id``, ``component``.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -65,7 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
             .distinct().checkpoint(eager=True))
     labels = nodes.select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.select(F.col("id").alias("src"), F.col("component").alias("l")), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("l").alias("offer")))
         updated = (labels.join(offered, "id", "left")
@@ -74,5 +74,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .checkpoint(eager=True))
         labels = updated.select("id", "component")
         if updated.where("moved").isEmpty():
-            break
-    return labels
+            return labels
+        onward = labels.select(F.col("id").alias("component"), F.col("component").alias("next"))
+        labels = labels.join(onward, "component").select("id", F.least("component", "next").alias("component")).checkpoint(eager=True)

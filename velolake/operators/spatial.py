@@ -36,6 +36,8 @@ def nearest(points: DataFrame, k: int = 3, start_m: float = 250.0) -> DataFrame:
     offsets = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                                   for dx, dy, dz in _OFFSETS]))
     checkpoint_root(spark)
+    # Every round reads the points again.
+    pts = pts.checkpoint(eager=True)
     pending = pts
     size = start_m
     settled_parts = []

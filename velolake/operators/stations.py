@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake import config
-from velolake.functions.parsing import json_options, once, parse_json, with_corrupt_column
+from velolake.functions.parsing import once, parse_json, with_corrupt_column
 from velolake.operators import reshape
 
 DOC_LINEAGE = ["doc_id", "file_name", "fetched_at"]
@@ -33,7 +33,7 @@ def parse_docs(docs: DataFrame, schema: T.StructType | None = None,
                timestamp_pattern: str = config.STATION_TIMESTAMP_PATTERN) -> DataFrame:
     """Documents with their parse: lineage, ``body``, ``doc`` (struct) and ``bad``."""
     schema = schema or default_station_schema()
-    parsed = parse_json("body", schema, json_options(timestamp_pattern))
+    parsed = parse_json("body", schema, timestamp_pattern)
     out = docs.select(*DOC_LINEAGE, "body", once(parsed.alias("doc")))
     bad = F.col("doc").isNull() | F.col(f"doc.{config.CORRUPT_COLUMN}").isNotNull()
     return out.withColumn("bad", bad)
@@ -54,6 +54,12 @@ def flatten_good(parsed_docs: DataFrame, array_field: str = "stations",
     return rows.select(*data, F.lit(None).cast("string").alias(config.CORRUPT_COLUMN), *DOC_LINEAGE, "pos")
 
 
+def zone_rows(parsed_docs: DataFrame) -> DataFrame:
+    """Flattened rows of good documents and one row for each bad one."""
+    flat = flatten_good(parsed_docs)
+    return flat.unionByName(error_rows(parsed_docs, columns_of(flat)))
+
+
 def station_rows(docs: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Flattened rows of good documents (12 data columns, Corrupted null, lineage)."""
     return flatten_good(parse_docs(docs, schema))

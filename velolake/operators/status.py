@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake import config
-from velolake.functions.parsing import json_options, once, parse_json
+from velolake.functions.parsing import once, parse_json
 
 LINEAGE = ["line_id", "file_name", "line_no"]
 
@@ -31,7 +31,7 @@ def status_records(lines: DataFrame, schema: T.StructType | None = None,
     named in ``keep`` are carried through."""
     schema = schema or default_status_schema()
     fields = [f.name for f in schema.fields if f.name != config.CORRUPT_COLUMN]
-    parsed = parse_json("line", schema, json_options(timestamp_pattern, date_pattern))
+    parsed = parse_json("line", schema, timestamp_pattern, date_pattern)
     recs = lines.where(F.col("line") != "").select(*LINEAGE, *[c for c in keep if c not in (*LINEAGE, "line")],
                                                    "line", once(parsed.alias("r")))
     bad = F.col("r").isNull() | F.col(f"r.{config.CORRUPT_COLUMN}").isNotNull()

@@ -70,9 +70,9 @@ def trip_faults(lines: DataFrame, schema: T.StructType | None = None) -> DataFra
     as_text = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     typed = parse_csv("line", schema, csv_options())
     text = parse_csv("line", as_text, csv_options())
-    # Commas outside double-quoted sections separate fields.
-    unquoted = F.regexp_replace("line", r'"(?:[^"]|"")*"', "")
-    counted = F.size(F.split(unquoted, ",", -1))
+    # A field starts at the line's start or a comma. One that begins with a quote runs to its
+    # closing quote, or to the end of the line without one.
+    counted = F.regexp_count(F.concat(F.lit(","), "line"), F.lit(r',[\x00-\x20]*+(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,]*+)?|[^,]*+)'))
     recs = record_lines(lines).select(*LINEAGE, once(typed.alias("r"), text.alias("t"), counted.alias("n")))
     bad = recs.where(F.col(f"r.{config.CORRUPT_COLUMN}").isNotNull())
     wrong_count = F.col(f"t.{config.CORRUPT_COLUMN}").isNotNull()

@@ -1,58 +1,63 @@
 """Readers for raw feeds landed as real files (CSV with a header, JSON Lines, one
-JSON document per file), with the same rules as the column parsers.
+JSON document per file).
 
-Each reader returns every parsed record with ``Corrupted`` holding the raw text
-of a malformed record, plus the file it came from. File scans parse only the
-columns a query needs, which can change verdicts, so callers that split good
-from bad should persist the result first (``read_split`` does).
+Files are read as text and parsed by the same column rules as raw tables, so a
+record gets the same verdict wherever it comes from. Every record is returned, with
+``Corrupted`` holding the raw text of a malformed one, plus the file it came from.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake import config
-from velolake.functions.parsing import as_nullable, csv_options, json_options, with_corrupt_column
+from velolake.functions.parsing import csv_options, once, parse_csv, parse_json
+
+# Never occurs in a text file, so a whole line is one field.
+_NO_SEPARATOR = "\x00"
+
+
+def text_lines(spark: SparkSession, uri: str, header: bool = False) -> DataFrame:
+    """``line`` and ``file_name`` of every non-empty line below a folder, without each file's first line if it is a ``header``."""
+    path = F.col("_metadata.file_path").alias("file_name")
+    text = spark.read.text(uri, recursiveFileLookup=True).where("value <> ''").select(F.col("value").alias("line"), path)
+    if not header:
+        return text
+    # The CSV reader leaves out headers, also in split files, but blank lines too; those are records here.
+    lines = spark.read.csv(uri, schema="line string", header=True, sep=_NO_SEPARATOR, quote="", maxCharsPerColumn=-1,
+                           recursiveFileLookup=True).select("line", path)
+    return lines.unionByName(text.where(F.col("line").rlike(r"^[\x00-\x20]*$")))
+
+
+def documents(spark: SparkSession, uri: str) -> DataFrame:
+    """``body`` and ``file_name`` of every file below a folder (a file cannot be split, so one task reads it)."""
+    return (spark.read.text(uri, wholetext=True, recursiveFileLookup=True)
+            .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_name")))
 
 
-def _applied(schema: T.StructType) -> T.StructType:
-    return with_corrupt_column(as_nullable(schema))
+def _records(rows: DataFrame, parsed) -> DataFrame:
+    return rows.select("file_name", once(parsed.alias("r"))).select("r.*", "file_name")
 
 
 def scan_csv(spark: SparkSession, uri: str, schema: T.StructType,
              timestamp_pattern: str = config.TRIP_TIMESTAMP_PATTERN,
-             date_pattern: str = config.CSV_DATE_PATTERN, enforce_header: bool = False) -> DataFrame:
-    """CSV files with a header line; columns bind by position unless ``enforce_header``."""
-    opts = csv_options(timestamp_pattern, date_pattern)
-    opts.pop("mode")
-    return (spark.read.schema(_applied(schema)).options(**opts).option("mode", "PERMISSIVE")
-            .option("header", True).option("enforceSchema", not enforce_header)
-            .option("recursiveFileLookup", True).csv(uri)
-            .withColumn("file_name", F.col("_metadata.file_path")))
+             date_pattern: str = config.CSV_DATE_PATTERN) -> DataFrame:
+    """CSV files with a header line; columns bind by position."""
+    return _records(text_lines(spark, uri, header=True), parse_csv("line", schema, csv_options(timestamp_pattern, date_pattern)))
 
 
 def scan_json_lines(spark: SparkSession, uri: str, schema: T.StructType,
                     timestamp_pattern: str = config.STATUS_TIMESTAMP_PATTERN,
                     date_pattern: str = config.STATUS_DATE_PATTERN) -> DataFrame:
     """One JSON object per line."""
-    return (spark.read.schema(_applied(schema)).options(**json_options(timestamp_pattern, date_pattern))
-            .option("recursiveFileLookup", True).json(uri)
-            .withColumn("file_name", F.col("_metadata.file_path")))
+    return _records(text_lines(spark, uri), parse_json("line", schema, timestamp_pattern, date_pattern))
 
 
 def scan_json_document(spark: SparkSession, uri: str, schema: T.StructType,
-                       timestamp_pattern: str = config.STATION_TIMESTAMP_PATTERN) -> DataFrame:
-    """One JSON document per file (a file cannot be split, so one task reads it)."""
-    return (spark.read.schema(_applied(schema)).options(**json_options(timestamp_pattern))
-            .option("multiLine", True).option("recursiveFileLookup", True).json(uri)
-            .withColumn("file_name", F.col("_metadata.file_path")))
-
-
-def read_split(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Persist a scan once and split it: (persisted, good, bad). Unpersist when done."""
-    cached = records.persist(StorageLevel.MEMORY_AND_DISK)
-    return (cached, cached.where(F.col(config.CORRUPT_COLUMN).isNull()),
-            cached.where(F.col(config.CORRUPT_COLUMN).isNotNull()))
+                       timestamp_pattern: str | Sequence[str] = config.STATION_TIMESTAMP_PATTERN) -> DataFrame:
+    """One JSON document per file."""
+    return _records(documents(spark, uri), parse_json("body", schema, timestamp_pattern))
