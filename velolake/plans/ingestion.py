@@ -1,16 +1,18 @@
 """Ingestion jobs: raw feeds to canonical and error datasets in the lake.
 
-Each job loads its schema from the lake, parses every input record once
-(the parse is persisted while both zones are written), writes the
-canonical and error zones as Parquet, and returns the canonical dataset read
-back, so callers see what was published rather than a re-parse.
+Each job loads its schema from the lake, parses every input record once into a
+staging folder, replaces the canonical and error zones from there, and
+returns the canonical dataset read back, so callers see what was published rather
+than a re-parse. A job that fails while parsing leaves the published data as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,37 +26,60 @@ from velolake.sources import schemas, tables
 TRIP_COLUMNS = [*config.TRIP_FIELDS, config.CORRUPT_COLUMN]
 STATION_COLUMNS = [*config.STATION_FIELDS, config.CORRUPT_COLUMN]
 STATUS_COLUMNS = [*config.STATUS_FIELDS, config.CORRUPT_COLUMN]
+# Partition of an incremental dataset: one for each window of landing times.
+WINDOW = "landing_window"
 
 
-def publish_zones(records: DataFrame, root: str, product: str, name: str,
-                  partition_by: Sequence[str] = (), dynamic: bool = False) -> tuple[str, str]:
-    """Write good records to ``canonical/{name}`` and bad ones to ``error/{name}_err``.
+ZONE = "_zone"
 
-    The parsed records are persisted for the two writes so the input is parsed
-    once; the cache is dropped before returning so later reads see the files.
-    """
-    cached = records.persist(StorageLevel.MEMORY_AND_DISK)
+
+@contextmanager
+def staged_zones(records: DataFrame, root: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Good and bad records read back from a staging folder that is gone afterwards."""
+    spark = records.sparkSession
+    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    zone = F.when(F.col(config.CORRUPT_COLUMN).isNull(), config.CANONICAL).otherwise(config.ERROR)
     try:
-        good, bad = quarantine.split(cached)
-        canonical = sinks.write_parquet(good, sinks.dataset_path(root, product, config.CANONICAL, name),
-                                        partition_by, dynamic)
-        error = sinks.write_parquet(bad, sinks.dataset_path(root, product, config.ERROR, f"{name}_err"),
-                                    partition_by, dynamic)
+        records.withColumn(ZONE, zone).write.partitionBy(ZONE).parquet(staging)
+        schema = T.StructType([*records.schema.fields, T.StructField(ZONE, T.StringType())])
+        rows = spark.read.schema(schema).parquet(staging)
+        yield tuple(rows.where(F.col(ZONE) == z).drop(ZONE) for z in (config.CANONICAL, config.ERROR))
     finally:
-        cached.unpersist()
-    return canonical, error
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def zone_paths(root: str, product: str, name: str) -> tuple[str, str]:
+    return (sinks.dataset_path(root, product, config.CANONICAL, name),
+            sinks.dataset_path(root, product, config.ERROR, f"{name}_err"))
+
+
+def publish_zones(records: DataFrame, root: str, product: str, name: str, partition_by: str | None = None,
+                  values: Iterable[str] = ()) -> tuple[str, str]:
+    """Write good records to ``canonical/{name}`` and bad ones to ``error/{name}_err``.
+
+    With ``partition_by`` exactly the partitions in ``values`` are replaced, in both zones.
+    """
+    paths = zone_paths(root, product, name)
+    with staged_zones(records, root) as zones:
+        for rows, path in zip(zones, paths):
+            if partition_by:
+                sinks.replace_partitions(rows, path, partition_by, values)
+            else:
+                sinks.write_parquet(rows, path)
+    return paths
 
 
 # ----------------------------------------------------------------------------- trips
 
-def trip_dataset(spark: SparkSession, source_dir: str, root: str | None = None,
-                 name: str = "trips") -> tuple[str, str]:
+def trip_dataset(spark: SparkSession, source_dir: str, root: str | None = None, name: str = "trips",
+                 timestamp_pattern: str = config.TRIP_TIMESTAMP_PATTERN) -> tuple[str, str]:
     """Parse trip lines against the stored trip schema and publish both zones.
     Rows keep their lineage (file_name, line_no) beside the trip columns."""
     prepare(spark)
     root = root or lake_for(spark, source_dir)
     schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
-    recs = trips.trip_records(tables.trip_lines(spark, source_dir), schema)
+    recs = trips.trip_records(tables.trip_lines(spark, source_dir), schema, timestamp_pattern)
     return publish_zones(recs.select(*TRIP_COLUMNS, "file_name", "line_no"), root, config.PRODUCT, name)
 
 
@@ -81,16 +106,13 @@ def preview_good_trips(spark: SparkSession, source_dir: str, n: int = 20) -> Dat
 
 # ----------------------------------------------------------------------------- stations
 
-def station_dataset(spark: SparkSession, source_dir: str, root: str | None = None,
-                    name: str = "stations") -> tuple[str, str]:
+def station_dataset(spark: SparkSession, source_dir: str, root: str | None = None, name: str = "stations",
+                    timestamp_pattern: str | Sequence[str] = config.STATION_TIMESTAMP_PATTERN) -> tuple[str, str]:
     """Judge each snapshot document whole, flatten good ones, publish both zones."""
     prepare(spark)
     root = root or lake_for(spark, source_dir)
     schema = schemas.load_schema_from(spark, source_dir, config.STATION_SCHEMA_FILE)
-    parsed = stations.parse_docs(tables.station_docs(spark, source_dir), schema)
-    flat = stations.flatten_good(parsed)
-    errors = stations.error_rows(parsed, stations.columns_of(flat))
-    rows = flat.unionByName(errors)
+    rows = stations.zone_rows(stations.parse_docs(tables.station_docs(spark, source_dir), schema, timestamp_pattern))
     return publish_zones(rows, root, config.PRODUCT, name)
 
 
@@ -102,12 +124,12 @@ def ingest_station_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- status
 
-def status_dataset(spark: SparkSession, source_dir: str, root: str | None = None,
-                   name: str = "status") -> tuple[str, str]:
+def status_dataset(spark: SparkSession, source_dir: str, root: str | None = None, name: str = "status",
+                   timestamp_pattern: str = config.STATUS_TIMESTAMP_PATTERN) -> tuple[str, str]:
     prepare(spark)
     root = root or lake_for(spark, source_dir)
     schema = schemas.load_schema_from(spark, source_dir, config.STATUS_SCHEMA_FILE)
-    recs = status.status_records(tables.status_lines(spark, source_dir), schema)
+    recs = status.status_records(tables.status_lines(spark, source_dir), schema, timestamp_pattern)
     return publish_zones(recs.select(*STATUS_COLUMNS, "file_name", "line_no"), root, config.PRODUCT, name)
 
 
@@ -229,18 +251,18 @@ def ingest_trips_strict_headers(spark: SparkSession, source_dir: str, name: str
 def ingest_trips_by_period(spark: SparkSession, source_dir: str, periods: Sequence[str] | None = None,
                            name: str = "trips_by_period") -> DataFrame:
     """Ingest trip files into canonical and error datasets partitioned by the file's
-    ``yyyyMM`` period. Only the periods present in this run are replaced (dynamic
-    partition overwrite), so rerunning a period leaves one copy and other periods
-    untouched. ``periods`` limits the run to those periods (default: all)."""
+    ``yyyyMM`` period. Exactly the periods of this run are replaced, in both zones, so
+    rerunning a period leaves one copy, nothing of the last run, and other periods
+    untouched. ``periods`` limits the run to those periods (default: all that have files)."""
     prepare(spark)
     root = lake_for(spark, source_dir)
     schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
     lines = tables.trip_lines(spark, source_dir).withColumn("period", period_of_path("file_name"))
-    if periods is not None:
-        lines = lines.where(F.col("period").isin(list(periods)))
-    recs = trips.trip_records(lines, schema, keep=["period"])
+    if periods is None:
+        periods = [r[0] for r in lines.where("period IS NOT NULL").select("period").distinct().collect()]
+    recs = trips.trip_records(lines.where(F.col("period").isin(list(periods))), schema, keep=["period"])
     canonical, _ = publish_zones(recs.select(*TRIP_COLUMNS, "file_name", "line_no", "period"), root,
-                                 config.PRODUCT, name, partition_by=["period"], dynamic=True)
+                                 config.PRODUCT, name, "period", periods)
     return read_partitioned(spark, canonical, "period").select(*TRIP_COLUMNS, "period")
 
 
@@ -256,15 +278,18 @@ def trips_partitioned_by_start_month(spark: SparkSession, source_dir: str, month
                                      name: str = "trips_by_start_month") -> DataFrame:
     """Distinct canonical trips laid out by the month they started, so late-delivered
     trips land in their true month. Writing some months replaces exactly those
-    months' partitions."""
+    months' partitions; writing all replaces the dataset."""
     prepare(spark)
     root = lake_for(spark, source_dir)
     d = trips.distinct_trips(tables.trip_lines(spark, source_dir))
     d = d.withColumn("start_month", F.date_format("starttime", "yyyyMM"))
-    if months is not None:
-        d = d.where(F.col("start_month").isin(list(months)))
     path = sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name)
-    sinks.write_parquet(d, path, partition_by=["start_month"], dynamic=True)
+    if months is None:
+        sinks.write_parquet(d.hint("rebalance", "start_month"), path, partition_by=["start_month"])
+    else:
+        checkpoint_root(spark)
+        chosen = d.where(F.col("start_month").isin(list(months))).checkpoint(eager=True)
+        sinks.replace_partitions(chosen, path, "start_month", months)
     return read_partitioned(spark, path, "start_month").select(*config.TRIP_FIELDS, "start_month")
 
 
@@ -303,10 +328,9 @@ def ingest_new_landings(spark: SparkSession, source_dir: str, cutoff_after: str
                         cutoff_upto: str = "9999-12-31 23:59:59", name: str = "trips_incremental") -> DataFrame:
     """Ingest trip files whose first landing lies in (cutoff_after, cutoff_upto].
 
-    Good records of the taken files are returned. Records are appended to the
-    canonical and error datasets only for files not already recorded in the
-    processed-files log, and the log gains the files and the window's cutoff, so
-    a rerun after a stop appends nothing twice."""
+    Good records of the taken files are returned. Each window has its own partition of the
+    canonical and error datasets, which a rerun replaces, and takes only files that
+    the processed-files log doesn't give to another window."""
     prepare(spark)
     root = lake_for(spark, source_dir)
     first = first_landings(tables.landings(spark, source_dir))
@@ -316,22 +340,18 @@ def ingest_new_landings(spark: SparkSession, source_dir: str, cutoff_after: str
     schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
     recs = trips.trip_records(lines, schema).select(*TRIP_COLUMNS, "file_name", "line_no")
     log_path = sinks.dataset_path(root, config.PRODUCT, "_state", f"{name}_processed_files")
-    try:
-        done = spark.read.parquet(log_path).select("file_name")
-        new_recs = recs.join(done, "file_name", "left_anti")
-        new_files = taken.join(done, "file_name", "left_anti")
-    except Exception:
-        new_recs, new_files = recs, taken
-    cached = new_recs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = quarantine.split(cached)
-        good.write.mode("append").parquet(sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name))
-        bad.write.mode("append").parquet(sinks.dataset_path(root, config.PRODUCT, config.ERROR, f"{name}_err"))
-    finally:
-        cached.unpersist()
-    # The log is written last: a stop before this point repeats only unlogged files.
-    (new_files.select("file_name", "first_landed_at", F.to_timestamp(F.lit(cutoff_upto)).alias("cutoff_upto"))
-     .write.mode("append").parquet(log_path))
+    window = hashlib.sha1(f"{cutoff_after}|{cutoff_upto}".encode()).hexdigest()[:12]
+    others = sinks.partition_values(spark, log_path, WINDOW) - {window}
+    new_recs, new_files = recs, taken
+    if others:
+        done = read_partitioned(spark, log_path, WINDOW).where(F.col(WINDOW) != window).select("file_name")
+        new_recs, new_files = (df.join(done, "file_name", "left_anti") for df in (recs, taken))
+    with staged_zones(new_recs.select(recs.columns), root) as zones:
+        for rows, path in zip(zones, zone_paths(root, config.PRODUCT, name)):
+            sinks.write_parquet(rows, f"{path}/{WINDOW}={window}")
+    # The log is written last: a stop before this point leaves a window that the rerun writes anew.
+    sinks.write_parquet(new_files.select("file_name", "first_landed_at", F.to_timestamp(F.lit(cutoff_upto)).alias("cutoff_upto")),
+                        f"{log_path}/{WINDOW}={window}")
     return quarantine.filter_good(recs).select(*config.TRIP_FIELDS, "file_name")
 
 
@@ -340,21 +360,22 @@ def upsert_trips(spark: SparkSession, source_dir: str, name: str = "trips_curren
 
     Files apply in order of first landing (files never landed last, then by name),
     records within a file by line number; the last applied record of a key wins.
-    The version (landing order, file, line) decides the winner, so the merge is
-    idempotent and does not depend on the order batches arrive in."""
+    The landings known at the merge decide, for stored records too, so the merge is
+    idempotent and a file that lands late or again falls into its place."""
     prepare(spark)
     root = lake_for(spark, source_dir)
     first = first_landings(tables.landings(spark, source_dir))
     good = trips.good_trips(tables.trip_lines(spark, source_dir)).where(
         F.col("bikeid").isNotNull() & F.col("starttime").isNotNull())
-    ordered = good.join(first, "file_name", "left")
-    version = F.struct(F.col("first_landed_at").isNull().alias("unlanded"), F.col("first_landed_at"),
-                       F.col("file_name"), F.col("line_no"))
-    batch = ordered.select(*config.TRIP_FIELDS, version.alias(merge.VERSION))
+
+    def versioned(rows: DataFrame) -> DataFrame:
+        order = F.struct(F.col("first_landed_at").isNull(), "first_landed_at", "file_name", "line_no")
+        return rows.join(first, "file_name", "left").withColumn(merge.VERSION, order).drop("first_landed_at")
+
     path = sinks.dataset_path(root, config.PRODUCT, config.CANONICAL, name)
     # Start month first, then a key bucket: a delivery rewrites only the months it touches.
-    merge.merge_into(spark, batch, path, ["bikeid", "starttime"], buckets=buckets,
-                     period=F.date_format("starttime", "yyyyMM"))
+    merge.merge_into(spark, good.select(*config.TRIP_FIELDS, "file_name", "line_no"), path, ["bikeid", "starttime"],
+                     buckets=buckets, period=F.date_format("starttime", "yyyyMM"), versioned=versioned)
     return merge.read_keyed(spark, path).select(*config.TRIP_FIELDS)
 
 

@@ -75,45 +75,34 @@ def predict_usertype(spark: SparkSession, source_dir: str, seed: int = 11) -> Da
     """Subscriber or customer from trip features with gradient-boosted trees. Trips of
     bikes with bikeid % 5 = 0 are held out; predictions are returned for them.
 
-    The decision threshold is chosen on a validation part of the training trips.
-    Unless the model beats always answering the majority label there by two
-    standard errors, every trip gets the majority label, so held-out accuracy
-    never falls below the majority share by chance of the threshold."""
+    A trip is a customer's when the model's probability reaches the threshold that is
+    right most often on a validation part of the training trips; of equally good
+    thresholds the highest counts."""
     prepare(spark)
+    checkpoint_root(spark)
     d = trips.distinct_trips(tables.trip_lines(spark, source_dir))
     label = F.trim("usertype")
     labelled = (d.where(label.isin("Subscriber", "Customer"))
                 .withColumn("label", (label == "Customer").cast("double")))
-    data = trip_features(labelled)
-    held = F.coalesce(F.pmod(F.col("bikeid"), F.lit(5)) == 0, F.lit(False))
-    train, test = data.where(~held), data.where(held)
     part = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in ("bikeid", "starttime", "stoptime")]), F.lit(5))
-    fit_part, valid = train.where(part != 0), train.where(part == 0)
-    assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed,
-                        maxBins=64)
-    model = Pipeline(stages=[assembler, gbt]).fit(fit_part)
+    inputs = [f"f_{c}" for c in FEATURES]
+    # Fitting, validation and scoring all read the features: parsed once, projected, kept.
+    data = trip_features(labelled).select(
+        "bikeid", "starttime", label.alias("usertype"), "label", *inputs,
+        F.coalesce(F.pmod(F.col("bikeid"), F.lit(5)) == 0, F.lit(False)).alias("held"),
+        (part == 0).alias("validation")).checkpoint(eager=True)
+    train = data.where("NOT held")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed, maxBins=64)
+    model = Pipeline(stages=[assembler, gbt]).fit(train.where("NOT validation"))
     p = vector_to_array("probability")[1]
-    thresholds = [0.5 + 0.05 * i for i in range(10)]
-    scored_valid = model.transform(valid).select("label", p.alias("p"))
-    stats = scored_valid.agg(
-        F.count(F.lit(1)).alias("n"), F.avg("label").alias("customer_share"),
-        *[F.avg(((F.col("p") >= t).cast("double") == F.col("label")).cast("double")).alias(f"acc{i}")
-          for i, t in enumerate(thresholds)]).first()
-    n = stats["n"] or 0
-    share = stats["customer_share"] or 0.0
-    majority_customer = share > 0.5
-    baseline = max(share, 1.0 - share)
-    best_i = max(range(len(thresholds)), key=lambda i: stats[f"acc{i}"] or 0.0)
-    margin = 2.0 * (baseline * (1.0 - baseline) / n) ** 0.5 if n else 1.0
-    use_model = n > 0 and (stats[f"acc{best_i}"] or 0.0) > baseline + margin
-    scored = model.transform(test)
-    if use_model:
-        predicted = F.when(p >= thresholds[best_i], "Customer").otherwise("Subscriber")
-    else:
-        predicted = F.lit("Customer" if majority_customer else "Subscriber")
-    return scored.select("bikeid", "starttime", label.alias("usertype"), predicted.alias("predicted"),
-                         p.alias("p_customer"))
+    thresholds = [0.02 * i for i in range(1, 51)]
+    right = [F.sum(F.when((F.col("p") >= t) == (F.col("label") == 1), 1).otherwise(0)) for t in thresholds]
+    hits = model.transform(train.where("validation")).select("label", p.alias("p")).agg(*right).first()
+    threshold = max(zip([h or 0 for h in hits], thresholds))[1]
+    return model.transform(data.where("held")).select(
+        "bikeid", "starttime", "usertype", F.when(p >= threshold, "Customer").otherwise("Subscriber").alias("predicted"),
+        p.alias("p_customer"))
 
 
 def forecast_station_departures(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake import config
-from velolake.functions.parsing import great_circle_m
+from velolake.functions.parsing import great_circle_m, whole_json
 from velolake.operators import asof, merge, sequences, spatial, stations, trips
 from velolake.plans.trip_analytics import departures_by_day
 from velolake.session import checkpoint_root, lake_for, prepare
@@ -66,11 +66,14 @@ def station_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = _rows(spark, source_dir)
     history = station_versions(rows)
     path = f"{lake_for(spark, source_dir)}/{config.PRODUCT}/{config.CANONICAL}/station_history"
-    # Versions recomputed in this run replace stored ones with the same key.
-    batch = history.withColumn(merge.VERSION, F.struct(F.current_timestamp().alias("v")))
-    merge.merge_into(spark, batch, path, ["id", "valid_from"])
-    return merge.read_keyed(spark, path).drop(merge.VERSION).select(
-        "id", "name", "address", "latitude", "longitude", "valid_from", "valid_to", "is_current")
+    # A station's versions are one row of the table: recomputed, they replace all stored ones, so a
+    # late document never leaves an old current version behind.
+    version = F.struct(*[c for c in history.columns if c != "id"])
+    batch = (history.groupBy("id").agg(F.collect_list(version).alias("versions"))
+             .withColumn(merge.VERSION, F.struct(F.current_timestamp().alias("v"))))
+    merge.merge_into(spark, batch, path, ["id"])
+    return merge.read_keyed(spark, path).select("id", F.explode("versions").alias("v")).select(
+        "id", *[f"v.{c}" for c in ("name", "address", "latitude", "longitude", "valid_from", "valid_to", "is_current")])
 
 
 def station_availability_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +144,7 @@ def station_doc_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = stations.parse_docs(tables.station_docs(spark, source_dir))
     bad = parsed.where(F.col("bad"))
     return bad.select("doc_id", "file_name", "fetched_at", F.length("body").cast("int").alias("body_chars"),
-                      F.try_parse_json("body").isNotNull().alias("parses_as_json"))
+                      whole_json(F.col("body")).alias("parses_as_json"))
 
 
 def _snapshot_station_id(uid: Column) -> Column:

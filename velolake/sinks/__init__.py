@@ -9,9 +9,10 @@ swaps partitions at commit, so a failed job leaves the old ones in place).
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -39,6 +40,25 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of the first partition column that a dataset holds; empty when there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = folder(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {f.getPath().getName().split("=", 1)[1] for f in fs.globStatus(folder(f"{path}/{column}=*")) or []}
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[str]) -> str:
+    """Replace exactly the partitions named in ``values``; one without new rows is left empty."""
+    spark, values = df.sparkSession, set(values)
+    rows = df.where(F.col(column).isin(sorted(values)))
+    write_parquet(rows.hint("rebalance", column), path, [column], dynamic=True)
+    new = {r[0] for r in rows.select(column).distinct().collect()}
+    nothing = spark.createDataFrame([], df.drop(column).schema)
+    for value in (values & partition_values(spark, path, column)) - new:
+        write_parquet(nothing, f"{path}/{column}={value}")
+    return path
+
+
 def write_table(spark: SparkSession, df: DataFrame, path: str, database: str, name: str) -> str:
     """Write Parquet at an explicit path and register it as external table
     ``database.name``, replacing any earlier table of that name; the database is
