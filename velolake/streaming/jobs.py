@@ -18,13 +18,14 @@ Each ``run_*`` function processes everything available, then returns.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake import config
-from velolake.operators import merge, quarantine, stations, status, trips
+from velolake.operators import merge, quarantine, sequences, stations, status, trips
+from velolake.plans.ingestion import staged_zones
+from velolake.session import checkpoint_root
 
 TRIP_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 STATUS_LINES_SCHEMA = TRIP_LINES_SCHEMA
@@ -54,16 +55,11 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH)
 
 
-def _split_sink(canonical: str, error: str, before=None):
+def _split_sink(canonical: str, error: str, before):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = before(batch, batch_id) if before else batch
-        cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = quarantine.split(cached)
+        with staged_zones(before(batch), canonical) as (good, bad):
             write_batch(good, canonical, batch_id)
             write_batch(bad, error, batch_id)
-        finally:
-            cached.unpersist()
     return sink
 
 
@@ -73,26 +69,13 @@ def run_trip_files(spark: SparkSession, landing: str, canonical: str, error: str
                    schema: T.StructType | None = None, files_per_trigger: int = 1) -> None:
     """Parse landed trip files and split good and bad records as the batch job does.
 
-    A file that lands again (re-delivery) is processed once: the files already
-    handled by earlier batches are kept in a log beside the sink, and a batch
-    skips them; the log entry of a batch is rewritten with the batch, so a
-    replayed batch sees the same log as its first attempt.
+    A line counts once, by file and line number, however often and in how many parts its
+    file lands; the lines seen are state in the checkpoint.
     """
-    log = f"{checkpoint}/processed_files"
-
-    def before(batch: DataFrame, batch_id: int) -> DataFrame:
-        try:
-            seen = spark.read.parquet(log).where(F.col(BATCH) < batch_id).select("file_name")
-            fresh = batch.join(seen, "file_name", "left_anti")
-        except Exception:
-            fresh = batch
-        # A file landed twice in one batch counts once: keep one copy of each line.
-        fresh = fresh.dropDuplicates(["file_name", "line_no"])
-        write_batch(fresh.select("file_name").distinct(), log, batch_id)
-        recs = trips.trip_records(fresh, schema)
-        return recs.select(*config.TRIP_FIELDS, config.CORRUPT_COLUMN, "file_name", "line_no")
+    def before(batch: DataFrame) -> DataFrame:
+        return trips.trip_records(batch, schema).select(*config.TRIP_FIELDS, config.CORRUPT_COLUMN, "file_name", "line_no")
 
-    stream = landing_stream(spark, landing, TRIP_LINES_SCHEMA, files_per_trigger)
+    stream = landing_stream(spark, landing, TRIP_LINES_SCHEMA, files_per_trigger).dropDuplicates(["file_name", "line_no"])
     q = (stream.writeStream.foreachBatch(_split_sink(canonical, error, before))
          .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
     _run(q)
@@ -145,10 +128,8 @@ def run_station_snapshots(spark: SparkSession, landing: str, canonical: str, err
     """Flatten snapshot documents as they land; bad documents quarantined whole."""
     stream = landing_stream(spark, landing, STATION_DOCS_SCHEMA, files_per_trigger)
 
-    def before(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = stations.parse_docs(batch, schema)
-        flat = stations.flatten_good(parsed)
-        return flat.unionByName(stations.error_rows(parsed, stations.columns_of(flat)))
+    def before(batch: DataFrame) -> DataFrame:
+        return stations.zone_rows(stations.parse_docs(batch, schema))
 
     q = (stream.writeStream.foreachBatch(_split_sink(canonical, error, before))
          .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
@@ -180,7 +161,7 @@ def run_status_lines(spark: SparkSession, landing: str, canonical: str, error: s
     """Parse landed status lines and split good and bad records as the batch job does."""
     stream = landing_stream(spark, landing, STATUS_LINES_SCHEMA, files_per_trigger)
 
-    def before(batch: DataFrame, batch_id: int) -> DataFrame:
+    def before(batch: DataFrame) -> DataFrame:
         recs = status.status_records(batch, schema)
         return recs.select(*config.STATUS_FIELDS, config.CORRUPT_COLUMN, "file_name", "line_no")
 
@@ -189,20 +170,22 @@ def run_status_lines(spark: SparkSession, landing: str, canonical: str, error: s
     _run(q)
 
 
-def run_status_dedupe(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+def run_status_dedupe(spark: SparkSession, landing: str, table: str, checkpoint: str,
                       files_per_trigger: int = 1) -> None:
     """Drop re-sent status reports: one record per (station_id, last_reported), the
-    first to arrive; records missing either key are all kept. The seen keys are
-    streaming state without a watermark, so no duplicate is let through for being
-    late."""
-    stream = landing_stream(spark, landing, STATUS_LINES_SCHEMA, files_per_trigger)
-    good = quarantine.filter_good(status.status_records(stream))
-    keyed = good.where(F.col("station_id").isNotNull() & F.col("last_reported").isNotNull())
-    loose = good.where(F.col("station_id").isNull() | F.col("last_reported").isNull())
-    kept = keyed.dropDuplicates(["station_id", "last_reported"]).unionByName(loose)
-    q = (kept.select(*config.STATUS_FIELDS, "line_id").writeStream.format("parquet")
-         .option("path", sink).option("checkpointLocation", f"{checkpoint}/query")
-         .outputMode("append").trigger(availableNow=True).start())
+    first to arrive, and of one batch the one with the smallest line id. Records missing
+    either key are all kept."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = quarantine.filter_good(status.status_records(batch)).select(*config.STATUS_FIELDS, "line_id")
+        keyed = F.col("station_id").isNotNull() & F.col("last_reported").isNotNull()
+        rows = rows.withColumn("own_line", F.when(~keyed, F.col("line_id")))
+        # The greatest version wins, so earlier batches and lines count for more.
+        version = F.struct(F.lit(-batch_id).alias("batch"), (-F.col("line_id")).alias("line"))
+        merge.merge_into(spark, rows.withColumn(merge.VERSION, version), table, ["station_id", "last_reported", "own_line"],
+                         buckets=16)
+
+    q = (landing_stream(spark, landing, STATUS_LINES_SCHEMA, files_per_trigger).writeStream.foreachBatch(upsert)
+         .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
     _run(q)
 
 
@@ -229,50 +212,44 @@ def run_status_hourly(spark: SparkSession, landing: str, table: str, checkpoint:
     _run(q)
 
 
-ALERT_SCHEMA = "station_id int, empty_at timestamp, previous_bikes int"
-_ALERT_STATE = "last_at timestamp, last_file string, last_line bigint, last_bikes int"
+def empty_station_alerts(reports: DataFrame) -> DataFrame:
+    """``station_id``, ``empty_at`` and ``previous_bikes`` of every report without bikes whose predecessor in report
+    order had some, or that is the station's first. Stations are split by day."""
+    order = ["last_reported", "file_name", "line_no"]
+    seen = sequences.with_previous(reports, "station_id", order, ["num_bikes_available", "line_no"], bucket=F.to_date("last_reported"))
+    first = F.col("prev_line_no").isNull()
+    return (seen.where((F.col("num_bikes_available") == 0) & (first | (F.col("prev_num_bikes_available") > 0)))
+            .select("station_id", F.col("last_reported").alias("empty_at"), F.col("prev_num_bikes_available").alias("previous_bikes")))
 
 
-def run_empty_station_alerts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+def run_empty_station_alerts(spark: SparkSession, landing: str, reports: str, alerts: str, checkpoint: str,
                              files_per_trigger: int = 1) -> None:
-    """Alert when a station's available bikes drop to zero. Each station's last
-    record is streaming state, so a restart neither repeats nor misses alerts.
-    Records of a station are taken in report order within a batch; the feed is
-    expected to land in report order across batches."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so the function ships to Python workers by value.
-    def _empty_alerts(key, frames, state):
-        """Per station: walk new records in report order, alert on a drop to zero."""
-        import pandas as pd
-
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.sort_values(["last_reported", "file_name", "line_no"], kind="stable")
-        prev = state.get[3] if state.exists else None
-        seen = state.exists
-        out_at, out_prev = [], []
-        last = None
-        for at, file_name, line_no, bikes in zip(rows["last_reported"], rows["file_name"], rows["line_no"],
-                                                  rows["num_bikes_available"]):
-            bikes = int(bikes)
-            if bikes == 0 and (not seen or (prev is not None and prev > 0)):
-                out_at.append(at)
-                out_prev.append(prev if seen else None)
-            prev, seen = bikes, True
-            last = (at, file_name, int(line_no), bikes)
-        state.update(last)
-        yield pd.DataFrame({"station_id": [int(key[0])] * len(out_at), "empty_at": out_at,
-                            "previous_bikes": pd.array(out_prev, dtype="Int32")})
+    """Alert when a station's available bikes drop to zero, whatever order reports arrive in.
 
-    stream = landing_stream(spark, landing, STATUS_LINES_SCHEMA, files_per_trigger)
-    good = quarantine.filter_good(status.status_records(stream)).where(
-        F.col("station_id").isNotNull() & F.col("last_reported").isNotNull()
-        & F.col("num_bikes_available").isNotNull())
-    alerts = (good.select("station_id", "last_reported", "file_name", "line_no", "num_bikes_available")
-              .groupBy("station_id")
-              .applyInPandasWithState(_empty_alerts, ALERT_SCHEMA, _ALERT_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-    q = (alerts.writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", f"{checkpoint}/query").outputMode("append")
-         .trigger(availableNow=True).start())
+    Reports are kept in a keyed table by month. A batch replaces the alerts of each
+    station that it touches, since a late report can add, move or take back one."""
+    keys = ["station_id", "last_reported", "file_name", "line_no"]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        good = quarantine.filter_good(status.status_records(batch)).where(
+            F.col("station_id").isNotNull() & F.col("last_reported").isNotNull() & F.col("num_bikes_available").isNotNull())
+        good = good.select(*keys, "num_bikes_available").checkpoint(eager=True)
+        version = F.struct(F.lit(batch_id).alias("batch"))
+        merge.merge_into(spark, good.withColumn(merge.VERSION, version), reports, keys, buckets=4,
+                         period=F.date_format("last_reported", "yyyyMM"))
+        touched = good.select("station_id").distinct()
+        history = merge.read_keyed(spark, reports).join(touched, "station_id", "left_semi").select(good.columns).checkpoint(eager=True)
+        found = empty_station_alerts(history).groupBy("station_id").agg(F.collect_list(F.struct("empty_at", "previous_bikes")).alias("alerts"))
+        # A touched station without alerts is stored too: it may have had some.
+        batch_alerts = touched.join(found, "station_id", "left").withColumn(merge.VERSION, version)
+        merge.merge_into(spark, batch_alerts, alerts, ["station_id"], buckets=16)
+
+    checkpoint_root(spark)
+    q = (landing_stream(spark, landing, STATUS_LINES_SCHEMA, files_per_trigger).writeStream.foreachBatch(upsert)
+         .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
     _run(q)
+
+
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """One row per alert."""
+    return merge.read_keyed(spark, alerts).select("station_id", F.explode("alerts").alias("a")).select("station_id", "a.*")
