@@ -9,6 +9,8 @@ were left, again by lot. Rounds end when no more links are brought together; the
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,14 +88,12 @@ def propagate(keys: DataFrame, links: DataFrame, shards: int) -> DataFrame:
             change[row["new"]] += row["count"]
             change[row["old"]] -= row["count"]
         staying = loose.join(admitted.select("key"), "key", "left_anti")
-        surplus = F.create_map(*[F.lit(x) for k, v in change.items() for x in (k, max(0, v))])
-        leaving = numbered(staying, ["shard"], _lot("key", F.lit(-turn))).filter(F.col("number") < surplus[F.col("shard")]).select("key", one)
-        gaps, end = F.lit(None).cast("int"), 0
-        for k, v in change.items():
-            if v < 0:
-                gaps = F.coalesce(gaps, F.when(F.col("number") < end - v, F.lit(k)))
-                end -= v
-        filled = numbered(leaving, ["_all"], _lot("key", F.lit("fill"))).select("key", gaps.alias("new"))
+        surplus = F.array(*[F.lit(max(0, n)) for n in change.values()])
+        leaving = numbered(staying, ["shard"], _lot("key", F.lit(-turn))).filter(F.col("number") < F.get(surplus, "shard")).select("key", one)
+        shrunk = [(k, -n) for k, n in change.items() if n < 0] or [(0, 0)]
+        ends = F.array(*[F.lit(end) for end in accumulate(n for _, n in shrunk)])
+        gap = F.get(F.array(*[F.lit(k) for k, _ in shrunk]), F.size(F.filter(ends, lambda end: end <= F.col("number"))))
+        filled = numbered(leaving, ["_all"], _lot("key", F.lit("fill"))).select("key", gap.alias("new"))
         moves = admitted.select("key", "new").unionByName(filled)
         placed = placed.join(moves, "key", "left").select("key", F.coalesce("new", "shard").alias("shard"), "drawn", "keeps").checkpoint()
 
