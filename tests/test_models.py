@@ -23,9 +23,8 @@ def test_zones_cover_positioned_stations(spark, small):
     ids = {r["id"] for r in zones}
     rows = brute.station_rows(small)
     positioned = set(rows.dropna(subset=["id", "latitude", "longitude"])["id"])
-    assert ids <= set(rows["id"].dropna())
+    assert len(ids) == len(zones) >= 1 and ids <= positioned
     assert all(r["zone"] is not None for r in zones)
-    assert len(ids) >= 1 and ids <= positioned | ids
 
 
 def test_forecast_per_station(spark, small):

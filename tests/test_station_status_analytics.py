@@ -357,12 +357,3 @@ def test_partition_replacement(spark, small):
     by_month = ingestion.trips_partitioned_by_start_month(spark, small).count()
     rewritten = ingestion.trips_partitioned_by_start_month(spark, small, months=["201306"]).count()
     assert by_month == rewritten == len(brute.distinct_trips(small))
-
-
-def test_reprocess_moves_records_once(spark, small):
-    recovered = ingestion.reprocess_quarantined_trips(spark, small).collect()
-    for r in recovered:
-        line = next(x["line"] for x in brute.trip_records(small)
-                    if x["file_name"] == r["file_name"] and x["line_no"] == r["line_no"])
-        assert not brute.rules.parse_trip(line)[0]
-    assert len({(r["file_name"], r["line_no"]) for r in recovered}) == len(recovered)

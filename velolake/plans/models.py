@@ -77,7 +77,7 @@ def predict_usertype(spark: SparkSession, source_dir: str, seed: int = 11) -> Da
 
     A trip is a customer's when the model's probability reaches the threshold that is
     right most often on a validation part of the training trips; of equally good
-    thresholds the highest counts."""
+    thresholds the middle one counts."""
     prepare(spark)
     checkpoint_root(spark)
     d = trips.distinct_trips(tables.trip_lines(spark, source_dir))
@@ -99,7 +99,8 @@ def predict_usertype(spark: SparkSession, source_dir: str, seed: int = 11) -> Da
     thresholds = [0.02 * i for i in range(1, 51)]
     right = [F.sum(F.when((F.col("p") >= t) == (F.col("label") == 1), 1).otherwise(0)) for t in thresholds]
     hits = model.transform(train.where("validation")).select("label", p.alias("p")).agg(*right).first()
-    threshold = max(zip([h or 0 for h in hits], thresholds))[1]
+    best = [t for h, t in zip(hits, thresholds) if h == max(hits)] if hits[0] is not None else thresholds
+    threshold = best[len(best) // 2]
     return model.transform(data.where("held")).select(
         "bikeid", "starttime", "usertype", F.when(p >= threshold, "Customer").otherwise("Subscriber").alias("predicted"),
         p.alias("p_customer"))

@@ -147,7 +147,7 @@ def station_doc_faults(spark: SparkSession, source_dir: str) -> DataFrame:
                       whole_json(F.col("body")).alias("parses_as_json"))
 
 
-def _snapshot_station_id(uid: Column) -> Column:
+def snapshot_station_id(uid: Column) -> Column:
     """Station id of a snapshot uid whose trimmed text is a 32-bit decimal integer."""
     t = F.trim(uid)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
@@ -160,7 +160,7 @@ def station_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     sightings = trips.station_sides(d).where(F.col("station_id").isNotNull() & F.col("at").isNotNull())
     trip_side = sightings.groupBy("station_id").agg(F.min("at").alias("first_trip_at"), F.max("at").alias("last_trip_at"))
     snaps = _rows(spark, source_dir).where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull())
-    snap_side = (snaps.select(_snapshot_station_id(F.col("uid")).alias("station_id"), "timestamp")
+    snap_side = (snaps.select(snapshot_station_id(F.col("uid")).alias("station_id"), "timestamp")
                  .where(F.col("station_id").isNotNull())
                  .groupBy("station_id").agg(F.min("timestamp").alias("first_snapshot_at"),
                                             F.max("timestamp").alias("last_snapshot_at")))

@@ -335,3 +335,47 @@ def sample_trips_monthly(spark: SparkSession, source_dir: str, seed: int = 42, f
     return (d.where(u < F.lit(int(fraction * scale)))
             .select(month_of("starttime").alias("month"), "bikeid", "starttime", "stoptime",
                     "startstationid", "endstationid", "tripduration"))
+
+
+def trip_duration_anomalies_by_route(spark: SparkSession, source_dir: str, limit: float = 3.5) -> DataFrame:
+    """Trips whose duration lies far outside the usual range of their route and month, by robust z-score.
+
+    Medians are taken over counted durations, so a busy route costs one row per distinct duration.
+    """
+    checkpoint_root(spark)
+    group = ["startstationid", "endstationid", "month"]
+    d = (_distinct(spark, source_dir).withColumn("month", month_of("starttime")).select("bikeid", "starttime", *group, "tripduration")
+         .dropna(subset=[*group, "tripduration"]).checkpoint(eager=True))
+    durations = d.groupBy(*group, "tripduration").agg(F.count("*").alias("n"))
+    usual = durations.groupBy(*group).agg(F.percentile("tripduration", F.lit(0.5), F.col("n")).alias("median_duration"), F.sum("n").alias("trips"))
+    off = F.abs(F.col("tripduration") - F.col("median_duration"))
+    spread = durations.join(usual, group).groupBy(*group, "median_duration", "trips").agg(F.percentile(off, F.lit(0.5), F.col("n")).alias("spread"))
+    z = F.lit(0.6745) * (F.col("tripduration") - F.col("median_duration")) / F.col("spread")
+    return (d.join(spread.where("spread > 0"), group).withColumn("robust_z", z).where(F.abs("robust_z") > limit)
+            .select("bikeid", "starttime", "startstationid", "endstationid", "tripduration", "median_duration", "robust_z", "trips"))
+
+
+def fleet_in_use_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes out during each day, and at its busiest moment.
+
+    Overlapping trips of a bike are joined first, so it counts once. Changes are summed per
+    moment before they are put in order, so a day costs one row per moment.
+    """
+    d = _distinct(spark, source_dir).where("bikeid IS NOT NULL AND stoptime > starttime").select("bikeid", "starttime", "stoptime")
+    order = Window.partitionBy("bikeid").orderBy("starttime", "stoptime")
+    reached = F.max("stoptime").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("starttime") <= reached, 0).otherwise(1)
+    outings = (d.withColumn("begins", begins).withColumn("outing", F.sum("begins").over(order)).groupBy("bikeid", "outing")
+               .agg(F.min("starttime").alias("from_at"), F.max("stoptime").alias("to_at")))
+    last = F.to_date(F.timestamp_micros(F.unix_micros("to_at") - 1))
+    checkpoint_root(spark)
+    days = (outings.select("*", F.explode(F.sequence(F.to_date("from_at"), last)).alias("day"))
+            .select("day", "bikeid", F.greatest("from_at", F.col("day").cast("timestamp")).alias("from_at"),
+                    F.least("to_at", F.date_add("day", 1).cast("timestamp")).alias("to_at")).checkpoint(eager=True))
+    changes = (days.select("day", F.inline(F.array(F.struct(F.col("from_at").alias("at"), F.lit(1).alias("change")),
+                                                   F.struct(F.col("to_at").alias("at"), F.lit(-1).alias("change")))))
+               .groupBy("day", "at").agg(F.sum("change").alias("change")))
+    out = changes.select("day", "at", F.sum("change").over(Window.partitionBy("day").orderBy("at")).alias("bikes"))
+    peaks = out.groupBy("day").agg(F.max(F.struct("bikes", (-F.unix_micros("at")).alias("early"))).alias("p"))
+    return (days.groupBy("day").agg(F.countDistinct("bikeid").alias("bikes_used")).join(peaks, "day")
+            .select("day", "bikes_used", F.col("p.bikes").alias("peak_bikes"), F.timestamp_micros(-F.col("p.early")).alias("peak_at")))

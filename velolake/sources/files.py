@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +21,21 @@ from velolake.functions.parsing import csv_options, once, parse_csv, parse_json
 _NO_SEPARATOR = "\x00"
 
 
+def delivered_name() -> Column:
+    """The path of a scanned file; for a delivery stored in parts below ``file_name=...``, that name."""
+    path = F.col("_metadata.file_path")
+    name = F.regexp_extract(path, r"/file_name=([^/]*)/", 1)
+    return F.when(name != "", F.url_decode(F.url_decode(name))).otherwise(path)
+
+
+def names(spark: SparkSession, uri: str) -> DataFrame:
+    """``file_name`` of every file below a folder that isn't empty."""
+    return spark.read.text(uri, recursiveFileLookup=True).select(delivered_name().alias("file_name")).distinct()
+
+
 def text_lines(spark: SparkSession, uri: str, header: bool = False) -> DataFrame:
     """``line`` and ``file_name`` of every non-empty line below a folder, without each file's first line if it is a ``header``."""
-    path = F.col("_metadata.file_path").alias("file_name")
+    path = delivered_name().alias("file_name")
     text = spark.read.text(uri, recursiveFileLookup=True).where("value <> ''").select(F.col("value").alias("line"), path)
     if not header:
         return text
@@ -36,7 +48,7 @@ def text_lines(spark: SparkSession, uri: str, header: bool = False) -> DataFrame
 def documents(spark: SparkSession, uri: str) -> DataFrame:
     """``body`` and ``file_name`` of every file below a folder (a file cannot be split, so one task reads it)."""
     return (spark.read.text(uri, wholetext=True, recursiveFileLookup=True)
-            .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_name")))
+            .select(F.col("value").alias("body"), delivered_name().alias("file_name")))
 
 
 def _records(rows: DataFrame, parsed) -> DataFrame:

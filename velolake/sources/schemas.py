@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,40 +67,17 @@ def read_schema_file(spark: SparkSession, uri: str) -> T.StructType:
     return applied_schema(schema_from_json(rows[0][0]))
 
 
-# Shape of a schema document, used to check every stored schema inside Spark.
-_SCHEMA_DOC = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("fields", T.ArrayType(T.StructType([
-        T.StructField("name", T.StringType()),
-        T.StructField("type", T.StringType()),
-        T.StructField("nullable", T.BooleanType()),
-        T.StructField("metadata", T.StringType()),
-    ]))),
-    T.StructField("_malformed", T.StringType()),
-])
-
-
 def schema_checks(schema_table: DataFrame) -> DataFrame:
     """One row per stored schema: accepted, top-level field count after the corrupt
-    column is appended, and whether it was appended.
+    column is appended, and whether it was appended. Documents are judged by the
+    function that loads them; there are a handful of them, whatever the feeds' size.
     """
-    doc = F.from_json("body", _SCHEMA_DOC, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"})
-    fields = F.col("doc.fields")
-    well_formed: Column = F.forall(fields, lambda f: f["name"].isNotNull() & f["type"].isNotNull())
-    accepted = (
-        F.col("doc").isNotNull()
-        & F.col("doc._malformed").isNull()
-        & (F.col("doc.type") == "struct")
-        & fields.isNotNull()
-        & F.coalesce(well_formed, F.lit(False))
-    )
-    has_corrupt = F.exists(fields, lambda f: f["name"] == F.lit(config.CORRUPT_COLUMN))
-    return (
-        schema_table.select("schema_id", "file_name", doc.alias("doc"))
-        .select(
-            "schema_id", "file_name",
-            accepted.alias("accepted"),
-            F.when(accepted, F.size(fields) + F.when(has_corrupt, 0).otherwise(1)).cast("int").alias("field_count"),
-            F.when(accepted, ~has_corrupt).alias("corrupt_appended"),
-        )
-    )
+    @F.udf("accepted boolean, field_count int, corrupt_appended boolean")
+    def judged(body: str):
+        try:
+            schema = schema_from_json(body)
+        except SchemaError:
+            return False, None, None
+        return True, len(with_corrupt_column(schema).fields), config.CORRUPT_COLUMN not in schema.fieldNames()
+
+    return schema_table.select("schema_id", "file_name", judged("body").alias("j")).select("schema_id", "file_name", "j.*")
