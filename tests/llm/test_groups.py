@@ -69,6 +69,11 @@ def test_near_duplicates_of_nothing_and_of_repeated_rows(spark, tmp_path):
     rows = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in set_join.near_duplicates(table, str(tmp_path / "some")).collect())
     assert rows == [(0, 1, 4), (4, 1, 4), (4, 1, 4), (9, 0, 9)]
     assert set_join.near_duplicates(table.limit(0), str(tmp_path / "none")).count() == 0
+    # One id with two texts, each with a near copy of its own.
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    table = spark.createDataFrame([(5, one), (5, two), (7, one + " x"), (8, two + " y")], "doc_id long, text string")
+    rows = {(r["doc_id"], r["component_id"]) for r in set_join.near_duplicates(table, str(tmp_path / "more")).collect()}
+    assert rows == {(5, 5), (7, 5), (8, 5)}
 
 
 def test_boundary_follows_cost():

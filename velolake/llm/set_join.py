@@ -76,6 +76,11 @@ def _shingles(part: tx.Texts, ranks: np.ndarray | None = None) -> Iterator[np.nd
             yield np.zeros(0, np.uint64)
 
 
+def _nodes(sets: list[np.ndarray]) -> np.ndarray:
+    """The name of each whole set, from its shingles without ranks."""
+    return tx.mixed(np.array([s.sum() + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
+
+
 def _bitmap(found: np.ndarray) -> bytes:
     """Parity of the shingles in each bit; as many bits as shingles, rounded up to a power of two."""
     size = max(64, 1 << (len(found) - 1).bit_length())
@@ -111,11 +116,10 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batch.column("text")):
             starts, ends, _ = part.words()
             counts += np.bincount((tx.span_hashes(part.data, starts, ends) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts))
-            found = [(len(s), s.sum(), _bitmap(s)) for s in _shingles(part)]
-            sizes = np.array([n for n, *_ in found], np.int64)
-            nodes = tx.mixed(np.array([s for _, s, _ in found], np.uint64) + sizes.astype(np.uint64)).view(np.int64)
+            found = list(_shingles(part))
+            sizes, bits = np.array([len(s) for s in found], np.int64), pa.array([_bitmap(s) for s in found], pa.binary())
             none = pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), pa.array(sizes), pa.array(nodes), pa.array([b for *_, b in found], pa.binary()), *none], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), pa.array(sizes), pa.array(_nodes(found)), bits, *none], schema=schema)
             at += len(part)
     slots = np.flatnonzero(counts)
     none = [*[pa.nulls(len(slots), pa.int64())] * 3, pa.nulls(len(slots), pa.binary())]
@@ -190,8 +194,8 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
     """``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` (smallest id reachable by links) of every row.
 
     ``folder`` is a new folder on shared storage for intermediate tables. A null, empty or
-    blank text has no shingles and links with nothing, not even its like. Rows with a null
-    id take part, and only give a component no id of their own. Other columns are ignored.
+    blank text has no shingles and links with nothing, not even its like. A row with a null
+    id belongs to the rows with the same shingles, and links with no others. Other columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -211,18 +215,15 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
         for batch in batches:
             for part in tx.slices(batch.column("text")):
                 keys, nodes = [np.zeros(0, np.uint64)], []
-                for own, plain in zip(_shingles(part, ranks), _shingles(part)):
-                    node = int(plain.sum()) + len(plain) & (1 << 64) - 1
+                for own, node in zip(_shingles(part, ranks), _nodes(list(_shingles(part))).tolist()):
                     if len(own) and node not in posted:
                         posted.add(node)
                         keys.append(_meeting_keys(own, boundary))
                         nodes.append(node)
                 if len(posted) > 1 << 20:
                     posted.clear()
-                named = tx.mixed(np.array(nodes, np.uint64)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(named, [len(k) for k in keys[1:]]))], ["key", "node"]
-                )
+                named = np.repeat(np.array(nodes, np.int64), [len(k) for k in keys[1:]])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(named)], ["key", "node"])
 
     meetings = rows.select("text").mapInArrow(post, "key long, node long")
     # Lists of the same nodes are one list, named by the sum of its nodes' hashes.
@@ -245,13 +246,14 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
         for batch in batches:
             at = 0
             for part in tx.slices(batch.column("text")):
-                found = [s.view(np.int64) for s in _shingles(part)]
+                found = list(_shingles(part))
                 own = batch.slice(at, len(part))
                 at += len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [own.column("node"), own.column("cluster"), own.column("blocks"), pa.array(found, pa.list_(pa.int64()))],
-                    ["node", "cluster", "blocks", "shingles"],
-                )
+                lists = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
+                # Rows that share an id can have different texts.
+                same = pa.array(_nodes(found) == own.column("node").to_numpy())
+                columns = [own.column("node"), own.column("cluster"), own.column("blocks"), lists]
+                yield pa.RecordBatch.from_arrays([c.filter(same) for c in columns], ["node", "cluster", "blocks", "shingles"])
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     tasks = (
