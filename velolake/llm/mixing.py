@@ -95,8 +95,9 @@ def mix(
     copies = units.join(plan, "source").select("*", passes.alias("pass")).filter("pass < reads")
     # A cell is a stretch of the permutation; only that of the last, partial pass needs exact totals at its end.
     cells = F.ceil(F.col("size") / CELL_TOKENS)
-    copies = copies.withColumn("draw", _draw("_mix_key", "pass")).withColumn("cell", F.floor(F.col("draw") * cells))
     cell = ["source", "pass", "cell"]
+    # Dealt out by cell, or a large source would stay in the one task that joined it with its plan.
+    copies = copies.withColumn("draw", _draw("_mix_key", "pass")).withColumn("cell", F.floor(F.col("draw") * cells)).repartition(*cell)
     ahead = Window.partitionBy("source", "pass").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     bases = copies.groupBy(*cell).agg(F.sum("tokens").alias("filled")).select(*cell, F.coalesce(F.sum("filled").over(ahead), F.lit(0)).alias("base"))
     within = Window.partitionBy(*cell).orderBy("draw", "_mix_key").rowsBetween(Window.unboundedPreceding, -1)

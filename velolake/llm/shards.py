@@ -19,15 +19,16 @@ from velolake.session import checkpoint_root
 CELL_ROWS = 1 << 16
 
 
-def numbered(rows: DataFrame, group: list[str], order: Column, sizes: DataFrame | None = None, to: str = "number") -> DataFrame:
+def numbered(rows: DataFrame, group: list[str], order: Column, to: str = "number") -> DataFrame:
     """Numbers the rows of each group from 0, without gaps, by a pseudo-random order from 0 to 1.
 
     A group is dealt into cells of about ``CELL_ROWS`` along that order; only the cells' sizes are
     put in order, so no group is one task's work.
     """
-    sizes = sizes if sizes is not None else rows.groupBy(*group).agg(F.count("*").alias("_rows"))
-    dealt = rows.withColumn("_order", order).join(sizes, group).withColumn("_cell", F.floor(F.col("_order") * F.ceil(F.col("_rows") / CELL_ROWS)))
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
     cell = [*group, "_cell"]
+    # Dealt out by cell, or a large group would stay in the one task that joined it with its size.
+    dealt = rows.withColumn("_order", order).join(sizes, group).withColumn("_cell", F.floor(F.col("_order") * F.ceil(F.col("_rows") / CELL_ROWS))).repartition(*cell)
     ahead = Window.partitionBy(*group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     bases = dealt.groupBy(*cell).agg(F.count("*").alias("_size")).select(*cell, F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_base"))
     within = F.row_number().over(Window.partitionBy(*cell).orderBy("_order", *[c for c in rows.columns if c not in group]))
