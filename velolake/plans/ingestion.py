@@ -26,6 +26,8 @@ from velolake.sources import schemas, tables
 TRIP_COLUMNS = [*config.TRIP_FIELDS, config.CORRUPT_COLUMN]
 STATION_COLUMNS = [*config.STATION_FIELDS, config.CORRUPT_COLUMN]
 STATUS_COLUMNS = [*config.STATUS_FIELDS, config.CORRUPT_COLUMN]
+# Files whose header verdicts are broadcast: a few MB.
+MOST_BROADCAST_FILES = 50_000
 # Partition of an incremental dataset: one for each window of landing times.
 WINDOW = "landing_window"
 
@@ -232,10 +234,12 @@ def ingest_trips_strict_headers(spark: SparkSession, source_dir: str, name: str
     prepare(spark)
     root = lake_for(spark, source_dir)
     lines = tables.trip_lines(spark, source_dir)
-    checks = header_checks(lines)
+    checkpoint_root(spark)
+    checks = header_checks(lines).checkpoint(eager=True)
     schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
-    # One verdict row per file joins the lines; Spark broadcasts it at run time when small.
-    judged = lines.join(checks.select("file_name", "header_ok"), "file_name")
+    # One verdict per file: sent to all tasks while that is small, so that lines stay where they are.
+    verdicts = checks.select("file_name", "header_ok")
+    judged = lines.join(F.broadcast(verdicts) if verdicts.count() <= MOST_BROADCAST_FILES else verdicts, "file_name")
     recs = trips.trip_records(judged, schema, keep=["header_ok", "line"])
     recs = recs.withColumn(config.CORRUPT_COLUMN,
                            F.when(F.col("header_ok"), F.col(config.CORRUPT_COLUMN))
