@@ -115,7 +115,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         for part in tx.slices(batch.column("text")):
             starts, ends, _ = part.words()
-            counts += np.bincount((tx.span_hashes(part.data, starts, ends) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts))
+            np.add.at(counts, (tx.span_hashes(part.data, starts, ends) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
             found = list(_shingles(part))
             sizes, bits = np.array([len(s) for s in found], np.int64), pa.array([_bitmap(s) for s in found], pa.binary())
             none = pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.int64())
@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
                         posted.add(node)
                         keys.append(_meeting_keys(own, boundary))
                         nodes.append(node)
-                if len(posted) > 1 << 20:
+                if len(posted) > 1 << 18:
                     posted.clear()
                 named = np.repeat(np.array(nodes, np.int64), [len(k) for k in keys[1:]])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(named)], ["key", "node"])

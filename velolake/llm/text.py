@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 IS_SPACE = np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
