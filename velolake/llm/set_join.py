@@ -107,7 +107,7 @@ def _in_touch(members: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size, node (a hash of its whole set) and bitmap, then the task's word counters."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bits", pa.binary()), ("slot", pa.int32()), ("times", pa.int64())])
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -199,12 +199,12 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    rows.mapInArrow(_survey, "doc_id long, n_shingles long, node long, bits binary, slot int, times long").write.parquet(f"{folder}/survey")
-    survey = spark.read.parquet(f"{folder}/survey")
-    members = survey.filter("slot IS NULL").select("doc_id", "n_shingles", "node", "bits")
+    rows.mapInArrow(_summary, "doc_id long, n_shingles long, node long, bits binary, slot int, times long").write.parquet(f"{folder}/summary")
+    summary = spark.read.parquet(f"{folder}/summary")
+    members = summary.filter("slot IS NULL").select("doc_id", "n_shingles", "node", "bits")
 
     # At most 2**COUNTER_BITS counters and MOST_SMALL * 2 sizes come to the driver.
-    counters = survey.filter("slot IS NOT NULL").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    counters = summary.filter("slot IS NOT NULL").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
     ranks = np.zeros(1 << COUNTER_BITS, np.uint8)
     ranks[counters["slot"].to_numpy()] = np.minimum(63, np.round(2 * np.log2(1 + counters["times"].to_numpy())))
     sizes = members.filter(F.col("n_shingles").between(1, 2 * MOST_SMALL)).groupBy("n_shingles").count().collect()
