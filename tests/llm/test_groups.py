@@ -103,6 +103,19 @@ def test_shards_are_even_and_keep_groups(spark):
     assert shards.shard_documents(table.limit(0), 8).count() == 0
 
 
+def test_large_groups_are_split_only_for_want_of_room(spark):
+    # Made-up texts for 8 shards of 100 rows: groups of 250, 90, 80, 70, 60 and 40 rows, and single ones.
+    sizes = {"a": 250, "b": 90, "c": 80, "d": 70, "e": 60, "f": 40}
+    texts = [t for t, n in sizes.items() for _ in range(n)] + [f"own {i}" for i in range(210)]
+    random.Random(5).shuffle(texts)
+    rows = shards.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    where = collections.defaultdict(set)
+    for r in rows:
+        where[texts[r["doc_id"]]].add(r["shard"])
+    assert {t: len(where[t]) for t in sizes} == {"a": 3, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1}
+    assert set(collections.Counter(r["shard"] for r in rows).values()) == {100}
+
+
 def test_mixing_meets_weights(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 2000)
     monkeypatch.setattr(mixing, "CELL_TOKENS", 500)

@@ -5,18 +5,24 @@ document is drawn to the shard that holds most of the documents it is linked to.
 links to smaller keys draw, so two documents never chase each other. A shard admits as many
 newcomers as it holds documents that nothing keeps there; those make room and fill the shards that
 were left, again by lot. Rounds end when no more links are brought together; the best round counts.
+
+Large groups of equal texts would find no shard with room for them that way. They get their
+shards first, the largest before the others, and stay there.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.session import checkpoint_root
 
 CELL_ROWS = 1 << 16
+#: Groups of more than this part of a shard are placed first, so their number is bounded by that of the shards.
+LARGE_PART = 64
 
 
 def numbered(rows: DataFrame, group: list[str], order: Column, to: str = "number") -> DataFrame:
@@ -39,12 +45,38 @@ def _lot(*parts) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def propagate(keys: DataFrame, links: DataFrame, shards: int) -> DataFrame:
-    """``key`` and ``shard`` (0 to shards - 1) of every row of ``keys``; shard sizes differ by one at most.
+def _filling(places: list[tuple[int, int]]) -> Column:
+    """The shard for each ``number`` when shards are filled one after the other; ``places`` has each shard and its room."""
+    ends = F.array(*[F.lit(end) for end in accumulate(n for _, n in places)])
+    return F.get(F.array(*[F.lit(k) for k, _ in places]), F.size(F.filter(ends, lambda end: end <= F.col("number"))))
+
+
+def pack(sizes: list[int], room: np.ndarray) -> list[list[tuple[int, int]]]:
+    """Shard and number of rows of each part of every group; takes the places from ``room``.
 
-    ``keys`` has unique ``key`` values; ``links`` has pairs ``a``, ``b`` of them. Only numbers for
-    each shard come to the driver.
+    ``sizes`` come in descending order. A group stays whole in the fullest shard that has room for
+    it. Where none has, it fills the emptiest shard and goes on with the rest.
     """
+    found = []
+    for left in sizes:
+        parts = []
+        while left:
+            fits = np.flatnonzero(room >= left)
+            shard = int(fits[room[fits].argmin()] if len(fits) else room.argmax())
+            parts.append((shard, min(left, int(room[shard]))))
+            room[shard] -= parts[-1][1]
+            left -= parts[-1][1]
+        found.append(parts)
+    return found
+
+
+def propagate(keys: DataFrame, links: DataFrame, room: list[int], settled: DataFrame) -> DataFrame:
+    """``key`` and ``shard`` of every row of ``keys`` and ``settled``; each shard gets as many of ``keys`` as it has ``room``.
+
+    ``keys`` has unique ``key`` values; ``links`` has pairs ``a``, ``b`` of them. Rows of
+    ``settled`` stay in their ``shard``. Only numbers for each shard come to the driver.
+    """
+    shards = len(room)
     checkpoint_root(keys.sparkSession)
     draws = links.select(F.greatest("a", "b").alias("key"), F.least("a", "b").alias("to")).filter("key <> to").distinct().checkpoint()
     keepers = draws.select(F.col("to").alias("key")).distinct()
@@ -54,7 +86,8 @@ def propagate(keys: DataFrame, links: DataFrame, shards: int) -> DataFrame:
     linked = draws.select("key").distinct().withColumn("drawn", F.lit(True))
     placed = (
         dealt.join(linked, "key", "left").join(keepers.withColumn("keeps", F.lit(True)), "key", "left")
-        .select("key", F.pmod("number", F.lit(shards)).cast("int").alias("shard"), F.col("drawn").isNotNull().alias("drawn"), F.col("keeps").isNotNull().alias("keeps"))
+        .select("key", _filling(list(enumerate(room))).alias("shard"), F.col("drawn").isNotNull().alias("drawn"), F.col("keeps").isNotNull().alias("keeps"))
+        .unionByName(settled.select("key", "shard", F.lit(False).alias("drawn"), F.lit(True).alias("keeps")))
         .checkpoint()
     )
     best, most_met, turn = placed, -1, 0
@@ -92,9 +125,7 @@ def propagate(keys: DataFrame, links: DataFrame, shards: int) -> DataFrame:
         surplus = F.array(*[F.lit(max(0, n)) for n in change.values()])
         leaving = numbered(staying, ["shard"], _lot("key", F.lit(-turn))).filter(F.col("number") < F.get(surplus, "shard")).select("key", one)
         shrunk = [(k, -n) for k, n in change.items() if n < 0] or [(0, 0)]
-        ends = F.array(*[F.lit(end) for end in accumulate(n for _, n in shrunk)])
-        gap = F.get(F.array(*[F.lit(k) for k, _ in shrunk]), F.size(F.filter(ends, lambda end: end <= F.col("number"))))
-        filled = numbered(leaving, ["_all"], _lot("key", F.lit("fill"))).select("key", gap.alias("new"))
+        filled = numbered(leaving, ["_all"], _lot("key", F.lit("fill"))).select("key", _filling(shrunk).alias("new"))
         moves = admitted.select("key", "new").unionByName(filled)
         placed = placed.join(moves, "key", "left").select("key", F.coalesce("new", "shard").alias("shard"), "drawn", "keeps").checkpoint()
 
@@ -103,7 +134,7 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", doc_id: st
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (from 0, without gaps) of every row.
 
     Shards hold equally many rows, one more or less. Rows with equal texts are linked and
-    share a shard; a group larger than a quarter of a shard is linked in parts of that size. A
+    share a shard; only a group that no shard has room for is split, into as few parts as the room allows. A
     null text counts as empty. ``size`` is the text's UTF-8 bytes and 16 more.
     """
     checkpoint_root(docs.sparkSession)
@@ -112,10 +143,24 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", doc_id: st
         F.monotonically_increasing_id().alias("key"), F.col(doc_id).alias("doc_id"), (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.xxhash64(data).alias("mark"),
     ).checkpoint()
     alike = ["mark", "text_crc32", "size"]
-    most = max(1, rows.count() // (4 * shards))
-    groups = rows.groupBy(*alike).agg(F.count("*").alias("rows")).filter("rows > 1")
-    parted = rows.join(groups, alike).withColumn("part", F.pmod(F.xxhash64("key"), F.ceil(F.col("rows") / most)))
-    heads = parted.groupBy(*alike, "part").agg(F.min("key").alias("b"))
-    links = parted.join(heads, [*alike, "part"]).select(F.col("key").alias("a"), "b")
-    placed = rows.join(propagate(rows.select("key"), links, shards), "key").select("key", "doc_id", "size", "text_crc32", "shard").checkpoint()
+    total = rows.count()
+    groups = rows.groupBy(*alike).agg(F.count("*").alias("rows")).filter("rows > 1").checkpoint()
+    is_large = F.col("rows") * LARGE_PART * shards > total
+    # At most LARGE_PART groups for each shard come to the driver.
+    large = groups.filter(is_large).orderBy(F.desc("rows"), *alike).collect()
+    room = np.full(shards, total // shards)
+    room[: total % shards] += 1
+    parts = pack([g["rows"] for g in large], room)
+    homes = rows.sparkSession.createDataFrame(
+        [(g["mark"], g["text_crc32"], g["size"], [k for k, _ in own], list(accumulate(n for _, n in own))) for g, own in zip(large, parts)],
+        "mark long, text_crc32 long, size long, shards array<int>, ends array<long>",
+    )
+    members = rows.join(F.broadcast(homes), alike)
+    whole = members.filter("size(shards) = 1").select("key", F.col("shards")[0].alias("shard"))
+    split = numbered(members.filter("size(shards) > 1").select(*alike, "key", "shards", "ends"), alike, _lot("key", F.lit("part")))
+    settled = whole.unionByName(split.select("key", F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("number")))).alias("shard"))).checkpoint()
+    linked = rows.join(groups.filter(~is_large), alike)
+    links = linked.join(linked.groupBy(*alike).agg(F.min("key").alias("b")), alike).select(F.col("key").alias("a"), "b")
+    others = rows.join(F.broadcast(homes), alike, "left_anti").select("key")
+    placed = rows.join(propagate(others, links, room.tolist(), settled), "key").select("key", "doc_id", "size", "text_crc32", "shard").checkpoint()
     return numbered(placed, ["shard"], _lot("key", F.lit("slot")), to="slot").drop("key")
