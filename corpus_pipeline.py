@@ -17,9 +17,14 @@ from velolake.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents in no language: without text, or without a letter in it."""
-    named = language_id.predict_languages(docs, language_id.learn_filters(docs), to="_language")
-    return named.filter(F.col("_language.lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    """Drops documents in no language: without a letter, or with no more in common with any labelled language than chance gives.
+
+    Without any labelled document only those without a letter are dropped.
+    """
+    filters = language_id.learn_filters(docs)
+    if not filters.languages:
+        return docs.filter(language_id.has_letter(F.col("text")))
+    return language_id.predict_languages(docs, filters, to="_language").filter("_language.score > 0").select(*docs.columns)
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -122,6 +122,11 @@ def _decide(part: tx.Texts, filters: LanguageFilters) -> tuple[np.ndarray, np.nd
     return best, np.where(total > 0, rates[best, np.arange(len(part))] / np.where(total > 0, total, 1), 0.0)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for a null text."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language(text: Column, filters: LanguageFilters) -> Column:
     """Struct of ``lang_pred`` and ``score`` (0 to 1) of a text.
 
@@ -141,7 +146,7 @@ def language(text: Column, filters: LanguageFilters) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not filters.languages:
         return unknown
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decide.asNondeterministic()(text)).otherwise(unknown)
+    return F.when(has_letter(text), decide.asNondeterministic()(text)).otherwise(unknown)
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text", to: str = "language") -> DataFrame:
