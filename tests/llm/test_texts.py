@@ -142,6 +142,20 @@ def test_exchange_raises_the_likelihood():
     assert found[0] == 0 and len(set(found[1:11])) == len(set(found[11:])) == 1 and found[1] != found[11]
 
 
+def test_rare_words_get_classes_by_their_neighbours(spark, tmp_path, monkeypatch):
+    # Made-up words: names and verbs take turns. All end alike, so only neighbours tell the rare ones apart.
+    monkeypatch.setattr(class_model, "KNOWN_WORDS", 900)
+    draw = random.Random(6)
+    names, verbs = ([f"{kind}{i}xyz" for i in range(600)] for kind in "nv")
+    weights = [1 / (i + 100) for i in range(600)]
+    lines = [" ".join(w for pair in zip(draw.choices(names, weights, k=6), draw.choices(verbs, weights, k=6)) for w in pair) for _ in range(3000)]
+    right = [f"{names[i]} {verbs[i]} {names[i + 1]} {verbs[i + 1]}" for i in range(500, 599)]
+    wrong = [f"{names[i]} {names[i + 1]} {verbs[i]} {verbs[i + 1]}" for i in range(500, 599)]
+    table = spark.createDataFrame(list(enumerate([*lines, *right, *wrong])), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in class_model.score_texts(table, F.col("doc_id") < 3000, str(tmp_path / "scores")).collect()}
+    assert sum(scores[3000 + i] > scores[3099 + i] + 0.5 for i in range(99)) >= 90
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert class_model.score_texts(none, F.lit(True), str(tmp_path / "scores")).count() == 0

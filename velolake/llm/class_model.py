@@ -1,14 +1,14 @@
 """Scoring texts with a class-based bigram model (Brown clustering by exchange).
 
-The frequent words, and for all other words their endings, are units. Counts of
-neighbouring units over all training texts tell which units behave alike: the exchange
-algorithm moves one unit at a time to the class that most raises the likelihood of the
-corpus. A word's probability is that of its class after the class before it, times its own
+Classes start from units: the most frequent words, and for all other words their endings. The
+exchange algorithm moves one unit at a time to the class that most raises the likelihood of
+the corpus. From there every training word moves by itself, in rounds over all texts: its
+counts of classes before and after it tell its best class. A word's probability is that of its class after the class before it, times its own
 share of its class, both smoothed. An end token closes each text and is the context of its
 first word.
 
 Word counts are exact for every word. The most frequent ones, a fixed number, are sent to
-all tasks; the rare words of the texts are looked up with a join.
+all tasks with their classes; the rare words of the texts are looked up with a join.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ CLASSES = 32
 KNOWN_WORDS = 1 << 18
 MERGE_AT = 1 << 21
 END = 0
+#: Rounds end when the likelihood gains less than this for each token (natural logarithm).
+LEAST_GAIN = 0.002
 
 
 @dataclass(frozen=True)
@@ -138,6 +140,125 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, most_rounds: int = 12) -
     return assigned
 
 
+def _f(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def _find(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each hash among the sorted words, and whether it is one of them."""
+    if not len(words):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return at, words[at] == hashes
+
+
+def _neighbours(part: tx.Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each word with the one before it (side 0), then with the one after it (side ``CLASSES``)."""
+    hashes, _, first = _words(part)
+    own = np.insert(hashes, first[1:], END)
+    previous = np.concatenate([[END], own[:-1]])
+    yield 0, own, previous
+    yield CLASSES, previous, own
+
+
+def best_classes(old: np.ndarray, first: np.ndarray, slots: np.ndarray, times: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class in which each word most raises the likelihood, all others staying where they are.
+
+    Word i has the counts ``times`` of neighbours in ``slots`` (class before it, or ``CLASSES`` and the
+    class after it) from ``first[i]`` to ``first[i + 1]``. ``table`` has counts of class after class.
+    """
+    word = np.repeat(np.arange(len(old)), np.diff(first))
+    after, entry = slots >= CLASSES, np.arange(len(slots))
+    cells = np.where(after[:, None], table[:, slots % CLASSES].T, table[slots % CLASSES])
+    cells[entry, old[word]] -= times
+    gains = np.zeros((len(old), CLASSES))
+    sums = np.zeros((len(slots) + 1, CLASSES))
+    np.cumsum(_f(cells + times[:, None]) - _f(cells), axis=0, out=sums[1:])
+    gains += sums[first[1:]] - sums[first[:-1]]
+    for side, totals in ((after, table.sum(1)), (~after, table.sum(0))):
+        more = np.bincount(word, times * side, len(old))[:, None]
+        held = np.repeat(totals[None], len(old), 0)
+        held[np.arange(len(old)), old] -= more[:, 0]
+        gains -= _f(held + more) - _f(held)
+    gains[:, 0] = -np.inf
+    best = gains.argmax(1)
+    return np.where(gains[np.arange(len(old)), best] > gains[np.arange(len(old)), np.maximum(old, 1)] + 1e-6, best, old)
+
+
+def cluster(trained: DataFrame, assigned: DataFrame, frequent: np.ndarray, folder: str) -> tuple[DataFrame, np.ndarray]:
+    """Moves every word to its best class, in rounds, and returns the words with their classes and the counts of class after class.
+
+    ``assigned`` has ``word``, ``ending``, ``times`` and the ``class`` to start from. As all words move at
+    once, a round can lower the likelihood; it is then taken back and repeated with half of the words.
+    """
+    spark = trained.sparkSession
+
+    def rare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tx.slices(batch.column("text")):
+                for side, own, other in _neighbours(part):
+                    rare = ~_find(frequent, other)[1] & (other != END)
+                    yield pa.RecordBatch.from_arrays([pa.array(own[rare]), pa.array(other[rare]), pa.array(np.full(rare.sum(), side))], ["word", "other", "side"])
+
+    trained.mapInArrow(rare_neighbours, "word long, other long, side long").write.parquet(f"{folder}/rare")
+    rare = spark.read.parquet(f"{folder}/rare")
+
+    def count(assigned: DataFrame, to: str) -> tuple[DataFrame, np.ndarray]:
+        """Each word's counts of neighbours by class, and those of class after class."""
+        known = assigned.filter("frequent").select("word", "class").toArrow()
+        classes = known["class"].to_numpy()[np.argsort(known["word"].to_numpy())]
+
+        def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in tx.slices(batch.column("text")):
+                    for side, own, other in _neighbours(part):
+                        at, found = _find(frequent, other)
+                        slot = side + (np.where(found, classes[at], 0) if len(classes) else np.zeros(len(at), np.int64))
+                        own, slot = own[found | (other == END)], slot[found | (other == END)]
+                        _, kept, times = np.unique(tx.mixed(slot.astype(np.uint64) + np.uint64(1)) ^ own.view(np.uint64), return_index=True, return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(own[kept]), pa.array(slot[kept]), pa.array(times)], ["word", "slot", "times"])
+
+        looked_up = rare.join(assigned.select(F.col("word").alias("other"), "class"), "other").select("word", (F.col("side") + F.col("class")).alias("slot"), F.lit(1).cast("long").alias("times"))
+        sums = trained.mapInArrow(by_class, "word long, slot long, times long").unionByName(looked_up).groupBy("word", "slot").agg(F.sum("times").alias("n"))
+        around = sums.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("around"))
+        assigned.join(around, "word").select(*assigned.columns, F.col("around.slot").alias("slots"), F.col("around.n").alias("counts")).write.parquet(to)
+        counted = spark.read.parquet(to)
+        table = np.zeros((CLASSES, CLASSES))
+        pairs = counted.select("class", F.explode(F.arrays_zip("slots", "counts")).alias("x")).filter(F.col("x.slots") < CLASSES)
+        for before, own, n in pairs.groupBy("x.slots", "class").agg(F.sum("x.counts")).collect():
+            table[before, own] = n
+        return counted, table
+
+    def likelihood(table: np.ndarray) -> float:
+        return float(_f(table).sum() - _f(table.sum(0)).sum() - _f(table.sum(1)).sum())
+
+    best, table = count(assigned, f"{folder}/round-0")
+    turn, share = 0, 1.0
+    while share > 0.1:
+        turn += 1
+
+        def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table, share: float = share, turn: int = turn) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words, old, slots = batch.column("word").to_numpy(), batch.column("class").to_numpy(), batch.column("slots")
+                first = np.concatenate([[0], np.cumsum(slots.value_lengths().to_numpy())]).astype(np.int64)
+                new = best_classes(old, first, slots.flatten().to_numpy(), batch.column("counts").flatten().to_numpy(), table)
+                drawn = tx.mixed(words.view(np.uint64) + np.uint64(turn)) / 2.0**64 < share
+                new = np.where(drawn & (words != END), new, old)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "ending", "times", "frequent")), pa.array(new)], ["word", "ending", "times", "frequent", "class"])
+
+        moved = best.mapInArrow(move, "word long, ending long, times long, frequent boolean, class long")
+        moved.write.parquet(f"{folder}/classes-{turn}")
+        tried, found = count(spark.read.parquet(f"{folder}/classes-{turn}"), f"{folder}/round-{turn}")
+        gain = likelihood(found) - likelihood(table)
+        if gain > 0:
+            best, table = tried, found
+            if gain < LEAST_GAIN * table.sum():
+                break
+        else:
+            share /= 2
+    return best.select("word", "ending", "times", "class"), table
+
+
 def score_texts(docs: DataFrame, training: Column, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Scores every row's whole text with a model of the rows where ``training`` is true.
 
@@ -178,19 +299,25 @@ def score_texts(docs: DataFrame, training: Column, folder: str, text: str = "tex
     pairs = pairs.reshape(UNITS, UNITS)
     classes = exchange(pairs)
 
-    def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column("word").to_numpy()
             own = np.where(hashes == END, 0, classes[units.of(hashes, batch.column("ending").to_numpy())])
-            tokens = np.bincount(own, batch.column("times").to_numpy(), CLASSES)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(tokens.astype(np.int64)), pa.array(np.bincount(own, minlength=CLASSES))], ["class", "tokens", "words"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_find(words, hashes)[1]), pa.array(own)], [*batch.schema.names, "frequent", "class"])
 
-    sizes = counts.mapInArrow(class_sizes, "class long, tokens long, words long").groupBy("class").agg(F.sum("tokens"), F.sum("words")).collect()
+    assigned, moves = cluster(trained, counts.mapInArrow(start, "word long, ending long, times long, frequent boolean, class long"), words, folder)
     room = np.full(CLASSES, 0.5)
-    for name, tokens, kinds in sizes:
+    for name, tokens, kinds in assigned.groupBy("class").agg(F.sum("times"), F.count("*")).collect():
         room[name] = tokens + 0.5 * (kinds + 1)
-    member = np.eye(CLASSES)[classes]
-    moves = member.T @ pairs @ member + 0.5
+    moves = moves + 0.5
+    # A word never seen in training counts to the class of most words with its ending.
+    by_ending = np.zeros((ENDING_UNITS, CLASSES))
+    by_ending[np.arange(ENDING_UNITS), classes[1 + WORD_UNITS :]] = 0.5
+    for ending, name, kinds in assigned.filter(F.col("word") != END).groupBy("ending", "class").count().collect():
+        by_ending[ending, name] += kinds
+    by_ending = by_ending.argmax(1)
+    known_words = assigned.join(F.broadcast(spark.createDataFrame(pa.table({"word": pa.array(words, pa.int64())}))), "word").select("word", "class").toArrow()
+    word_classes = known_words["class"].to_numpy()[np.argsort(known_words["word"].to_numpy())]
     # Everything in a token's probability but the count of its word.
     class_part = np.log10(moves / moves.sum(1, keepdims=True)) - np.log10(room)
     base_part = -np.log10(total + 0.5 * (distinct + 1))
@@ -198,48 +325,58 @@ def score_texts(docs: DataFrame, training: Column, folder: str, text: str = "tex
     end_times = ends[0] if ends else 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "doc_id", "training", "n_tokens", "n_known", "base_score", "score", "word", "times"]
+        names = ["row", "doc_id", "training", "n_tokens", "n_known", "base_score", "score", "before", "before_class", "word", "word_class"]
         for batch in batches:
             at = 0
             for part in tx.slices(batch.column("text")):
-                hashes, own, previous, first = _sequence(part, units)
-                place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
-                known = words[place] == hashes if len(words) else np.zeros(len(hashes), bool)
+                hashes, endings, first = _words(part)
+                hashes, endings, first = np.insert(hashes, first[1:], END), np.insert(endings, first[1:], 0), first + np.arange(len(first))
+                place, known = _find(words, hashes)
                 count = np.where(known, times[place] if len(words) else 0, 0)
                 count[hashes == END] = end_times
+                own = np.where(known, word_classes[place] if len(words) else 0, by_ending[endings])
+                own[hashes == END] = 0
                 rare = ~known & (hashes != END)
+                # The word before each one; the end token comes before the first.
+                previous, rare_before, hash_before = (np.concatenate([[x[0] * 0], x[:-1]]).astype(x.dtype) if len(x) else x for x in (own, rare, hashes))
+                open_pair = rare | rare_before
                 logs = np.where(rare, 0.0, np.log10(count + 0.5))
                 size = np.diff(first)
-                score = tx.sums_by_text(logs + class_part[classes[previous], classes[own]], first)
+                score = tx.sums_by_text(logs + np.where(open_pair, 0.0, class_part[previous, own]), first)
                 meta = batch.slice(at, len(part))
                 at += len(part)
-                none = pa.nulls(len(part), pa.int64())
+                none = [pa.nulls(len(part), pa.int64())] * 4
                 yield pa.RecordBatch.from_arrays(
                     [meta.column("row"), meta.column("doc_id"), meta.column("training"), pa.array(size), pa.array(tx.sums_by_text(count > 0, first)),
-                     pa.array(tx.sums_by_text(logs, first) + base_part * size), pa.array(score), none, none], names)
-                if rare.any():
-                    text_of = np.repeat(np.arange(len(part)), size)[rare]
-                    by = np.lexsort((hashes[rare], text_of))
-                    text_of, found = text_of[by], hashes[rare][by]
-                    new = np.flatnonzero(np.concatenate([[True], (text_of[1:] != text_of[:-1]) | (found[1:] != found[:-1])]))
-                    none = [pa.nulls(len(new), t) for t in (meta.schema.field("doc_id").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                     pa.array(tx.sums_by_text(logs, first) + base_part * size), pa.array(score), *none], names)
+                if open_pair.any():
+                    text_of = np.repeat(np.arange(len(part)), size)[open_pair]
+                    none = [pa.nulls(len(text_of), t) for t in (meta.schema.field("doc_id").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
                     yield pa.RecordBatch.from_arrays(
-                        [meta.column("row").take(pa.array(text_of[new])), *none, pa.array(found[new]), pa.array(np.diff(np.append(new, len(found))))], names)
+                        [meta.column("row").take(pa.array(text_of)), *none,
+                         pa.array(hash_before[open_pair], mask=~rare_before[open_pair]), pa.array(previous[open_pair]),
+                         pa.array(hashes[open_pair], mask=~rare[open_pair]), pa.array(own[open_pair])], names)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     (
         rows.withColumn("row", F.monotonically_increasing_id())
-        .mapInArrow(score, f"row long, doc_id {kind}, training boolean, n_tokens long, n_known long, base_score double, score double, word long, times long")
+        .mapInArrow(score, f"row long, doc_id {kind}, training boolean, n_tokens long, n_known long, base_score double, score double, before long, before_class long, word long, word_class long")
         .write.parquet(f"{folder}/scores")
     )
     scores = spark.read.parquet(f"{folder}/scores")
-    looked_up = scores.filter("word IS NOT NULL").select("row", "word", "times").join(counts.select("word", F.col("times").alias("seen")), "word", "left")
+    looked_up = scores.filter("word_class IS NOT NULL").select("row", "before", "before_class", "word", "word_class")
+    for name in ("before", "word"):
+        # Pairs whose word needs no lookup are spread by row, or they would meet in one task.
+        found = assigned.select(F.col("word").alias("_key"), F.lit(True).alias("_rare"), F.col("class").alias(f"{name}_found"), F.col("times").alias(f"{name}_seen"))
+        looked_up = looked_up.withColumn("_key", F.coalesce(name, "row")).withColumn("_rare", F.col(name).isNotNull()).join(found, ["_key", "_rare"], "left").drop("_key", "_rare")
+    pair = F.coalesce("before_found", "before_class") * CLASSES + F.coalesce("word_found", "word_class")
     rare = looked_up.groupBy("row").agg(
-        F.sum(F.when(F.col("seen").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("seen", F.lit(0)) + 0.5)).alias("more"),
+        F.count("word_seen").alias("more_known"),
+        F.sum(F.when(F.col("word").isNotNull(), F.log10(F.coalesce("word_seen", F.lit(0)) + 0.5)).otherwise(0.0)).alias("more"),
+        F.sum(F.get(F.lit(class_part.ravel()), pair.cast("int"))).alias("more_class"),
     )
     more = F.coalesce("more", F.lit(0.0))
-    return scores.filter("word IS NULL").join(rare, "row", "left").select(
+    return scores.filter("word_class IS NULL").join(rare, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"), (F.col("score") + more + F.coalesce("more_class", F.lit(0.0))).alias("score"),
     )
