@@ -118,6 +118,15 @@ def test_quality_held_out(spark, medium, docs):
     assert {r[0] for r in docs.select(quality.quality_score(F.col("text"), untaught)).collect()} == {0.5}
 
 
+def test_quality_learns_from_few_documents_of_many_labels(spark):
+    # Made-up texts and labels: 20 documents, labels for 20,000.
+    few = spark.createDataFrame([(i, "clear and useful words" if i % 2 else "spam spam $$$ buy") for i in range(20)], "doc_id long, text string")
+    labels = spark.range(20000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality"))
+    model = quality.learn_quality(few, labels, sample_docs=20)
+    scores = {r["doc_id"]: r["score"] for r in few.select("doc_id", quality.quality_score(F.col("text"), model).alias("score")).collect()}
+    assert scores[1] > 0.5 > scores[0]
+
+
 def test_class_model_counts_and_gain(spark, medium, docs, tmp_path):
     for n, table in enumerate((docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), spark.read.parquet(f"{medium}/documents.parquet"))):
         rows = {r["doc_id"]: r for r in class_model.score_texts(table, text.fold(F.col("doc_id")) != 1, str(tmp_path / str(n))).collect()}

@@ -98,6 +98,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     """
     marked = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).filter("id IS NOT NULL AND label IN (0, 1)")
     known = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    # The share to draw follows from the labels of these documents; the table may have many more.
+    marked = marked.join(known.select("id"), "id", "left_semi")
     total = marked.count()
     draw = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     chosen = marked.filter(draw * total < sample_docs).dropDuplicates(["id"])
