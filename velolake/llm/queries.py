@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import class_model, language_id, mixing, nearest, quality, sentence_pieces, set_join, shards, token_files, top_products
+from velolake.llm import class_model, exact_duplicates, language_id, mixing, nearest, quality, sentence_pieces, set_join, shards, token_files, top_products
 from velolake.llm.text import fold
 from velolake.session import checkpoint_root
 from velolake.sources.tables import read_table
@@ -86,3 +86,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def highest_embedding_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty highest integer inner products of every twentieth embedding."""
     return top_products.highest_products(read_table(spark, source_dir, "embeddings"), "id % 20 = 0", 20)
+
+
+def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of equal texts of every document, which of them stays, and the hash of every normalised text."""
+    return exact_duplicates.exact_duplicates(read_table(spark, source_dir, "documents"), all_digests=True)
