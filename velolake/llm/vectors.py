@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.session import checkpoint_root
@@ -14,12 +16,12 @@ QUERY_GROUP = 1 << 15
 LEAST_BLOCKS, BLOCK_ROWS = 24, 1 << 13
 
 
-def usable(table: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", zero: bool = True) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of rows whose vector is whole: not null, every component finite, not all zero unless ``zero``.
+def usable(table: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", zero: bool = True, keep: Sequence[Column] = ()) -> DataFrame:
+    """``id`` and ``vector`` (doubles), and the columns of ``keep``, of rows whose vector is whole: not null, every component finite, not all zero unless ``zero``.
 
     Vectors of another length than the commonest (the longer, if two are) and rows without an id are left out.
     """
-    rows = table.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("vector")).filter("id IS NOT NULL")
+    rows = table.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("vector"), *keep).filter("id IS NOT NULL")
     rows = rows.filter(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
     if not zero:
         rows = rows.filter(F.exists("vector", lambda x: x != 0))
