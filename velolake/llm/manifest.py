@@ -12,6 +12,7 @@ and levels shrink by ``width``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,8 @@ from velolake.session import checkpoint_root
 
 DOCUMENT = ("doc_id", "source", "lang", "n_chars", "text")
 _PATH = "array<struct<before:string,after:string>>"
+#: Rows of a partition of the upper levels, which would else keep as many partitions as the leaves.
+PART_ROWS = 1 << 16
 
 
 def leaf(*fields: Column | str) -> Column:
@@ -62,27 +65,38 @@ def _with_siblings(nodes: DataFrame, width: int) -> DataFrame:
     return found.select(*nodes.columns, before.alias("before"), after.alias("after"))
 
 
+def _written(nodes: DataFrame, rows: int) -> DataFrame:
+    """The nodes written as a table and read back, in files that suit their number.
+
+    A checkpoint would keep Spark's size estimates, which multiply with every join and soon take longer to compute than the tree.
+    """
+    path = f"{checkpoint_root(nodes.sparkSession)}/manifest-{uuid.uuid4().hex}"
+    nodes.coalesce(max(1, -(-rows // PART_ROWS))).write.parquet(path)
+    return nodes.sparkSession.read.schema(nodes.schema).parquet(path)
+
+
 def _levels(leaves: DataFrame, width: int) -> tuple[list[DataFrame], DataFrame]:
     """The levels of all groups' trees from the leaves up, and ``group``, ``height`` and ``digest`` of each top node.
 
     ``leaves`` has ``group``, ``place``, ``nodes`` (of the group) and ``digest``; its other columns stay in the first level.
     """
-    most = leaves.agg(F.max("nodes")).first()[0] or 0
+    most, rows, groups = leaves.agg(F.coalesce(F.max("nodes"), F.lit(0)), F.count("*"), F.count_if(F.col("place") == 0)).first()
     top = lambda nodes, height: nodes.filter("nodes = 1").select("group", F.lit(height).alias("height"), "digest")
     nodes, levels, tops = leaves, [], top(leaves, 0)
     while width ** len(levels) < most:
-        levels.append(_with_siblings(nodes.filter("nodes > 1"), width).checkpoint())
+        levels.append(_written(_with_siblings(nodes.filter("nodes > 1"), width), rows // width ** len(levels) + groups))
         first = levels[-1].filter(F.col("place") % width == 0)
         nodes = first.select(
             "group", F.floor(F.col("place") / width).alias("place"), F.ceil(F.col("nodes") / width).alias("nodes"), F.sha2(F.concat("digest", "after"), 256).alias("digest")
         )
         tops = tops.unionByName(top(nodes, len(levels)))
-    return levels, tops.checkpoint()
+    return levels, _written(tops, groups)
 
 
 def _with_paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, width: int) -> DataFrame:
     """The leaves with their ``path``, and with the other columns of ``tops``, which has ``group``, ``height`` and the ``path`` above each top node."""
     carried = [c for c in tops.columns if c not in ("group", "height", "path")]
+    rows, groups = leaves.count(), tops.count()
     ended = lambda height: tops.filter(F.col("height") == height).select("group", F.lit(0).cast("long").alias("up"), "path", *carried)
     parents = None
     for height in range(len(levels), 0, -1):
@@ -90,6 +104,8 @@ def _with_paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, wid
         own = leaves.columns if height == 1 else ["group", F.col("place").alias("up")]
         nodes = levels[height - 1].withColumn("up", F.floor(F.col("place") / width)).join(parents, ["group", "up"])
         parents = nodes.select(*own, F.concat(F.array(F.struct("before", "after")), "path").alias("path"), *carried)
+        if height > 1:
+            parents = _written(parents, rows // width ** (height - 1) + groups)
     alone = leaves.filter("nodes = 1").join(ended(0), "group").select(*leaves.columns, "path", *carried)
     return alone if parents is None else parents.unionByName(alone)
 
