@@ -105,14 +105,14 @@ def test_new_landings_repeat_nothing(spark, source, monkeypatch):
 def test_failed_parse_keeps_the_published_zones(spark, source):
     folder = source("trip_lines", lines(a=EDGE_LINES))
     before = sorted(ingestion.ingest_trips_csv(spark, folder).collect(), key=repr)
-    paths = ingestion.zone_paths(ingestion.lake_for(spark, folder), config.PRODUCT, "trips")
-    broken = spark.read.parquet(paths[0]).withColumn("gender", F.raise_error(F.lit("lost")).cast("int"))
+    paths = lambda: ingestion.published(spark, ingestion.lake_for(spark, folder), config.PRODUCT, "trips")
+    broken = spark.read.parquet(paths()[0]).withColumn("gender", F.raise_error(F.lit("lost")).cast("int"))
     with pytest.raises(Exception, match="lost"):
         ingestion.publish_zones(broken, ingestion.lake_for(spark, folder), config.PRODUCT, "trips")
-    assert sorted(spark.read.parquet(paths[0]).select(*ingestion.TRIP_COLUMNS).collect(), key=repr) == before
+    assert sorted(spark.read.parquet(paths()[0]).select(*ingestion.TRIP_COLUMNS).collect(), key=repr) == before
     source("trip_lines", lines(a=EDGE_LINES[:1]))
     assert ingestion.ingest_trips_csv(spark, folder).count() == 1
-    assert spark.read.parquet(paths[1]).count() == 0
+    assert spark.read.parquet(paths()[1]).count() == 0
 
 
 def test_other_bucket_counts_keep_keys_single(spark, tmp_path):

@@ -1,9 +1,9 @@
 """Ingestion jobs: raw feeds to canonical and error datasets in the lake.
 
 Each job loads its schema from the lake, parses every input record once into a
-staging folder, replaces the canonical and error zones from there, and
+new version of the canonical and error zones, makes both current at one moment, and
 returns the canonical dataset read back, so callers see what was published rather
-than a re-parse. A job that fails while parsing leaves the published data as it was.
+than a re-parse. A job that stops midway leaves the published data as it was.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from velolake import config, sinks
 from velolake.functions.parsing import period_of_path
 from velolake.operators import merge, quarantine, stations, status, trips
 from velolake.session import checkpoint_root, lake_for, prepare
+from velolake.sinks import versions
 from velolake.sources import schemas, tables
 
 TRIP_COLUMNS = [*config.TRIP_FIELDS, config.CORRUPT_COLUMN]
@@ -56,19 +57,24 @@ def zone_paths(root: str, product: str, name: str) -> tuple[str, str]:
             sinks.dataset_path(root, product, config.ERROR, f"{name}_err"))
 
 
-def publish_zones(records: DataFrame, root: str, product: str, name: str, partition_by: str | None = None,
-                  values: Iterable[str] = ()) -> tuple[str, str]:
-    """Write good records to ``canonical/{name}`` and bad ones to ``error/{name}_err``.
+def published(spark: SparkSession, root: str, product: str, name: str) -> tuple[str, str]:
+    """Folders of the current canonical and error zones of a dataset that is replaced as a whole."""
+    path = versions.versioned_path(root, product, name)
+    return tuple(versions.folders(spark, path, zone)[0] for zone in versions.ZONES)
 
-    With ``partition_by`` exactly the partitions in ``values`` are replaced, in both zones.
-    """
+
+def publish_zones(records: DataFrame, root: str, product: str, name: str) -> tuple[str, str]:
+    """Replace the good and the bad records of a dataset by a new version; returns the folders of both zones."""
+    versions.publish(records, versions.versioned_path(root, product, name))
+    return published(records.sparkSession, root, product, name)
+
+
+def replace_zone_partitions(records: DataFrame, root: str, product: str, name: str, column: str, values: Iterable[str]) -> tuple[str, str]:
+    """Replace exactly the partitions in ``values`` of ``canonical/{name}`` and ``error/{name}_err``."""
     paths = zone_paths(root, product, name)
     with staged_zones(records, root) as zones:
         for rows, path in zip(zones, paths):
-            if partition_by:
-                sinks.replace_partitions(rows, path, partition_by, values)
-            else:
-                sinks.write_parquet(rows, path)
+            sinks.replace_partitions(rows, path, column, values)
     return paths
 
 
@@ -265,8 +271,8 @@ def ingest_trips_by_period(spark: SparkSession, source_dir: str, periods: Sequen
     if periods is None:
         periods = [r[0] for r in lines.where("period IS NOT NULL").select("period").distinct().collect()]
     recs = trips.trip_records(lines.where(F.col("period").isin(list(periods))), schema, keep=["period"])
-    canonical, _ = publish_zones(recs.select(*TRIP_COLUMNS, "file_name", "line_no", "period"), root,
-                                 config.PRODUCT, name, "period", periods)
+    canonical, _ = replace_zone_partitions(recs.select(*TRIP_COLUMNS, "file_name", "line_no", "period"), root,
+                                           config.PRODUCT, name, "period", periods)
     return read_partitioned(spark, canonical, "period").select(*TRIP_COLUMNS, "period")
 
 
@@ -305,23 +311,51 @@ def reprocess_quarantined_trips(spark: SparkSession, source_dir: str,
     now parse are appended to the canonical dataset (once, keyed by file and line)
     and removed from the error dataset; the recovered rows are returned."""
     canonical, error = trip_dataset(spark, source_dir)
-    bad = spark.read.parquet(error)
+    good, bad = spark.read.parquet(canonical), spark.read.parquet(error)
     recovered = trips.reparse_with_patterns(
         bad.select("file_name", "line_no", F.col(config.CORRUPT_COLUMN).alias("line")),
         [config.TRIP_TIMESTAMP_PATTERN, extra_pattern])
     checkpoint_root(spark)
-    # Fixed before the error dataset it was read from is rewritten.
     recovered = recovered.checkpoint(eager=True)
-    already = spark.read.parquet(canonical).select("file_name", "line_no")
-    fresh = recovered.join(already, ["file_name", "line_no"], "left_anti")
-    fresh.select(*config.TRIP_FIELDS, F.lit(None).cast("string").alias(config.CORRUPT_COLUMN),
-                 "file_name", "line_no").write.mode("append").parquet(canonical)
-    remaining = bad.join(recovered.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    remaining = remaining.checkpoint(eager=True)
-    remaining.write.mode("overwrite").parquet(error)
+    keys = ["file_name", "line_no"]
+    moved = recovered.select(*config.TRIP_FIELDS, F.lit(None).cast("string").alias(config.CORRUPT_COLUMN), *keys)
+    records = good.unionByName(moved).unionByName(bad.join(recovered.select(*keys), keys, "left_anti").select(good.columns))
+    publish_zones(records, lake_for(spark, source_dir), config.PRODUCT, "trips")
     return recovered.select(*config.TRIP_FIELDS, "file_name", "line_no")
 
 
+def publish_trip_versions(spark: SparkSession, source_dir: str, periods: Sequence[str] | None = None, run: str = "first",
+                          name: str = "trips_by_delivery") -> DataFrame:
+    """Publish each period's delivery of trip files as a version of its own, and count what every version holds.
+
+    A version has the records of the one before, with those of its period added or replaced. Periods
+    that ``run`` has published are left out; another ``run`` publishes them again. ``periods`` limits the run."""
+    prepare(spark)
+    path = versions.versioned_path(lake_for(spark, source_dir), config.PRODUCT, name)
+    schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
+    lines = tables.trip_lines(spark, source_dir).withColumn("delivery", F.coalesce(period_of_path("file_name"), F.lit("")))
+    found = sorted(r[0] for r in lines.select("delivery").distinct().collect())
+    chosen = [p for p in found if periods is None or p in periods]
+    recs = trips.trip_records(lines.where(F.col("delivery").isin(chosen)), schema, keep=["delivery"])
+    versions.publish(recs.select(*TRIP_COLUMNS, "file_name", "line_no", "delivery"), path, chosen, F.col("delivery"), run)
+    return version_counts(spark, path)
+
+
+def version_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``version``, ``period``, ``canonical_rows``, ``error_rows`` and ``is_current`` of every version, counted by reading it back."""
+    entries = versions.log(spark, path)
+    counts = None
+    for number, period in sorted({(e["version"], e["delivery"]) for e in entries}):
+        held = [versions.read(spark, path, zone, number, T.StructType([T.StructField(config.CORRUPT_COLUMN, T.StringType())])) for zone in versions.ZONES]
+        rows = held[0].select(F.lit(1).alias("good")).unionByName(held[1].select(F.lit(0).alias("good")))
+        own = rows.agg(F.count_if(F.col("good") == 1).alias("canonical_rows"), F.count_if(F.col("good") == 0).alias("error_rows"))
+        own = own.select(F.lit(number).alias("version"), F.lit(period).alias("period"), "*", F.lit(number == entries[-1]["version"]).alias("is_current"))
+        counts = own if counts is None else counts.unionByName(own)
+    if counts is None:
+        return spark.createDataFrame([], "version int, period string, canonical_rows long, error_rows long, is_current boolean")
+    return counts
+
+
 def first_landings(landing_rows: DataFrame, product: str | None = None) -> DataFrame:
     """Earliest landing per file (re-deliveries never move a file later)."""
     rows = landing_rows if product is None else landing_rows.where(F.col("product") == product)

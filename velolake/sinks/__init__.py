@@ -73,12 +73,17 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, database: str, na
 
 def register_table(spark: SparkSession, path: str, database: str, name: str,
                    partitioned: bool = False) -> str:
-    """Register an existing Parquet folder as external table ``database.name``,
-    replacing any earlier table of that name (the data stays where it is)."""
+    """Register an existing Parquet folder as external table ``database.name`` (the data stays where it is).
+
+    A table of that name with the same columns is pointed to the folder in one step; another one is replaced."""
     check_identifier(database)
     check_identifier(name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     table = f"`{database}`.`{name}`"
+    if not partitioned and spark.catalog.tableExists(f"{database}.{name}") and spark.table(table).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+        return table
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     if partitioned:
