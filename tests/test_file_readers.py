@@ -30,6 +30,18 @@ def test_csv_files_match_column_parse(spark, small):
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_only_line_one_is_the_header(spark, tmp_path):
+    # Made-up files whose first line is empty, blank, or all that there is.
+    texts = {"named": "header\nA,1\n \nB,2", "empty": "\nA,1\n\nB,2\n", "blank": " \nA,1\n \nB,2", "twice": "\n\nA,1", "short": "header", "none": "", "feed": "\n"}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    found = {}
+    for r in files.text_lines(spark, str(tmp_path), header=True).collect():
+        found.setdefault(os.path.basename(r["file_name"])[:-4], []).append(r["line"])
+    want = {name: [line for line in text.split("\n")[1:] if line] for name, text in texts.items()}
+    assert {name: sorted(own) for name, own in found.items()} == {name: sorted(own) for name, own in want.items() if own}
+
+
 def test_json_lines_match_column_parse(spark, small):
     folder = tempfile.mkdtemp(prefix="status-files-")
     lines = [r["line"] for r in tables.status_lines(spark, small).orderBy("line_id").collect() if r["line"]]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,16 +33,27 @@ def names(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.text(uri, recursiveFileLookup=True).select(delivered_name().alias("file_name")).distinct()
 
 
+_BLANK = r"^[\x00-\x20]*$"
+
+
 def text_lines(spark: SparkSession, uri: str, header: bool = False) -> DataFrame:
     """``line`` and ``file_name`` of every non-empty line below a folder, without each file's first line if it is a ``header``."""
-    path = delivered_name().alias("file_name")
-    text = spark.read.text(uri, recursiveFileLookup=True).where("value <> ''").select(F.col("value").alias("line"), path)
+    raw = spark.read.text(uri, recursiveFileLookup=True).select(F.col("value").alias("line"), delivered_name().alias("file_name"),
+                                                                F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    text, names = raw.where("line <> ''"), ["line", "file_name"]
     if not header:
-        return text
+        return text.select(names)
     # The CSV reader leaves out headers, also in split files, but blank lines too; those are records here.
     lines = spark.read.csv(uri, schema="line string", header=True, sep=_NO_SEPARATOR, quote="", maxCharsPerColumn=-1,
-                           recursiveFileLookup=True).select("line", path)
-    return lines.unionByName(text.where(F.col("line").rlike(r"^[\x00-\x20]*$")))
+                           recursiveFileLookup=True).select("line", delivered_name().alias("file_name"), F.col("_metadata.file_path").alias("path"))
+    # It takes the first line that isn't blank for the header. Files that begin with a blank one are rare; their lines are put in order instead.
+    placed = raw.withColumn("place", F.monotonically_increasing_id())
+    first = placed.where("start = 0").groupBy("path").agg(F.min_by("line", "place").alias("first"))
+    headless = first.where(F.col("first").rlike(_BLANK)).select("path")
+    order = Window.partitionBy("path").orderBy("start", "place")
+    own = placed.join(headless, "path", "left_semi").withColumn("number", F.row_number().over(order)).where("number > 1 AND line <> ''")
+    others = lines.select(*names, "path").unionByName(text.where(F.col("line").rlike(_BLANK)).select(*names, "path")).join(headless, "path", "left_anti")
+    return others.select(names).unionByName(own.select(names))
 
 
 def documents(spark: SparkSession, uri: str) -> DataFrame:
