@@ -53,6 +53,31 @@ def test_late_document_leaves_one_current_version(spark, source):
     assert found == {("a", 1, 5, False), ("b", 5, 9, False), ("c", 9, 12, False), ("b", 12, None, True)}
 
 
+def test_history_of_separate_deliveries(spark, source, monkeypatch):
+    """Deliveries that hold only their own documents give the history of all documents, also after a stop."""
+    docs = [doc(1, 1, "a"), doc(2, 5, "b"), doc(3, 9, "c"), doc(4, 12, "b"), doc(5, 14, None), doc(6, 9, "c")]
+    found = lambda folder: sorted(((r["name"] or "", r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["is_current"])
+                                   for r in station_analytics.station_history_scd2(spark, folder).collect()), key=repr)
+    folder = source("station_docs", docs[:1] + docs[2:3])
+    assert found(folder) == [("a", 1, 9, False), ("c", 9, None, True)]
+    source("station_docs", docs[3:5])
+    merge_into = merge.merge_into
+
+    def stop(spark, batch, path, *args, **more):
+        if path.endswith("station_observations"):
+            raise RuntimeError("stopped")
+        return merge_into(spark, batch, path, *args, **more)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "merge_into", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            station_analytics.station_history_scd2(spark, folder)
+    assert len(found(folder)) == 4
+    source("station_docs", docs[1:2] + docs[5:])
+    want = [("", 14, None, True), ("a", 1, 5, False), ("b", 12, 14, False), ("b", 5, 9, False), ("c", 9, 12, False)]
+    assert found(folder) == found(folder) == want
+
+
 def test_late_landing_takes_its_place(spark, source):
     a, b = (TRIP.format(start="6/1/13 8:00", name=n, bike=7) for n in "ab")
     folder = source("trip_lines", lines(a=[a], b=[b]))

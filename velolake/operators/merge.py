@@ -95,3 +95,10 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path).drop(BUCKET, PERIOD)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The data columns of a keyed table; no rows before its first merge."""
+    if not _bucket_counts(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_keyed(spark, path, schema).select(schema.fieldNames())

@@ -62,16 +62,29 @@ def station_versions(rows: DataFrame) -> DataFrame:
 
 def station_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned station history: a new version whenever name, address or position
-    changes; the previous current version is closed at the next version's start."""
+    changes; the previous current version is closed at the next version's start.
+
+    The documents of a run are merged into what earlier runs saw, so a delivery may hold only
+    new documents, and late ones take their place. Only stations with new observations get
+    their versions derived again, from the observations stored for them."""
     rows = _rows(spark, source_dir)
-    history = station_versions(rows)
-    path = f"{lake_for(spark, source_dir)}/{config.PRODUCT}/{config.CANONICAL}/station_history"
-    # A station's versions are one row of the table: recomputed, they replace all stored ones, so a
+    seen = (rows.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+            .select("id", "timestamp", "name", "address", "latitude", "longitude").distinct())
+    checkpoint_root(spark)
+    base = f"{lake_for(spark, source_dir)}/{config.PRODUCT}/{config.CANONICAL}"
+    path, stored = f"{base}/station_history", merge.stored_rows(spark, f"{base}/station_observations", seen.schema)
+    new = seen.subtract(stored).checkpoint(eager=True)
+    touched = new.select("id").distinct()
+    history = station_versions(new.unionByName(stored.join(touched, "id", "left_semi")))
+    # A station's versions are one row of the table: they replace all stored ones, so a
     # late document never leaves an old current version behind.
     version = F.struct(*[c for c in history.columns if c != "id"])
     batch = (history.groupBy("id").agg(F.collect_list(version).alias("versions"))
              .withColumn(merge.VERSION, F.struct(F.current_timestamp().alias("v"))))
     merge.merge_into(spark, batch, path, ["id"])
+    # Observations are stored last: after a stop before this point, the next run finds them new again.
+    merge.merge_into(spark, new.withColumn(merge.VERSION, F.struct(F.lit(0).alias("v"))), f"{base}/station_observations",
+                     seen.columns, buckets=4, period=F.date_format("timestamp", "yyyyMM"))
     return merge.read_keyed(spark, path).select("id", F.explode("versions").alias("v")).select(
         "id", *[f"v.{c}" for c in ("name", "address", "latitude", "longitude", "valid_from", "valid_to", "is_current")])
 
