@@ -137,6 +137,11 @@ def test_mixing_meets_weights(spark, monkeypatch):
     assert mixing.mix(table.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_their_own_tokens(spark):
+    table = spark.createDataFrame([(1, "a", "one two")] * 3 + [(2, "a", "one")], "doc_id long, source string, text string")
+    assert sorted(r["mix_tokens"] for r in mixing.mix(table).collect()) == [2, 3, 3, 3]
+
+
 def test_budget_and_temperature(spark):
     sizes = spark.createDataFrame([("a", 800), ("b", 200)], "source string, tokens long")
     assert mixing.temperature(sizes, 1.0, 1e9) < 1e-6

@@ -170,3 +170,14 @@ def test_empty_tables(spark, docs, tmp_path):
     assert class_model.score_texts(none, F.lit(True), str(tmp_path / "scores")).count() == 0
     token_files.write_tokens(none, str(tmp_path / "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert token_files.read_tokens(spark, str(tmp_path / "tokens")).count() == 0
+
+
+def test_rarest_of_many_languages_is_learned(spark):
+    """Made-up languages, each with words of its own; the last one has a single document."""
+    draw = random.Random(12)
+    words = [[f"{''.join(draw.choice('abcdefghijklmnopqrstuvwxyz') for _ in range(7))}" for _ in range(8)] for _ in range(1100)]
+    rows = [(" ".join(own), f"l{i}") for i, own in enumerate(words) for _ in range(1 if i == 1099 else 2)]
+    filters = language_id.learn_filters(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(filters.languages) == 1100
+    asked = spark.createDataFrame([(" ".join(reversed(words[1099])),)], "text string")
+    assert language_id.predict_languages(asked, filters).first()["language"]["lang_pred"] == "l1099"

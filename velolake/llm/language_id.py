@@ -2,7 +2,8 @@
 
 Every language contributes its most frequent 4-grams (UTF-8 bytes, A-Z lower-cased,
 digits and ASCII punctuation read as spaces). A slot is a bit mask of languages, so one
-lookup of a 4-gram's two slots returns all languages that contain it. A text's hits are
+lookup of a 4-gram's two slots returns all languages that contain it. Each language has a bit of
+its own, so more languages don't fill its filter. A text's hits are
 counted per language and corrected for the share of hits that the filter's own filling
 would give by chance; the highest corrected rate decides.
 """
@@ -57,18 +58,18 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def learn_filters(
-    docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 2000, grams_per_language: int = 3000, most_languages: int = 1024
+    docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 2000, grams_per_language: int = 3000
 ) -> LanguageFilters:
     """Filters from labelled documents.
 
     The model is fitted on a sample of about ``docs_per_language`` documents of each
-    language (all of them where there are fewer), for the ``most_languages`` commonest. Rows without text or language teach
+    language (all of them where there are fewer). Rows without text or language teach
     nothing; without any labelled row there is no language to predict and the result has none.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs")).orderBy(F.desc("docs"), "lang").limit(most_languages)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(F.broadcast(sizes), "lang").filter(draw * F.col("docs") < docs_per_language)
+    sample = labelled.join(sizes, "lang").filter(draw * F.col("docs") < docs_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,6 +20,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.llm.text import free_name
+
 BLOCK_TOKENS = 1 << 20
 CELL_TOKENS = 1 << 18
 STEPS_AT_ONCE = 5
@@ -72,12 +74,13 @@ def mix(
     added = ["mix_block", "mix_place", "mix_pass", "mix_tokens"]
     docs = docs.drop(*added)
     same = [F.col(doc_id), F.col(source), F.col(text)]
-    keyed = docs.withColumn("_mix_key", F.xxhash64(*same))
+    key = free_name(docs, "_mix_key")
+    keyed = docs.withColumn(key, F.xxhash64(*same))
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1
     own = F.xxhash64(F.col(source).isNull(), F.coalesce(F.col(source).cast("string"), F.lit("")))
     units = (
-        keyed.select("_mix_key", own.alias("source"), words.alias("tokens"))
-        .groupBy("_mix_key", "source").agg(F.sum("tokens").alias("tokens")).checkpoint()
+        keyed.select(F.col(key).alias("_mix_key"), own.alias("source"), words.alias("tokens"))
+        .groupBy("_mix_key", "source").agg(F.sum("tokens").alias("tokens"), F.max("tokens").alias("row_tokens")).checkpoint()
     )
     sizes = units.groupBy("source").agg(F.sum("tokens").alias("tokens")).checkpoint()
     exponent = temperature(sizes, evenness, most_repeats)
@@ -109,6 +112,6 @@ def mix(
     blocks = max(1, round(float(budget) / BLOCK_TOKENS))
     block = F.least(F.floor(F.col("read") / F.col("reads") * blocks), F.lit(blocks - 1)).cast("long")
     order = Window.partitionBy("mix_block").orderBy(_draw("_mix_key", "mix_pass", F.lit("place")), "_mix_key")
-    schedule = placed.select("_mix_key", block.alias("mix_block"), F.col("pass").alias("mix_pass"), F.col("tokens").alias("mix_tokens"))
+    schedule = placed.select("_mix_key", block.alias("mix_block"), F.col("pass").alias("mix_pass"), F.col("row_tokens").alias("mix_tokens"))
     schedule = schedule.withColumn("mix_place", F.row_number().over(order) - 1)
-    return keyed.join(schedule, "_mix_key").select(*docs.columns, *added)
+    return keyed.join(schedule.withColumnRenamed("_mix_key", key), key).select(*docs.columns, *added)
