@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from velolake.llm import language_id, mixing, quality, sentence_pieces, set_join
 from velolake.llm.queries import new_folder, tokenizer
+from velolake.llm.text import free_name
 from velolake.session import checkpoint_root
 from velolake.sources.tables import read_table
 
@@ -24,19 +25,31 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     filters = language_id.learn_filters(docs)
     if not filters.languages:
         return docs.filter(language_id.has_letter(F.col("text")))
-    return language_id.predict_languages(docs, filters, to="_language").filter("_language.score > 0").select(*docs.columns)
+    found = free_name(docs, "language")
+    return language_id.predict_languages(docs, filters, to=found).filter(F.col(found)["score"] > 0).select(*docs.columns)
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents whose chance of good quality is below 0.3. Without any label nothing is dropped."""
     model = quality.learn_quality(docs, read_table(spark, source_dir, "labels"))
-    return docs.withColumn("_quality", quality.quality_score(F.col("text"), model)).filter("_quality >= 0.3").select(*docs.columns)
+    score = free_name(docs, "score")
+    return docs.withColumn(score, quality.quality_score(F.col("text"), model)).filter(F.col(score) >= 0.3).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates. Rows that share an id count as one; rows without an id stay."""
-    groups = set_join.near_duplicates(docs, new_folder(spark, "shingles"))
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near duplicates, and every document without words.
+
+    Documents are told apart by id and text, so those that share an id, or have none, are judged each by itself.
+    """
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = set_join.near_duplicates(keyed, new_folder(spark, "shingles"), doc_id=key).withColumnRenamed("doc_id", key).checkpoint()
+    kept = keyed.join(groups.filter(F.col(key) != F.col("component_id")).select(key), key, "left_anti")
+    # Equal rows share a key, so those that stay for their group can be several.
+    repeated = groups.filter((F.col(key) == F.col("component_id")) & (F.col("n_shingles") > 0)).groupBy(key).count().filter("count > 1").select(key)
+    if repeated.head(1):
+        kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
