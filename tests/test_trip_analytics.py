@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests import brute
-from velolake.plans import ingestion, network, trip_analytics as ta
+from velolake.plans import ingestion, network, ridership, trip_analytics as ta
 
 TABLES = ["small", "odd"]
 
@@ -322,7 +322,7 @@ def test_approximations_within_bounds(spark, medium):
             bikes[m].add(t["bikeid"])
         if t["tripduration"] is not None:
             durs[m].append(t["tripduration"])
-    for r in ta.approx_distinct_bikes_monthly(spark, medium).collect():
+    for r in ridership.approx_distinct_bikes_monthly(spark, medium).collect():
         exact = len(bikes[r["month"]])
         assert abs(r["bikes"] - exact) <= 0.05 * exact
     for r in ta.approx_duration_quantiles_monthly(spark, medium).collect():

@@ -210,13 +210,18 @@ def load_schema_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return schemas.schema_checks(tables.schema_files(spark, source_dir))
 
 
+def header_names(lines: DataFrame) -> DataFrame:
+    """One row per file: the names in its header line, lower-cased, without quotes and white space."""
+    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
+    names = F.transform(F.split("header", ",", -1), lambda x: F.lower(F.regexp_replace(x, r'(?U)["\s]', "")))
+    return headers.select("file_name", names.alias("names"))
+
+
 def header_checks(lines: DataFrame) -> DataFrame:
     """One row per file: header_ok and first_mismatch against the 15 trip field names."""
     expected = F.array(*[F.lit(n) for n in config.TRIP_FIELDS])
-    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
-    names = F.transform(F.split("header", ",", -1), lambda x: F.lower(F.regexp_replace(x, r'(?U)["\s]', "")))
     n_expected = len(config.TRIP_FIELDS)
-    with_names = headers.select("file_name", names.alias("names"))
+    with_names = header_names(lines)
     n = F.size("names")
     positions = F.sequence(F.lit(1), F.greatest(n, F.lit(n_expected)))
     differs = F.filter(positions, lambda i: (i > n) | (i > n_expected)
@@ -356,6 +361,29 @@ def version_counts(spark: SparkSession, path: str) -> DataFrame:
     return counts
 
 
+def repair_reordered_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips of files whose header holds the schema's names in another order, with every field in the column that the header names.
+
+    The rows of these files are replaced in a new version of the trips, in both zones; those of
+    all other files stay as they are. Files are read once for each order found among them."""
+    canonical, error = trip_dataset(spark, source_dir)
+    lines = tables.trip_lines(spark, source_dir)
+    schema = schemas.load_schema_from(spark, source_dir, config.TRIP_SCHEMA_FILE)
+    names = F.array(*[F.lit(n) for n in config.TRIP_FIELDS])
+    checkpoint_root(spark)
+    reordered = header_names(lines).where((F.array_sort("names") == F.array_sort(names)) & (F.col("names") != names)).checkpoint(eager=True)
+    columns = [*TRIP_COLUMNS, "file_name", "line_no", "line_id"]
+    repaired = spark.createDataFrame([], T.StructType([*spark.read.parquet(canonical).schema.fields, T.StructField("line_id", T.LongType())])).select(columns)
+    for (order,) in reordered.select("names").distinct().collect():
+        own = lines.join(reordered.where(F.col("names") == F.array(*[F.lit(n) for n in order])).select("file_name"), "file_name", "left_semi")
+        by_name = T.StructType([*[schema[n] for n in order], *[f for f in schema.fields if f.name not in order]])
+        repaired = repaired.unionByName(trips.trip_records(own, by_name).select(columns))
+    repaired = repaired.checkpoint(eager=True)
+    others = [spark.read.parquet(zone).join(reordered.select("file_name"), "file_name", "left_anti") for zone in (canonical, error)]
+    publish_zones(others[0].unionByName(others[1]).unionByName(repaired.drop("line_id")), lake_for(spark, source_dir), config.PRODUCT, "trips")
+    return quarantine.filter_good(repaired).select("line_id", "file_name", *config.TRIP_FIELDS)
+
+
 def first_landings(landing_rows: DataFrame, product: str | None = None) -> DataFrame:
     """Earliest landing per file (re-deliveries never move a file later)."""
     rows = landing_rows if product is None else landing_rows.where(F.col("product") == product)

@@ -298,13 +298,6 @@ def trip_error_counts_by_file(spark: SparkSession, source_dir: str) -> DataFrame
                       F.when(total > 0, F.col("bad_records") / total).alias("bad_share"))
 
 
-def approx_distinct_bikes_monthly(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct bikes per month estimated with HyperLogLog++ (1% relative standard deviation)."""
-    d = _distinct(spark, source_dir).where(F.col("bikeid").isNotNull() & F.col("starttime").isNotNull())
-    return d.groupBy(month_of("starttime").alias("month")).agg(
-        F.approx_count_distinct("bikeid", rsd).cast("bigint").alias("bikes"))
-
-
 def approx_duration_quantiles_monthly(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:
     """Monthly duration quantiles from mergeable sketches (rank error about 1/accuracy)."""
     d = _distinct(spark, source_dir).where(F.col("tripduration").isNotNull() & F.col("starttime").isNotNull())
