@@ -2,19 +2,21 @@
 
 Classes start from units: the most frequent words, and for all other words their endings. The
 exchange algorithm moves one unit at a time to the class that most raises the likelihood of
-the corpus. From there every training word moves by itself, in rounds over all texts: its
-counts of classes before and after it tell its best class. A word's probability is that of its class after the class before it, times its own
-share of its class, both smoothed. An end token closes each text and is the context of its
-first word.
+the corpus. Then every other training word makes such a move by itself, by its exact counts of
+classes before and after it. A word's probability is that of its class after the class before it,
+times its own share of its class, both smoothed. An end token closes each text and is the
+context of its first word.
 
 Word counts are exact for every word. The most frequent ones, a fixed number, are sent to
-all tasks with their classes; the rare words of the texts are looked up with a join.
+all tasks with their classes; the rare words of the texts are looked up with a join. In the counts of
+class after class alone, a word beyond that number stands with the class of its ending.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,6 @@ CLASSES = 32
 KNOWN_WORDS = 1 << 18
 MERGE_AT = 1 << 21
 END = 0
-#: Rounds end when the likelihood gains less than this for each token (natural logarithm).
-LEAST_GAIN = 0.002
 
 
 @dataclass(frozen=True)
@@ -152,15 +152,6 @@ def _find(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, words[at] == hashes
 
 
-def _neighbours(part: tx.Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each word with the one before it (side 0), then with the one after it (side ``CLASSES``)."""
-    hashes, _, first = _words(part)
-    own = np.insert(hashes, first[1:], END)
-    previous = np.concatenate([[END], own[:-1]])
-    yield 0, own, previous
-    yield CLASSES, previous, own
-
-
 def best_classes(old: np.ndarray, first: np.ndarray, slots: np.ndarray, times: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The class in which each word most raises the likelihood, all others staying where they are.
 
@@ -185,78 +176,57 @@ def best_classes(old: np.ndarray, first: np.ndarray, slots: np.ndarray, times: n
     return np.where(gains[np.arange(len(old)), best] > gains[np.arange(len(old)), np.maximum(old, 1)] + 1e-6, best, old)
 
 
-def cluster(trained: DataFrame, assigned: DataFrame, frequent: np.ndarray, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """Moves every word to its best class, in rounds, and returns the words with their classes and the counts of class after class.
+def cluster(trained: DataFrame, units: Units, classes: np.ndarray, table: np.ndarray) -> DataFrame:
+    """``word``, ``ending``, ``times`` and ``class`` of every training word that is no unit by itself.
 
-    ``assigned`` has ``word``, ``ending``, ``times`` and the ``class`` to start from. As all words move at
-    once, a round can lower the likelihood; it is then taken back and repeated with half of the words.
+    ``classes`` has the class of each unit, ``table`` the counts of class after class. A word starts in the class of its
+    ending and moves to the one that most raises the likelihood, by the classes before and after
+    all its occurrences. These are counted in one pass over the texts, and only the counts are shuffled.
     """
-    spark = trained.sparkSession
 
-    def rare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, kept = ["word", "ending", "slot", "times"], [np.zeros((4, 0), np.int64)]
+
+        def merged() -> np.ndarray:
+            word, ending, slot, times = np.concatenate(kept, axis=1)
+            _, at, back = np.unique(word.view(np.uint64) ^ tx.mixed(slot.view(np.uint64) + np.uint64(1)), return_index=True, return_inverse=True)
+            return np.stack([word[at], ending[at], slot[at], np.bincount(back, times, len(at)).astype(np.int64)])
+
         for batch in batches:
             for part in tx.slices(batch.column("text")):
-                for side, own, other in _neighbours(part):
-                    rare = ~_find(frequent, other)[1] & (other != END)
-                    yield pa.RecordBatch.from_arrays([pa.array(own[rare]), pa.array(other[rare]), pa.array(np.full(rare.sum(), side))], ["word", "other", "side"])
-
-    trained.mapInArrow(rare_neighbours, "word long, other long, side long").write.parquet(f"{folder}/rare")
-    rare = spark.read.parquet(f"{folder}/rare")
-
-    def count(assigned: DataFrame, to: str) -> tuple[DataFrame, np.ndarray]:
-        """Each word's counts of neighbours by class, and those of class after class."""
-        known = assigned.filter("frequent").select("word", "class").toArrow()
-        classes = known["class"].to_numpy()[np.argsort(known["word"].to_numpy())]
-
-        def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in tx.slices(batch.column("text")):
-                    for side, own, other in _neighbours(part):
-                        at, found = _find(frequent, other)
-                        slot = side + (np.where(found, classes[at], 0) if len(classes) else np.zeros(len(at), np.int64))
-                        own, slot = own[found | (other == END)], slot[found | (other == END)]
-                        _, kept, times = np.unique(tx.mixed(slot.astype(np.uint64) + np.uint64(1)) ^ own.view(np.uint64), return_index=True, return_counts=True)
-                        yield pa.RecordBatch.from_arrays([pa.array(own[kept]), pa.array(slot[kept]), pa.array(times)], ["word", "slot", "times"])
-
-        looked_up = rare.join(assigned.select(F.col("word").alias("other"), "class"), "other").select("word", (F.col("side") + F.col("class")).alias("slot"), F.lit(1).cast("long").alias("times"))
-        sums = trained.mapInArrow(by_class, "word long, slot long, times long").unionByName(looked_up).groupBy("word", "slot").agg(F.sum("times").alias("n"))
-        around = sums.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("around"))
-        assigned.join(around, "word").select(*assigned.columns, F.col("around.slot").alias("slots"), F.col("around.n").alias("counts")).write.parquet(to)
-        counted = spark.read.parquet(to)
-        table = np.zeros((CLASSES, CLASSES))
-        pairs = counted.select("class", F.explode(F.arrays_zip("slots", "counts")).alias("x")).filter(F.col("x.slots") < CLASSES)
-        for before, own, n in pairs.groupBy("x.slots", "class").agg(F.sum("x.counts")).collect():
-            table[before, own] = n
-        return counted, table
-
-    def likelihood(table: np.ndarray) -> float:
-        return float(_f(table).sum() - _f(table.sum(0)).sum() - _f(table.sum(1)).sum())
-
-    best, table = count(assigned, f"{folder}/round-0")
-    turn, share = 0, 1.0
-    while share > 0.1:
-        turn += 1
-
-        def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table, share: float = share, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words, old, slots = batch.column("word").to_numpy(), batch.column("class").to_numpy(), batch.column("slots")
-                first = np.concatenate([[0], np.cumsum(slots.value_lengths().to_numpy())]).astype(np.int64)
-                new = best_classes(old, first, slots.flatten().to_numpy(), batch.column("counts").flatten().to_numpy(), table)
-                drawn = tx.mixed(words.view(np.uint64) + np.uint64(turn)) / 2.0**64 < share
-                new = np.where(drawn & (words != END), new, old)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "ending", "times", "frequent")), pa.array(new)], ["word", "ending", "times", "frequent", "class"])
-
-        moved = best.mapInArrow(move, "word long, ending long, times long, frequent boolean, class long")
-        moved.write.parquet(f"{folder}/classes-{turn}")
-        tried, found = count(spark.read.parquet(f"{folder}/classes-{turn}"), f"{folder}/round-{turn}")
-        gain = likelihood(found) - likelihood(table)
-        if gain > 0:
-            best, table = tried, found
-            if gain < LEAST_GAIN * table.sum():
-                break
-        else:
-            share /= 2
-    return best.select("word", "ending", "times", "class"), table
+                hashes, own, previous, first = _sequence(part, units)
+                endings = own - 1 - WORD_UNITS
+                following = np.concatenate([own[1:], [END]])
+                free = endings >= 0
+                for side, other in ((0, previous), (CLASSES, following)):
+                    kept.append(np.stack([hashes[free], endings[free], side + classes[other[free]], np.ones(free.sum(), np.int64)]))
+            if sum(k.shape[1] for k in kept) > MERGE_AT:
+                kept = [merged()]
+                if kept[0].shape[1] > MERGE_AT // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in kept[0]], names)
+                    kept = [np.zeros((4, 0), np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((4, 0), np.int64)
+        for batch in chain(batches, [None]):
+            # Rows come in order of words; the last word of a batch can go on in the next one.
+            if batch is not None:
+                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            ready = held.shape[1] if batch is None or not held.shape[1] else int(np.searchsorted(held[0], held[0, -1]))
+            now, held = held[:, :ready], held[:, ready:]
+            if ready:
+                word, ending, slot, times = now
+                same = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (slot[1:] != slot[:-1])]))
+                word, ending, slot, times = word[same], ending[same], slot[same], np.add.reduceat(times, same)
+                first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+                new = best_classes(classes[1 + WORD_UNITS + ending[first]], np.append(first, len(word)), slot, times, table)
+                # Every occurrence has one word, or the end token, before it.
+                count = np.add.reduceat(np.where(slot < CLASSES, times, 0), first)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word[first], ending[first], count, new)], ["word", "ending", "times", "class"])
+
+    counted = trained.mapInArrow(around, "word long, ending long, slot long, times long")
+    return counted.repartition("word").sortWithinPartitions("word", "slot").mapInArrow(move, "word long, ending long, times long, class long")
 
 
 def score_texts(docs: DataFrame, training: Column, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -299,17 +269,18 @@ def score_texts(docs: DataFrame, training: Column, folder: str, text: str = "tex
     pairs = pairs.reshape(UNITS, UNITS)
     classes = exchange(pairs)
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch.column("word").to_numpy()
-            own = np.where(hashes == END, 0, classes[units.of(hashes, batch.column("ending").to_numpy())])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_find(words, hashes)[1]), pa.array(own)], [*batch.schema.names, "frequent", "class"])
+    member = np.eye(CLASSES)[classes]
+    cluster(trained, units, classes, member.T @ pairs @ member).write.parquet(f"{folder}/classes")
+    # The frequent words and the end token keep the classes of their units: WORD_UNITS + 1 rows.
+    own = counts.filter(F.col("word").isin([END, *units.words.tolist()])).toArrow()
+    names = own["word"].to_numpy()
+    chosen = np.where(names == END, 0, classes[units.of(names, own["ending"].to_numpy())])
+    spark.createDataFrame(own.append_column("class", pa.array(chosen))).write.mode("append").parquet(f"{folder}/classes")
+    assigned = spark.read.parquet(f"{folder}/classes")
 
-    assigned, moves = cluster(trained, counts.mapInArrow(start, "word long, ending long, times long, frequent boolean, class long"), words, folder)
     room = np.full(CLASSES, 0.5)
     for name, tokens, kinds in assigned.groupBy("class").agg(F.sum("times"), F.count("*")).collect():
         room[name] = tokens + 0.5 * (kinds + 1)
-    moves = moves + 0.5
     # A word never seen in training counts to the class of most words with its ending.
     by_ending = np.zeros((ENDING_UNITS, CLASSES))
     by_ending[np.arange(ENDING_UNITS), classes[1 + WORD_UNITS :]] = 0.5
@@ -318,6 +289,22 @@ def score_texts(docs: DataFrame, training: Column, folder: str, text: str = "tex
     by_ending = by_ending.argmax(1)
     known_words = assigned.join(F.broadcast(spark.createDataFrame(pa.table({"word": pa.array(words, pa.int64())}))), "word").select("word", "class").toArrow()
     word_classes = known_words["class"].to_numpy()[np.argsort(known_words["word"].to_numpy())]
+
+    def class_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for part in tx.slices(batch.column("text")):
+                hashes, endings, first = _words(part)
+                place, known = _find(words, hashes)
+                own = np.insert(np.where(known, word_classes[place] if len(words) else 0, by_ending[endings]), first[1:], 0)
+                found += np.bincount(np.concatenate([[0], own[:-1]]) * CLASSES + own, minlength=len(found))
+        pairs = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(found[pairs])], ["pair", "times"])
+
+    moves = np.full(CLASSES * CLASSES, 0.5)
+    for pair, n in trained.mapInArrow(class_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times")).collect():
+        moves[pair] += n
+    moves = moves.reshape(CLASSES, CLASSES)
     # Everything in a token's probability but the count of its word.
     class_part = np.log10(moves / moves.sum(1, keepdims=True)) - np.log10(room)
     base_part = -np.log10(total + 0.5 * (distinct + 1))

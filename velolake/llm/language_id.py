@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.llm import text as tx
+from velolake.session import checkpoint_root
 
 UNDETERMINED = "und"
 SLOT_BITS = 18
+MOST_BROADCAST = 1 << 16
 _SEEDS = (0x9E3779B1, 0x85EBCA77)
 _LETTERS = np.where(np.isin(np.arange(256), [*range(97, 123), *range(128, 256)]), np.arange(256), 32).astype(np.uint8)
 
@@ -67,9 +69,12 @@ def learn_filters(
     nothing; without any labelled row there is no language to predict and the result has none.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
+    checkpoint_root(docs.sparkSession)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs")).checkpoint()
+    # Sent to all tasks while they are few, so that texts stay where they are.
+    near = F.broadcast(sizes) if sizes.count() <= MOST_BROADCAST else sizes
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(sizes, "lang").filter(draw * F.col("docs") < docs_per_language)
+    sample = labelled.join(near, "lang").filter(draw * F.col("docs") < docs_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
