@@ -32,6 +32,8 @@ CLASSES = 32
 KNOWN_WORDS = 1 << 18
 MERGE_AT = 1 << 21
 END = 0
+#: An ending and a class on one of two sides.
+PLACES = ENDING_UNITS * 2 * CLASSES
 
 
 @dataclass(frozen=True)
@@ -185,12 +187,17 @@ def cluster(trained: DataFrame, units: Units, classes: np.ndarray, table: np.nda
     """
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, kept = ["word", "ending", "slot", "times"], [np.zeros((4, 0), np.int64)]
+        kept = [np.zeros((3, 0), np.int64)]
 
         def merged() -> np.ndarray:
-            word, ending, slot, times = np.concatenate(kept, axis=1)
-            _, at, back = np.unique(word.view(np.uint64) ^ tx.mixed(slot.view(np.uint64) + np.uint64(1)), return_index=True, return_inverse=True)
-            return np.stack([word[at], ending[at], slot[at], np.bincount(back, times, len(at)).astype(np.int64)])
+            word, place, times = np.concatenate(kept, axis=1)
+            _, at, back = np.unique(word.view(np.uint64) ^ tx.mixed(place.view(np.uint64) + np.uint64(1)), return_index=True, return_inverse=True)
+            return np.stack([word[at], place[at], np.bincount(back, times, len(at)).astype(np.int64)])
+
+        def counts(merged: np.ndarray) -> pa.RecordBatch:
+            # Place and count in one number, since these rows are most of what is shuffled.
+            word, place, times = merged
+            return pa.RecordBatch.from_arrays([pa.array(word), pa.array(times * PLACES + place)], ["word", "count"])
 
         for batch in batches:
             for part in tx.slices(batch.column("text")):
@@ -199,16 +206,16 @@ def cluster(trained: DataFrame, units: Units, classes: np.ndarray, table: np.nda
                 following = np.concatenate([own[1:], [END]])
                 free = endings >= 0
                 for side, other in ((0, previous), (CLASSES, following)):
-                    kept.append(np.stack([hashes[free], endings[free], side + classes[other[free]], np.ones(free.sum(), np.int64)]))
+                    kept.append(np.stack([hashes[free], endings[free] * 2 * CLASSES + side + classes[other[free]], np.ones(free.sum(), np.int64)]))
             if sum(k.shape[1] for k in kept) > MERGE_AT:
                 kept = [merged()]
                 if kept[0].shape[1] > MERGE_AT // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in kept[0]], names)
-                    kept = [np.zeros((4, 0), np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names)
+                    yield counts(kept[0])
+                    kept = [np.zeros((3, 0), np.int64)]
+        yield counts(merged())
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((4, 0), np.int64)
+        held = np.zeros((2, 0), np.int64)
         for batch in chain(batches, [None]):
             # Rows come in order of words; the last word of a batch can go on in the next one.
             if batch is not None:
@@ -216,7 +223,9 @@ def cluster(trained: DataFrame, units: Units, classes: np.ndarray, table: np.nda
             ready = held.shape[1] if batch is None or not held.shape[1] else int(np.searchsorted(held[0], held[0, -1]))
             now, held = held[:, :ready], held[:, ready:]
             if ready:
-                word, ending, slot, times = now
+                word, count = now
+                order = np.lexsort((count % (2 * CLASSES), word))
+                word, times, (ending, slot) = word[order], count[order] // PLACES, np.divmod(count[order] % PLACES, 2 * CLASSES)
                 same = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (slot[1:] != slot[:-1])]))
                 word, ending, slot, times = word[same], ending[same], slot[same], np.add.reduceat(times, same)
                 first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
@@ -225,8 +234,8 @@ def cluster(trained: DataFrame, units: Units, classes: np.ndarray, table: np.nda
                 count = np.add.reduceat(np.where(slot < CLASSES, times, 0), first)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word[first], ending[first], count, new)], ["word", "ending", "times", "class"])
 
-    counted = trained.mapInArrow(around, "word long, ending long, slot long, times long")
-    return counted.repartition("word").sortWithinPartitions("word", "slot").mapInArrow(move, "word long, ending long, times long, class long")
+    counted = trained.mapInArrow(around, "word long, count long")
+    return counted.repartition("word").sortWithinPartitions("word").mapInArrow(move, "word long, ending long, times long, class long")
 
 
 def score_texts(docs: DataFrame, training: Column, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
