@@ -39,6 +39,21 @@ def test_nearest_recall(table):
     assert hits / (10 * len(asked)) >= 0.95
 
 
+def test_stopping_test_leaves_vectors_out():
+    draw = np.random.default_rng(2)
+    data, weights = draw.standard_normal((4000, 64)), draw.standard_normal((64, nearest.DIMENSIONS))
+    ids, limit = np.arange(len(data)), nearest.chi_square(0.95, nearest.DIMENSIONS)
+    measured = hits = 0
+    for query in range(40):
+        others, apart = ids != query, np.sqrt(((data - data[query]) ** 2).sum(1))
+        projected = (((data - data[query]) @ weights) ** 2).sum(1)
+        found, _, rows = nearest.verify(data[query], projected[others], data[others], ids[others], 10, np.inf, limit)
+        measured += rows
+        hits += len(set(found) & set(np.argsort(np.where(others, apart, np.inf))[:10]))
+    assert measured < 0.75 * 40 * len(data)
+    assert hits >= 0.9 * 400
+
+
 def test_products_are_exact(table):
     ids, data = vectors(table, zero=True)
     data = np.floor(64 * data).astype(np.int64)

@@ -3,9 +3,10 @@
 Each vector is projected to a few dimensions with Gaussian weights. The square of a projected
 distance, divided by that of the true one, then follows a chi-square distribution, whatever the
 vectors. A kd-tree over the projections splits the table into blocks and each block into
-leaves. A query takes leaves in order of projected distance and measures their vectors exactly,
+leaves. A query takes projected neighbours one after another and measures their vectors exactly,
 until the test holds: a vector nearer than its k-th would, with the chosen
-confidence, have been met already.
+confidence, have been met already. The few blocks around a query come first; the k-th distance
+found there decides which of the others it has to visit.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from velolake.llm.vectors import block_count, matrix, ranked, search, usable
 
-DIMENSIONS = 16
+DIMENSIONS = 32
 LEAF_ROWS = 64
+#: Blocks that a query visits first, to bound the distance of its k-th neighbour.
+FIRST_BLOCKS = 4
 SAMPLE_ROWS = 20_000
 FOUND = "query_id long, vec_id long, score double"
 
@@ -79,7 +82,27 @@ def _apart(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return (np.maximum(0, np.maximum(low - point, point - high)) ** 2).sum(1)
 
 
-def nearest(table: DataFrame, queries: str, k: int, vec_id: str = "vec_id", embedding: str = "embedding", confidence: float = 0.97) -> DataFrame:
+def verify(vector: np.ndarray, projected: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, bound: float, limit: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and distances of the k nearest vectors found within ``bound``, and how many were measured.
+
+    ``projected`` holds the squared projected distances; rows are measured in their order, in growing steps,
+    until the next one is beyond ``limit`` times the square of the k-th distance so far.
+    """
+    order, at, step = np.argsort(projected), 0, 4 * k
+    best_ids, best = np.zeros(0, np.int64), np.zeros(0)
+    while at < len(order) and projected[order[at]] <= limit * bound * bound + 1e-9:
+        taken = order[at : at + step]
+        taken = taken[projected[taken] <= limit * bound * bound + 1e-9]
+        best = np.concatenate([best, np.sqrt(((vectors[taken] - vector) ** 2).sum(1))])
+        best_ids = np.concatenate([best_ids, ids[taken]])
+        first = np.lexsort((best_ids, best))[:k]
+        best_ids, best = best_ids[first], best[first]
+        bound = min(bound, best[-1]) if len(best) == k else bound
+        at, step = at + len(taken), 2 * step
+    return best_ids[best <= bound], best[best <= bound], at
+
+
+def nearest(table: DataFrame, queries: str, k: int, vec_id: str = "vec_id", embedding: str = "embedding", confidence: float = 0.95) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (Euclidean distance) of the k nearest found for each query.
 
     Queries are the usable rows that meet the SQL condition ``queries`` on column ``id``; every other
@@ -120,35 +143,33 @@ def nearest(table: DataFrame, queries: str, k: int, vec_id: str = "vec_id", embe
             leaves = [x for x in _leaves(own, points, np.arange(len(ids))) if len(x)]
             lowest, highest = (np.array([f(points[x], axis=0) for x in leaves]) for f in (np.min, np.max))
             for query, vector, bound in zip(asked["query_id"].to_numpy(), matrix(asked["query_vector"]), asked["query_bound"].to_numpy()):
-                apart = _apart(vector @ weights, lowest, highest)
-                order, at, step = np.argsort(apart), 0, 1
-                best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-                while at < len(order) and apart[order[at]] <= limit * bound * bound + 1e-9:
-                    taken = np.concatenate([leaves[i] for i in order[at : at + step]])
-                    taken = taken[ids[taken] != query]
-                    best = np.concatenate([best, np.sqrt(((vectors[taken] - vector) ** 2).sum(1))])
-                    best_ids = np.concatenate([best_ids, ids[taken]])
-                    first = np.lexsort((best_ids, best))[:k]
-                    best_ids, best = best_ids[first], best[first]
-                    bound = min(bound, best[-1]) if len(best) == k else bound
-                    at, step = at + step, 2 * step
-                near = best <= bound
-                found.append((np.full(near.sum(), query), best_ids[near], best[near]))
+                point = vector @ weights
+                near = np.concatenate([leaves[i] for i in np.flatnonzero(_apart(point, lowest, highest) <= limit * bound * bound + 1e-9)] or [np.zeros(0, np.int64)])
+                near = near[ids[near] != query]
+                best_ids, best, _ = verify(vector, ((points[near] - point) ** 2).sum(1), vectors[near], ids[near], k, bound, limit)
+                found.append((np.full(len(best), query), best_ids, best))
         columns = zip(*found) if found else ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)])
         return pa.table(dict(zip(["query_id", "vec_id", "score"], (pa.array(np.concatenate(c)) for c in columns))))
 
-    # A first look at each query's own block bounds its k-th distance; then all blocks that the test leaves.
-    asked = blocks.filter(queries)
-    start = search(blocks, asked.withColumn("bound", F.lit(float("inf"))), measure, FOUND)
-    bounds = start.groupBy("query_id").agg(F.when(F.count("*") >= k, F.max("score")).otherwise(float("inf")).alias("bound"))
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The blocks to visit: the closest for a query without a bound, later all others within it."""
         for batch in batches:
-            points, bound = matrix(batch.column("vector")) @ weights, batch.column("bound").to_numpy()
-            open_ = [np.flatnonzero(_apart(p, low, high) <= limit * b * b + 1e-9) for p, b in zip(points, bound)]
-            reached = [np.concatenate([np.arange(first[i], first[i] + parts[i]) for i in x]) for x in open_]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), batch.column("bound"), pa.array(reached, pa.list_(pa.int64()))], ["id", "vector", "bound", "blocks"])
-
-    known = asked.join(bounds.withColumnRenamed("query_id", "id"), "id", "left").select("id", "vector", F.coalesce("bound", F.lit(float("inf"))).alias("bound"))
-    routed = known.mapInArrow(route, "id long, vector array<double>, bound double, blocks array<long>").select("id", "vector", "bound", F.explode("blocks").alias("block")).checkpoint()
-    return ranked(search(blocks, routed, measure, FOUND), [F.col("score"), F.col("vec_id")], k).select("query_id", "rank", "vec_id", "score")
+            reached = []
+            for vector, bound, seen in zip(matrix(batch.column("vector")), batch.column("bound").to_numpy(), batch.column("seen").to_pylist()):
+                apart = _apart(vector @ weights, low, high)
+                regions = np.argsort(apart)[:FIRST_BLOCKS] if seen is None else np.flatnonzero(apart <= limit * bound * bound + 1e-9)
+                reached.append(np.setdiff1d(np.concatenate([np.arange(first[i], first[i] + parts[i]) for i in regions] or [first[:0]]), seen or []).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "vector", "bound")), pa.array(reached, pa.list_(pa.int64()))], ["id", "vector", "bound", "seen"])
+
+    def visit(asked: DataFrame) -> DataFrame:
+        return search(blocks, asked.select("id", "vector", "bound", F.explode("seen").alias("block")), measure, FOUND)
+
+    routed, endless = "id long, vector array<double>, bound double, seen array<long>", F.lit(float("inf"))
+    asked = rows.filter(queries).select("id", "vector", endless.alias("bound"), F.lit(None).cast("array<long>").alias("seen"))
+    asked = asked.mapInArrow(route, routed).checkpoint()
+    start = visit(asked).checkpoint()
+    # At most k rows of each first block: the k-th of them all is the bound.
+    bounds = start.groupBy(F.col("query_id").alias("id")).agg(F.get(F.sort_array(F.collect_list("score")), F.lit(k - 1)).alias("bound"))
+    rest = asked.drop("bound").join(bounds, "id", "left").select("id", "vector", F.coalesce("bound", endless).alias("bound"), "seen")
+    found = start.unionByName(visit(rest.mapInArrow(route, routed).checkpoint()))
+    return ranked(found, [F.col("score"), F.col("vec_id")], k).select("query_id", "rank", "vec_id", "score")
