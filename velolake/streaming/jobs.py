@@ -212,37 +212,44 @@ def run_status_hourly(spark: SparkSession, landing: str, table: str, checkpoint:
     _run(q)
 
 
-def empty_station_alerts(reports: DataFrame) -> DataFrame:
-    """``station_id``, ``empty_at`` and ``previous_bikes`` of every report without bikes whose predecessor in report
-    order had some, or that is the station's first. Stations are split by day."""
+def station_days(reports: DataFrame) -> DataFrame:
+    """One row per station and day: the bikes of its first and last report, and the alerts that follow from the day alone,
+    which are those of reports without bikes right after one with some."""
     order = ["last_reported", "file_name", "line_no"]
-    seen = sequences.with_previous(reports, "station_id", order, ["num_bikes_available", "line_no"], bucket=F.to_date("last_reported"))
-    first = F.col("prev_line_no").isNull()
-    return (seen.where((F.col("num_bikes_available") == 0) & (first | (F.col("prev_num_bikes_available") > 0)))
-            .select("station_id", F.col("last_reported").alias("empty_at"), F.col("prev_num_bikes_available").alias("previous_bikes")))
-
-
-def run_empty_station_alerts(spark: SparkSession, landing: str, reports: str, alerts: str, checkpoint: str,
+    day = reports.withColumn("day", F.to_date("last_reported"))
+    seen = sequences.with_previous(day, ["station_id", "day"], order, ["num_bikes_available"])
+    found = (F.col("num_bikes_available") == 0) & (F.col("prev_num_bikes_available") > 0)
+    alert = F.struct(F.col("last_reported").alias("empty_at"), F.col("prev_num_bikes_available").alias("previous_bikes"))
+    report = F.struct(*order, "num_bikes_available")
+    return (seen.groupBy("station_id", "day")
+            .agg(F.min(report).alias("first"), F.max(report).alias("last"), F.collect_list(F.when(found, alert)).alias("alerts"))
+            .select("station_id", "day", F.col("first.last_reported").alias("first_at"), F.col("first.num_bikes_available").alias("first_bikes"),
+                    F.col("last.num_bikes_available").alias("last_bikes"), "alerts"))
+
+
+def run_empty_station_alerts(spark: SparkSession, landing: str, reports: str, days: str, checkpoint: str,
                              files_per_trigger: int = 1) -> None:
     """Alert when a station's available bikes drop to zero, whatever order reports arrive in.
 
-    Reports are kept in a keyed table by month. A batch replaces the alerts of each
-    station that it touches, since a late report can add, move or take back one."""
+    Reports are kept in a keyed table by month, and a summary of every station's day in another. A late
+    report can add, move or take back an alert, so a batch summarises the days that it touches again. It
+    reads only their months, however long a station has been reporting. ``read_alerts`` joins the days up."""
     keys = ["station_id", "last_reported", "file_name", "line_no"]
+    month = F.date_format("last_reported", "yyyyMM")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         good = quarantine.filter_good(status.status_records(batch)).where(
             F.col("station_id").isNotNull() & F.col("last_reported").isNotNull() & F.col("num_bikes_available").isNotNull())
         good = good.select(*keys, "num_bikes_available").checkpoint(eager=True)
         version = F.struct(F.lit(batch_id).alias("batch"))
-        merge.merge_into(spark, good.withColumn(merge.VERSION, version), reports, keys, buckets=4,
-                         period=F.date_format("last_reported", "yyyyMM"))
-        touched = good.select("station_id").distinct()
-        history = merge.read_keyed(spark, reports).join(touched, "station_id", "left_semi").select(good.columns).checkpoint(eager=True)
-        found = empty_station_alerts(history).groupBy("station_id").agg(F.collect_list(F.struct("empty_at", "previous_bikes")).alias("alerts"))
-        # A touched station without alerts is stored too: it may have had some.
-        batch_alerts = touched.join(found, "station_id", "left").withColumn(merge.VERSION, version)
-        merge.merge_into(spark, batch_alerts, alerts, ["station_id"], buckets=16)
+        merge.merge_into(spark, good.withColumn(merge.VERSION, version), reports, keys, buckets=4, period=month)
+        # One value for each month of the batch, which prunes the partitions that are read.
+        months = [r[0] for r in good.select(month).distinct().collect()]
+        touched = good.select("station_id", F.to_date("last_reported").alias("day")).distinct()
+        stored = spark.read.parquet(reports).where(F.col(merge.PERIOD).cast("string").isin(months)).select(good.columns) if months else good
+        again = stored.withColumn("day", F.to_date("last_reported")).join(touched, ["station_id", "day"], "left_semi").select(good.columns)
+        merge.merge_into(spark, station_days(again).withColumn(merge.VERSION, version), days, ["station_id", "day"], buckets=4,
+                         period=F.date_format("day", "yyyyMM"))
 
     checkpoint_root(spark)
     q = (landing_stream(spark, landing, STATUS_LINES_SCHEMA, files_per_trigger).writeStream.foreachBatch(upsert)
@@ -250,6 +257,11 @@ def run_empty_station_alerts(spark: SparkSession, landing: str, reports: str, al
     _run(q)
 
 
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """One row per alert."""
-    return merge.read_keyed(spark, alerts).select("station_id", F.explode("alerts").alias("a")).select("station_id", "a.*")
+def read_alerts(spark: SparkSession, days: str) -> DataFrame:
+    """``station_id``, ``empty_at`` and ``previous_bikes``, one row per alert. A day's first report is compared with the
+    last one of the station's latest earlier day; a station's very first report alerts if it shows no bikes."""
+    seen = sequences.with_previous(merge.read_keyed(spark, days), "station_id", ["day"], ["last_bikes"])
+    opens = (F.col("first_bikes") == 0) & (F.col("prev_last_bikes").isNull() | (F.col("prev_last_bikes") > 0))
+    first = F.struct(F.col("first_at").alias("empty_at"), F.col("prev_last_bikes").alias("previous_bikes"))
+    every = F.concat("alerts", F.when(opens, F.array(first)).otherwise(F.array().cast("array<struct<empty_at:timestamp,previous_bikes:int>>")))
+    return seen.select("station_id", F.explode(every).alias("a")).select("station_id", "a.*")
