@@ -3,6 +3,8 @@ or plain aggregates so training scales with the cluster."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -11,11 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velolake import config, sinks
 from velolake.functions.parsing import great_circle_m
 from velolake.operators import stations, trips
 from velolake.plans.station_analytics import latest_state
 from velolake.plans.trip_analytics import departures_by_day
-from velolake.session import checkpoint_root, prepare
+from velolake.session import checkpoint_root, lake_for, prepare
 from velolake.sources import tables
 
 
@@ -136,3 +139,72 @@ def forecast_station_departures(spark: SparkSession, source_dir: str, days: int
                      & F.col("forecast").isNotNull())
               .groupBy("station_id").agg(F.avg(F.abs(F.col("y") - F.col("forecast"))).alias("backtest_mae")))
     return nxt.join(recent, "station_id", "left")
+
+
+def time_reached_by(rows: DataFrame, percent: int) -> int | None:
+    """The least time, in microseconds, that at least ``percent`` of the rows don't exceed.
+
+    Rows are counted by day, then by second within one day, then by time within one second,
+    so the counts that are brought together don't grow with the rows."""
+    total, before, at = rows.count(), 0, None
+    for unit in ("DAY", "SECOND", "MICROSECOND"):
+        start = F.unix_micros(F.date_trunc(unit, "timestamp"))
+        for r in rows.groupBy(start.alias("at")).count().orderBy("at").collect():
+            at = r["at"]
+            if 100 * (before + r["count"]) >= percent * total:
+                break
+            before += r["count"]
+        rows = rows.where(start == at)
+    return at
+
+
+def _empty_chances(wanted: DataFrame, counts: DataFrame, strength: float) -> DataFrame:
+    """``wanted`` (id, hour, more) with ``p_empty``: how often the station was empty, times how much more
+    often than usual stations are in that hour. Both are drawn to the overall share as if
+    ``strength`` further rows had it, so a station never seen gets the share of its hour."""
+    seen, empty = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("empty"), F.lit(0))).first()
+    share = empty / seen if seen else 0.0
+    for key in ("id", "hour"):
+        rate = (F.sum("empty") + strength * share) / (F.sum("seen") + strength)
+        wanted = wanted.join(counts.groupBy(key).agg(rate.alias(f"by_{key}")), key, "left")
+    both = F.coalesce("by_id", F.lit(share)) * F.coalesce("by_hour", F.lit(share)) / F.lit(share or 1.0)
+    return wanted.withColumn("p_empty", F.least(F.lit(1.0), both)).drop("by_id", "by_hour")
+
+
+def stockout_chances(rows: DataFrame, strengths: Sequence[float] = (100.0, 1000.0, 10_000.0)) -> tuple[DataFrame, DataFrame]:
+    """Chances that stations are empty, from rows of ``id``, ``timestamp`` and ``free_bikes``.
+
+    Returns the latest fifth of the rows, predicted from the others, and the 24 hours after the last row
+    for every station, predicted from all. The strength is the one with the least error on the latest
+    fifth of the rows learned from. Only counts by station and hour of the day are compared."""
+    cut = time_reached_by(rows, 80)
+    tuned = time_reached_by(rows.where(F.unix_micros("timestamp") <= F.lit(cut)), 80)
+    at = F.unix_micros("timestamp")
+    part = F.when(at <= F.lit(tuned), 0).when(at <= F.lit(cut), 1).otherwise(2)
+    counts = (rows.groupBy("id", F.hour("timestamp").alias("hour"), part.alias("part"))
+              .agg(F.count("*").alias("seen"), F.count_if(F.col("free_bikes") == 0).alias("empty")).checkpoint(eager=True))
+
+    def error(strength: float) -> float:
+        p = F.col("p_empty")
+        judged = _empty_chances(counts.where("part = 1"), counts.where("part = 0"), strength)
+        return judged.agg(F.sum(F.col("seen") * p * p - 2 * p * F.col("empty"))).first()[0] or 0.0
+
+    best = min(reversed(strengths), key=error)
+    held = rows.where(at > F.lit(cut)).select("id", "timestamp", (F.col("free_bikes") == 0).alias("was_empty"), F.hour("timestamp").alias("hour"))
+    last = rows.agg(F.unix_seconds(F.date_trunc("hour", F.max("timestamp")))).first()[0]
+    ahead = counts.select("id").distinct().select("id", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("later"))
+    ahead = ahead.select("id", F.timestamp_seconds(F.lit(last or 0) + 3600 * F.col("later")).alias("at")).withColumn("hour", F.hour("at"))
+    return (_empty_chances(held, counts.where("part < 2"), best).select("id", "timestamp", "was_empty", "p_empty"),
+            _empty_chances(ahead, counts, best).select("id", "at", "p_empty"))
+
+
+def predict_station_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each station of the latest fifth of the snapshots was to have no bikes, judged by what was known before.
+
+    Each station's chances for the next 24 hours are written to the lake as ``stockout_chances``."""
+    prepare(spark)
+    checkpoint_root(spark)
+    rows = stations.station_rows(tables.station_docs(spark, source_dir)).select("id", "timestamp", "free_bikes")
+    judged, ahead = stockout_chances(rows.dropna().checkpoint(eager=True))
+    sinks.write_parquet(ahead, sinks.dataset_path(lake_for(spark, source_dir), config.PRODUCT, config.CANONICAL, "stockout_chances"))
+    return judged

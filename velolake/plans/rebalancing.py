@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.operators import asof, stations, trips
+from velolake.operators import asof, stations, status, trips
 from velolake.plans.station_analytics import snapshot_station_id
 from velolake.session import checkpoint_root, prepare
 from velolake.sources import tables
@@ -88,3 +88,36 @@ def station_rebalancing_targets(spark: SparkSession, source_dir: str) -> DataFra
     at = F.timestamp_seconds(F.unix_seconds(plan_day.cast("timestamp")) + F.col("h.hour") * 3600)
     return planned.select("station_id", at.alias("hour"), F.col("h.out").alias("expected_departures"), F.col("h.in").alias("expected_arrivals"),
                           "capacity", F.col("h.adjustment").alias("adjustment"))
+
+
+def lost_rides_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides lost in hours in which every report of a station showed no bikes.
+
+    Expected are the mean departures of the station in the same hour of the same weekday, over all dates
+    of the feed on which it wasn't empty then. Trips and reports are counted by hour first, so nothing else is joined.
+    """
+    prepare(spark)
+    checkpoint_root(spark)
+    started = trips.distinct_trips(tables.trip_lines(spark, source_dir)).where("startstationid IS NOT NULL AND starttime IS NOT NULL")
+    rides = (started.groupBy(F.col("startstationid").alias("station_id"), F.date_trunc("hour", "starttime").alias("hour"))
+             .agg(F.count("*").alias("departures")).checkpoint(eager=True))
+    first, last = rides.agg(F.to_date(F.min("hour")), F.to_date(F.max("hour"))).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    reports = status.good_status(tables.status_lines(spark, source_dir)).where("station_id IS NOT NULL AND last_reported IS NOT NULL")
+    empty = (reports.groupBy("station_id", F.date_trunc("hour", "last_reported").alias("hour")).agg(F.max("num_bikes_available").alias("most"))
+             .where((F.col("most") <= 0) & F.to_date("hour").between(first, last))
+             .join(rides, ["station_id", "hour"], "left").select("station_id", "hour", F.coalesce("departures", F.lit(0)).alias("departures"))
+             .checkpoint(eager=True))
+    slot = ["station_id", F.weekday("hour").alias("weekday"), F.hour("hour").alias("time")]
+    usual = rides.groupBy(*slot).agg(F.sum("departures").alias("all_rides"))
+    short = empty.groupBy(*slot).agg(F.sum("departures").alias("empty_rides"), F.count("*").alias("empty_dates"))
+    # Dates of a weekday from the first to the last.
+    after = F.pmod(F.col("weekday") - F.weekday(first), F.lit(7))
+    dates = F.floor((F.datediff(last, first) - after + 7) / 7)
+    stocked = dates - F.col("empty_dates")
+    means = short.join(usual, ["station_id", "weekday", "time"], "left").select(
+        "station_id", "weekday", "time",
+        F.when(stocked > 0, (F.coalesce("all_rides", F.lit(0)) - F.col("empty_rides")) / stocked).alias("expected_departures"))
+    found = empty.withColumns({"weekday": F.weekday("hour"), "time": F.hour("hour")}).join(means, ["station_id", "weekday", "time"])
+    lost = F.when(F.col("expected_departures").isNotNull(), F.greatest(F.lit(0.0), F.col("expected_departures") - F.col("departures")))
+    return found.select("station_id", "hour", "departures", "expected_departures", lost.alias("lost_rides"))
