@@ -169,7 +169,8 @@ def snapshot_station_id(uid: Column) -> Column:
 def station_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last sighting of each station in trips and in snapshots."""
     prepare(spark)
-    d = trips.distinct_trips(tables.trip_lines(spark, source_dir))
+    # Repeated records change no first or last sighting.
+    d = trips.good_trips(tables.trip_lines(spark, source_dir))
     sightings = trips.station_sides(d).where(F.col("station_id").isNotNull() & F.col("at").isNotNull())
     trip_side = sightings.groupBy("station_id").agg(F.min("at").alias("first_trip_at"), F.max("at").alias("last_trip_at"))
     snaps = _rows(spark, source_dir).where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull())

@@ -354,7 +354,8 @@ def fleet_in_use_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     Overlapping trips of a bike are joined first, so it counts once. Changes are summed per
     moment before they are put in order, so a day costs one row per moment.
     """
-    d = _distinct(spark, source_dir).where("bikeid IS NOT NULL AND stoptime > starttime").select("bikeid", "starttime", "stoptime")
+    # Repeated records join the same outing, so they needn't be dropped first.
+    d = _good(spark, source_dir).where("bikeid IS NOT NULL AND stoptime > starttime").select("bikeid", "starttime", "stoptime")
     order = Window.partitionBy("bikeid").orderBy("starttime", "stoptime")
     reached = F.max("stoptime").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("starttime") <= reached, 0).otherwise(1)
