@@ -150,3 +150,24 @@ def test_budget_and_temperature(spark):
     table = spark.createDataFrame([(i, "a", "one two three") for i in range(1000)], "doc_id long, source string, text string")
     assert 245 <= mixing.mix(table, budget=1000).count() <= 255
     assert mixing.mix(table, budget=10_000).count() == 2500
+
+
+def test_large_and_small_groups_move_to_their_documents(spark):
+    """Each group goes to the shard that holds most of it; one that finds no room there goes to the next."""
+    held = {1: {0: 5, 1: 60, 2: 5}, 2: {1: 50, 2: 10}, 3: {2: 2, 0: 1}, 4: {0: 2}}
+    groups = spark.createDataFrame([(m, 0, 0, sum(h.values()), h) for m, h in held.items()], "mark long, text_crc32 long, size long, rows long, held map<int,long>")
+    room = shards.np.array([100, 100, 100])
+    found = {r["mark"]: (r["shards"], r["ends"]) for r in shards.propagate(groups, room).collect()}
+    assert found == {1: ([1], [70]), 2: ([2], [60]), 3: ([2], [3]), 4: ([0], [2])}
+    assert room.sum() == 300 - 135 and room.min() >= 0
+
+
+def test_groups_without_other_documents_fill_all_shards(spark):
+    # Made-up texts, each three times, for shards of 30 or 31 rows.
+    rows = shards.shard_documents(spark.range(363).selectExpr("id doc_id", "concat('text ', id % 121) text"), 12).collect()
+    sizes = collections.Counter(r["shard"] for r in rows)
+    assert len(rows) == 363 and set(sizes.values()) == {30, 31}
+    where = collections.defaultdict(set)
+    for r in rows:
+        where[r["doc_id"] % 121].add(r["shard"])
+    assert sum(len(s) > 1 for s in where.values()) <= 12

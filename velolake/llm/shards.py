@@ -1,17 +1,15 @@
 """Sharding by balanced label propagation: linked documents gather in one shard while all shards stay even.
 
-Every document starts in a shard by lot, with the same number in each. In each round a
-document is drawn to the shard that holds most of the documents it is linked to. Only
-links to smaller keys draw, so two documents never chase each other. A shard admits as many
-newcomers as it holds documents that nothing keeps there; those make room and fill the shards that
-were left, again by lot. Rounds end when no more links are brought together; the best round counts.
-
-Large groups of equal texts would find no shard with room for them that way. They get their
-shards first, the largest before the others, and stay there.
+Every document starts in a shard by lot. Documents with equal texts are linked. In each round a
+group of linked documents is drawn to the shard that holds most of them, among those with room for all.
+A shard admits as many groups as it has room for; the others are drawn again in the next round.
+Larger groups move before smaller ones, since they find room less easily. Only a group that no shard has
+room for is split. Documents without links fill what room is left.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -20,35 +18,46 @@ from pyspark.sql import functions as F
 
 from velolake.session import checkpoint_root
 
+#: Rows with equal texts agree in these.
+ALIKE = ["mark", "text_crc32", "size"]
 CELL_ROWS = 1 << 16
-#: Groups of more than this part of a shard are placed first, so their number is bounded by that of the shards.
-LARGE_PART = 64
+#: Groups of one round differ in size by at most this factor.
+SIZE_STEP = 4
+#: Groups with more than this part of all rows, so at most as many groups, are sent to all tasks instead of gathered in one.
+HOT_PART = 4096
 
 
-def numbered(rows: DataFrame, group: list[str], order: Column, to: str = "number") -> DataFrame:
+def numbered(rows: DataFrame, group: list[str], order: Column, to: str = "number", weight: Column | None = None) -> DataFrame:
     """Numbers the rows of each group from 0, without gaps, by a pseudo-random order from 0 to 1.
 
-    A group is dealt into cells of about ``CELL_ROWS`` along that order; only the cells' sizes are
-    put in order, so no group is one task's work.
+    With a ``weight`` the number is the total weight of the rows before. A group is dealt into
+    cells of about ``CELL_ROWS`` along that order; only the cells' sizes are put in order, so no group
+    is one task's work.
     """
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
     cell = [*group, "_cell"]
     # Dealt out by cell, or a large group would stay in the one task that joined it with its size.
-    dealt = rows.withColumn("_order", order).join(sizes, group).withColumn("_cell", F.floor(F.col("_order") * F.ceil(F.col("_rows") / CELL_ROWS))).repartition(*cell)
-    ahead = Window.partitionBy(*group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    bases = dealt.groupBy(*cell).agg(F.count("*").alias("_size")).select(*cell, F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_base"))
-    within = F.row_number().over(Window.partitionBy(*cell).orderBy("_order", *[c for c in rows.columns if c not in group]))
-    return dealt.withColumn("_within", within).join(bases, cell).select(*rows.columns, (F.col("_base") + F.col("_within") - 1).alias(to))
+    dealt = (
+        rows.withColumns({"_order": order, "_weight": F.lit(1) if weight is None else weight}).join(sizes, group)
+        .withColumn("_cell", F.floor(F.col("_order") * F.ceil(F.col("_rows") / CELL_ROWS))).repartition(*cell)
+    )
+
+    def before(value: str, window) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    bases = dealt.groupBy(*cell).agg(F.sum("_weight").alias("_size")).select(*cell, before("_size", Window.partitionBy(*group).orderBy("_cell")).alias("_base"))
+    within = before("_weight", Window.partitionBy(*cell).orderBy("_order", *[c for c in rows.columns if c not in group and c != "held"]))
+    return dealt.withColumn("_within", within).join(bases, cell).select(*rows.columns, (F.col("_base") + F.col("_within")).alias(to))
 
 
 def _lot(*parts) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def _filling(places: list[tuple[int, int]]) -> Column:
-    """The shard for each ``number`` when shards are filled one after the other; ``places`` has each shard and its room."""
-    ends = F.array(*[F.lit(end) for end in accumulate(n for _, n in places)])
-    return F.get(F.array(*[F.lit(k) for k, _ in places]), F.size(F.filter(ends, lambda end: end <= F.col("number"))))
+def _filling(room: list[int]) -> Column:
+    """The shard for each ``number`` when shards are filled one after the other."""
+    ends = F.array(*[F.lit(end) for end in accumulate(room)])
+    return F.size(F.filter(ends, lambda end: end <= F.col("number")))
 
 
 def pack(sizes: list[int], room: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -70,64 +79,44 @@ def pack(sizes: list[int], room: np.ndarray) -> list[list[tuple[int, int]]]:
     return found
 
 
-def propagate(keys: DataFrame, links: DataFrame, room: list[int], settled: DataFrame) -> DataFrame:
-    """``key`` and ``shard`` of every row of ``keys`` and ``settled``; each shard gets as many of ``keys`` as it has ``room``.
+def propagate(groups: DataFrame, room: np.ndarray) -> DataFrame:
+    """``shards`` that each group moves to, and the running totals (``ends``) of its rows in them.
 
-    ``keys`` has unique ``key`` values; ``links`` has pairs ``a``, ``b`` of them. Rows of
-    ``settled`` stay in their ``shard``. Only numbers for each shard come to the driver.
+    ``groups`` has the columns ``ALIKE``, ``rows``, and ``held``: how many rows each shard holds. What
+    the groups take is taken from ``room``, which must suffice for all. Only numbers for each
+    shard, and the groups to be split, come to the driver; fewer groups than shards can exceed all room.
     """
-    shards = len(room)
-    checkpoint_root(keys.sparkSession)
-    draws = links.select(F.greatest("a", "b").alias("key"), F.least("a", "b").alias("to")).filter("key <> to").distinct().checkpoint()
-    keepers = draws.select(F.col("to").alias("key")).distinct()
-    one = F.lit(0).alias("_all")
-    dealt = numbered(keys.select("key", one), ["_all"], _lot("key", F.lit("deal")))
-    # Whether a document has links never changes, so it is looked up once.
-    linked = draws.select("key").distinct().withColumn("drawn", F.lit(True))
-    placed = (
-        dealt.join(linked, "key", "left").join(keepers.withColumn("keeps", F.lit(True)), "key", "left")
-        .select("key", _filling(list(enumerate(room))).alias("shard"), F.col("drawn").isNotNull().alias("drawn"), F.col("keeps").isNotNull().alias("keeps"))
-        .unionByName(settled.select("key", "shard", F.lit(False).alias("drawn"), F.lit(True).alias("keeps")))
-        .checkpoint()
-    )
-    best, most_met, turn = placed, -1, 0
-    while True:
-        turn += 1
-        where = draws.join(placed.select(F.col("key").alias("to"), "shard"), "to").groupBy("key", "shard").agg(F.count("*").alias("links"))
-        wish = where.groupBy("key").agg(
-            F.max(F.struct("links", (-F.col("shard")).alias("nearest"))).alias("top"), F.map_from_entries(F.collect_list(F.struct("shard", "links"))).alias("held")
-        )
-        state = placed.filter("drawn").join(wish, "key").select(
-            "key", "shard", "keeps", F.coalesce(F.col("held")[F.col("shard")], F.lit(0)).alias("met"), F.col("top.links").alias("could"), (-F.col("top.nearest")).cast("int").alias("wish"),
-        ).checkpoint()
-        met, movers = state.agg(F.coalesce(F.sum("met"), F.lit(0)), F.count(F.when(F.col("could") > F.col("met"), 1))).first()
-        if met > most_met:
-            best, most_met = placed, met
-        else:
-            return best.select("key", "shard")
-        if not movers:
-            return best.select("key", "shard")
-        # Documents that nothing keeps where they are: no links, or links that are all cut.
-        kept = state.filter("met > 0").select("key", F.lit(True).alias("kept"))
-        loose = placed.filter("NOT keeps").join(kept, "key", "left").filter("kept IS NULL").select("key", "shard")
-        room = loose.groupBy("shard").agg(F.count("*").alias("room"))
-        moving = state.filter("could > met").select("key", F.col("wish").alias("shard"), F.col("shard").alias("old"))
-        admitted = (
-            numbered(moving, ["shard"], _lot("key", F.lit(turn))).join(room, "shard").filter("number < room")
-            .select("key", F.col("shard").alias("new"), "old").checkpoint()
-        )
-        # The shards that grew give up as many loose documents; the shards that shrank take them.
-        change = dict.fromkeys(range(shards), 0)
-        for row in admitted.groupBy("old", "new").count().collect():
-            change[row["new"]] += row["count"]
-            change[row["old"]] -= row["count"]
-        staying = loose.join(admitted.select("key"), "key", "left_anti")
-        surplus = F.array(*[F.lit(max(0, n)) for n in change.values()])
-        leaving = numbered(staying, ["shard"], _lot("key", F.lit(-turn))).filter(F.col("number") < F.get(surplus, "shard")).select("key", one)
-        shrunk = [(k, -n) for k, n in change.items() if n < 0] or [(0, 0)]
-        filled = numbered(leaving, ["_all"], _lot("key", F.lit("fill"))).select("key", _filling(shrunk).alias("new"))
-        moves = admitted.select("key", "new").unionByName(filled)
-        placed = placed.join(moves, "key", "left").select("key", F.coalesce("new", "shard").alias("shard"), "drawn", "keeps").checkpoint()
+    spark = groups.sparkSession
+    step = F.floor(F.log(float(SIZE_STEP), F.col("rows"))).cast("int")
+    moved, split, turn = [], [], 0
+    for size, most in groups.groupBy(step.alias("step")).agg(F.max("rows")).orderBy(F.desc("step")).collect():
+        waiting = groups.filter(step == size)
+        while most:
+            while most > room.max():
+                bound = int(room.max())
+                large = waiting.filter(F.col("rows") > bound).orderBy(F.desc("rows"), *ALIKE).collect()
+                waiting, most = waiting.filter(F.col("rows") <= bound), bound
+                if not large:
+                    break
+                for group, parts in zip(large, pack([g["rows"] for g in large], room)):
+                    split.append((*[group[c] for c in ALIKE], group["rows"], [k for k, _ in parts], list(accumulate(n for _, n in parts))))
+            turn += 1
+            free = F.array(*[F.lit(int(n)) for n in room])
+            # Most linked documents first; equal shards by lot.
+            draw = F.transform(free, lambda n, k: F.when(n >= F.col("rows"), F.struct(F.coalesce(F.col("held")[k], F.lit(0)).alias("links"), F.xxhash64("mark", k).alias("lot"), k.alias("shard"))))
+            drawn = waiting.select(*ALIKE, "rows", "held", F.array_max(draw)["shard"].alias("shard"))
+            asked = numbered(drawn, ["shard"], _lot("mark", F.lit(turn)), "before", F.col("rows"))
+            asked = asked.withColumn("admitted", F.col("before") + F.col("rows") <= F.get(free, "shard")).checkpoint()
+            most = 0
+            for row in asked.groupBy("shard", "admitted").agg(F.sum("rows").alias("rows"), F.max("rows").alias("most")).collect():
+                if row["admitted"]:
+                    room[row["shard"]] -= row["rows"]
+                else:
+                    most = max(most, row["most"])
+            moved.append(asked.filter("admitted").select(*ALIKE, "rows", F.array("shard").alias("shards"), F.array("rows").alias("ends")))
+            waiting = asked.filter("NOT admitted").select(*ALIKE, "rows", "held")
+    parts = spark.createDataFrame(split, "mark long, text_crc32 long, size long, rows long, shards array<int>, ends array<long>")
+    return reduce(DataFrame.unionByName, moved, parts)
 
 
 def shard_documents(docs: DataFrame, shards: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -142,25 +131,24 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", doc_id: st
     rows = docs.select(
         F.monotonically_increasing_id().alias("key"), F.col(doc_id).alias("doc_id"), (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.xxhash64(data).alias("mark"),
     ).checkpoint()
-    alike = ["mark", "text_crc32", "size"]
     total = rows.count()
-    groups = rows.groupBy(*alike).agg(F.count("*").alias("rows")).filter("rows > 1").checkpoint()
-    is_large = F.col("rows") * LARGE_PART * shards > total
-    # At most LARGE_PART groups for each shard come to the driver.
-    large = groups.filter(is_large).orderBy(F.desc("rows"), *alike).collect()
     room = np.full(shards, total // shards)
     room[: total % shards] += 1
-    parts = pack([g["rows"] for g in large], room)
-    homes = rows.sparkSession.createDataFrame(
-        [(g["mark"], g["text_crc32"], g["size"], [k for k, _ in own], list(accumulate(n for _, n in own))) for g, own in zip(large, parts)],
-        "mark long, text_crc32 long, size long, shards array<int>, ends array<long>",
+    start = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("start")
+    held = F.map_from_entries(F.collect_list(F.struct("start", "n"))).alias("held")
+    groups = rows.groupBy(*ALIKE, start).agg(F.count("*").alias("n")).groupBy(*ALIKE).agg(F.sum("n").alias("rows"), held).filter("rows > 1").checkpoint()
+    homes = propagate(groups, room).checkpoint()
+    is_hot = (F.col("rows") * HOT_PART > total) | (F.size("shards") > 1)
+    tagged = rows.join(F.broadcast(homes.filter(is_hot).drop("rows")), ALIKE, "left")
+    split = numbered(tagged.filter("size(shards) > 1"), ALIKE, _lot("key", F.lit("part")))
+    others = tagged.filter("shards IS NULL").drop("shards", "ends").join(homes.filter(~is_hot).select(*ALIKE, F.col("shards")[0].alias("shard")), ALIKE, "left").checkpoint()
+    single = numbered(others.filter("shard IS NULL").withColumn("all", F.lit(0)), ["all"], _lot("key", F.lit("deal")))
+    columns = ["key", "doc_id", "size", "text_crc32", "shard"]
+    placed = (
+        tagged.filter("size(shards) = 1").withColumn("shard", F.col("shards")[0]).select(columns)
+        .unionByName(split.withColumn("shard", F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("number"))))).select(columns))
+        .unionByName(others.filter("shard IS NOT NULL").select(columns))
+        .unionByName(single.withColumn("shard", _filling(room.tolist())).select(columns))
+        .checkpoint()
     )
-    members = rows.join(F.broadcast(homes), alike)
-    whole = members.filter("size(shards) = 1").select("key", F.col("shards")[0].alias("shard"))
-    split = numbered(members.filter("size(shards) > 1").select(*alike, "key", "shards", "ends"), alike, _lot("key", F.lit("part")))
-    settled = whole.unionByName(split.select("key", F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("number")))).alias("shard"))).checkpoint()
-    linked = rows.join(groups.filter(~is_large), alike)
-    links = linked.join(linked.groupBy(*alike).agg(F.min("key").alias("b")), alike).select(F.col("key").alias("a"), "b")
-    others = rows.join(F.broadcast(homes), alike, "left_anti").select("key")
-    placed = rows.join(propagate(others, links, room.tolist(), settled), "key").select("key", "doc_id", "size", "text_crc32", "shard").checkpoint()
     return numbered(placed, ["shard"], _lot("key", F.lit("slot")), to="slot").drop("key")
