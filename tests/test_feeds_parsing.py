@@ -6,9 +6,11 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import types as T
 
 from tests import brute, rules
 from velolake import config
+from velolake.functions import parsing
 from velolake.operators import stations, status
 from velolake.plans import ingestion, station_analytics
 from velolake.sources import schemas, tables
@@ -151,3 +153,13 @@ def test_non_struct_schema_is_rejected():
 
 def test_rules_module_sanity():
     assert rules.split_csv('a,"b,c",""') == [("a", False), ("b,c", True), ("", True)]
+
+
+def test_text_after_a_flat_object_is_malformed(spark):
+    # Made-up lines: whole objects, some with braces in text, and objects with something after them.
+    good = ['{"a": "x"}', ' {"a": "x"} ', '{"a": "}"}', '{"a": "{"}', '{}', '{"a": null}\t']
+    bad = ['{"a": "x"} y', '{"a": "x"}}', '{"a": "x"}{}', '[{"a": "x"}', '[{"a": "x"}]', '{"a": "x}', '{"a": "x"', 'x {"a": "x"}', '}', '']
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    parsed = parsing.parse_json("line", schema, "yyyy")
+    rows = spark.createDataFrame([(line,) for line in good + bad], "line string").select("line", parsed["Corrupted"].alias("corrupt")).collect()
+    assert [r["line"] for r in rows if r["corrupt"] is None] == good

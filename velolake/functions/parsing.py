@@ -163,7 +163,10 @@ def parse_json(text: Column | str, schema: T.StructType, timestamp_pattern: str
     fields = [f for f in as_nullable(schema).fields if f.name != corrupt_column]
     loose = with_corrupt_column(_loose_json(T.StructType(fields)), corrupt_column)
     options = STRICT_JSON | {"columnNameOfCorruptRecord": corrupt_column}
-    return _parsed(F.from_json(text, loose, options), fields, text, corrupt_column, whole_object(text), typed)
+    # An object that was parsed ends with a brace. If the text's only one is its last character, nothing follows the object.
+    flat = F.instr(text, "}") == F.length(text)
+    whole = F.when(flat, text.rlike(r"^\s*\{")).otherwise(whole_object(text))
+    return _parsed(F.from_json(text, loose, options), fields, text, corrupt_column, whole, typed)
 
 
 def period_of_path(path: Column | str) -> Column:
