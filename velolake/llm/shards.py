@@ -20,7 +20,7 @@ from velolake.session import checkpoint_root
 
 #: Rows with equal texts agree in these.
 ALIKE = ["mark", "text_crc32", "size"]
-CELL_ROWS = 1 << 16
+CELL_ROWS = 1 << 13
 #: Groups of one round differ in size by at most this factor.
 SIZE_STEP = 4
 #: Groups with more than this part of all rows, so at most as many groups, are sent to all tasks instead of gathered in one.
