@@ -8,7 +8,7 @@ import zlib
 
 from tests.llm.test_texts import TEXTS, words_of
 from velolake.llm import mixing, set_join, shards
-from velolake.llm.components import components
+from velolake.llm.components import components, with_groups
 
 
 def groups_of(pairs, nodes):
@@ -162,7 +162,8 @@ def test_large_and_small_groups_move_to_their_documents(spark):
     assert room.sum() == 300 - 135 and room.min() >= 0
 
 
-def test_groups_without_other_documents_fill_all_shards(spark):
+def test_groups_without_other_documents_fill_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(shards, "HOT_PART", 1)
     # Made-up texts, each three times, for shards of 30 or 31 rows.
     rows = shards.shard_documents(spark.range(363).selectExpr("id doc_id", "concat('text ', id % 121) text"), 12).collect()
     sizes = collections.Counter(r["shard"] for r in rows)
@@ -171,3 +172,12 @@ def test_groups_without_other_documents_fill_all_shards(spark):
     for r in rows:
         where[r["doc_id"] % 121].add(r["shard"])
     assert sum(len(s) > 1 for s in where.values()) <= 12
+
+
+def test_rows_of_large_and_small_groups_find_their_group(spark, monkeypatch):
+    monkeypatch.setattr("velolake.llm.components.HOT_PART", 3)
+    keys = [1] * 50 + [2, 2, 3, 4, None]
+    groups = spark.createDataFrame([(1, "a", 50), (2, "b", 2), (3, None, 1)], "key long, name string, rows long")
+    found = with_groups(spark.createDataFrame(list(enumerate(keys)), "id long, key long"), groups, ["key"]).collect()
+    names = {1: "a", 2: "b", 3: None}
+    assert sorted((r["id"], r["key"], str(r["name"])) for r in found) == [(i, k, str(names[k])) for i, k in enumerate(keys) if k in names]

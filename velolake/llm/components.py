@@ -1,4 +1,4 @@
-"""Connected components of a graph given by its links, in few rounds however long its chains are."""
+"""Connected components of a graph given by its links, in few rounds however long its chains are, and lookups by group."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from velolake.session import checkpoint_root
 
+#: Groups with more than this part of all rows, so fewer groups than this, are sent to all tasks.
+HOT_PART = 4096
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node reachable) of every node in ``links`` (``a``, ``b``, neither null).
@@ -36,3 +39,18 @@ def components(links: DataFrame) -> DataFrame:
         before, now = now, state(stars)
     roots = stars.select(F.col("b").alias("node")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots.select("node", F.col("node").alias("component")))
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` with the other columns of their group; ``groups`` has one row for each group, and its number of ``rows``.
+
+    Rows of a very large group are matched where they are, instead of meeting in one task. Rows whose
+    group is missing are left out.
+    """
+    checkpoint_root(rows.sparkSession)
+    groups = groups.checkpoint()
+    total = groups.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    is_hot = F.col("rows") * HOT_PART > total
+    hot, cold = groups.filter(is_hot).drop("rows"), groups.filter(~is_hot).drop("rows")
+    large = rows.join(F.broadcast(hot), on)
+    return large.unionByName(rows.join(F.broadcast(hot.select(on)), on, "left_anti").join(cold, on))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.llm import text as tx
-from velolake.llm.components import components
+from velolake.llm.components import components, with_groups
 
 SHINGLE_WORDS = 5
 COUNTER_BITS = 21
@@ -265,7 +265,11 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
     links = tasks.groupBy("cluster", "one", "two").applyInArrow(_links, "a long, b long")
     groups = components(links).withColumnRenamed("component", "group")
 
-    grouped = members.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("group", "node").alias("group")).filter("n_shingles > 0")
-    named = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    # Nodes are named first, then rows by their node; both lookups can meet one very large group.
+    nodes = first.select("node", F.col("doc_id").alias("least")).join(groups, "node", "left").select("node", "least", F.coalesce("group", "node").alias("group")).checkpoint()
+    named = with_groups(nodes, nodes.groupBy("group").agg(F.min("least").alias("component_id"), F.count("*").alias("rows")), ["group"])
+    copies = members.filter("n_shingles > 0").groupBy("node").agg(F.count("*").alias("rows"))
+    own = named.select("node", "component_id").join(copies, "node")
+    grouped = with_groups(members.filter("n_shingles > 0").select("doc_id", "n_shingles", "node"), own, ["node"])
     alone = members.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.join(named, "group").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    return grouped.select("doc_id", "n_shingles", "component_id").unionByName(alone)
