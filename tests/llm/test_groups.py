@@ -64,6 +64,35 @@ def test_near_duplicates_equal_all_pairs(spark, tmp_path, monkeypatch):
     assert len(rows) == len(texts)
 
 
+def test_a_common_passage_brings_no_sets_together(spark, tmp_path, monkeypatch):
+    """Made-up texts that share a third of their words, none of them rare, and nothing else; two have a near copy."""
+    draw = random.Random(6)
+    words = lambda n: " ".join(draw.choice("abcdefghijklmnopqrst") for _ in range(n))
+    passage, links = words(30), []
+    texts = [f"{passage} {words(60)}" for _ in range(400)]
+    texts += [texts[3] + " a", texts[8] + " b"]
+    monkeypatch.setattr(set_join, "components", lambda found: links.append(found.count()) or components(found))
+    rows = set_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "found")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: {400: 3, 401: 8}.get(i, i) for i in range(402)}
+    assert 2 <= links[0] < 100
+
+
+def test_long_lists_keep_near_sets_together():
+    draw = random.Random(7)
+    sets = []
+    for size in [3, 10, 40, 60, 100, 130, 250] * 4:
+        base = set_join.np.array([draw.getrandbits(58) for _ in range(size)], set_join.np.uint64)
+        sets += [base[draw.randrange(0, size // 5 + 1) :] for _ in range(5)]
+    nodes = list(range(len(sets)))
+    table = set_join.pa.table({"node": nodes, "size": [len(s) for s in sets], "bits": [set_join._bitmap(s) for s in sets]})
+    assert len(table) >= set_join.WIDE_LIST
+    group = groups_of([(r["a"], r["b"]) for r in set_join._in_touch(table).to_pylist()], nodes)
+    shared = lambda a, b: len(set(sets[a].tolist()) & set(sets[b].tolist()))
+    near = [(a, b) for a in nodes for b in range(a) if 100 * shared(a, b) >= 75 * (len(sets[a]) + len(sets[b]) - shared(a, b))]
+    assert near and all(group[a] == group[b] for a, b in near)
+    assert len(set(group.values())) > 20
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark, tmp_path):
     table = spark.createDataFrame([(4, "a b c"), (4, "a b c"), (None, "a b c"), (9, None)], "doc_id long, text string")
     rows = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in set_join.near_duplicates(table, str(tmp_path / "some")).collect())

@@ -9,19 +9,22 @@ Most sets that meet only share a passage. Each set therefore has a bitmap with t
 shingles in every bit: two bitmaps never differ in more bits than the sets differ in shingles,
 which rules out nearly all of those. The sets left in touch form clusters. A cluster's
 sets are dealt into blocks of bounded size; a task takes two blocks, scans their inverted lists,
-counts the overlap of every two sets exactly and returns only links that join them into groups.
+counts overlaps exactly and returns only links that join sets into groups. All sets are compared
+with those of one block first, which brings most near copies of a text together. Only sets outside
+a cluster's largest group are then compared with the others, and only where bitmaps allow a link,
+so a text with very many near copies isn't copied for each of them.
 Equal sets are one node from the start, so copies cost nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.llm import text as tx
@@ -32,7 +35,9 @@ COUNTER_BITS = 21
 BLOCK_SHINGLES = 1 << 14
 MOST_SMALL = 16
 #: Longer lists go to clusters without a look at the bitmaps.
-LONG_LIST = 256
+LONG_LIST = 1 << 14
+#: From this length, a list's bitmaps are compared as arrays.
+WIDE_LIST = 64
 #: Reading one posting with its share of a list, in units of one listed subset.
 SCAN_COST = 8
 _FACTORS = tx.mixed(np.arange(1, SHINGLE_WORDS + 2, dtype=np.uint64)) | np.uint64(1)
@@ -88,8 +93,39 @@ def _bitmap(found: np.ndarray) -> bytes:
     return np.packbits(parity.astype(np.uint8), bitorder="little").tobytes()
 
 
+def _may_link(sizes: np.ndarray, bits: list[bytes], wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, the ``wanted`` others that it may link with by size and bitmap. Sizes ascend.
+
+    ``wanted`` is asked again before each comparison, so what was found so far can spare the rest.
+    """
+    lengths = np.array([len(b) for b in bits])
+    for length in np.unique(lengths):
+        # Larger sets can have bitmaps twice as long, which are folded to meet these; among themselves they meet unfolded.
+        own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        halves = np.frombuffer(b"".join(bits[i] for i in longer), np.uint64).reshape(len(longer), 2, length // 8)
+        maps = np.frombuffer(b"".join(bits[i] for i in own), np.uint64).reshape(len(own), length // 8)
+        at, maps = np.concatenate([own, longer]), np.concatenate([maps, halves[:, 0] ^ halves[:, 1]])
+        for k, i in enumerate(at):
+            able = partners(int(sizes[i]))
+            low, high = np.searchsorted(sizes[at], [able.start, able.stop])
+            high = high if k < len(own) else min(high, len(own))
+            others = low + np.flatnonzero(wanted(i, at[low:high]))
+            if len(others):
+                apart = np.bitwise_count(maps[others] ^ maps[k]).sum(1, dtype=np.int64)
+                yield i, at[others[7 * apart <= sizes[at[others]] + sizes[i]]]
+
+
 def _in_touch(members: pa.Table) -> pa.Table:
     """Links that keep together those sets of a list that may be near each other by size and bitmap."""
+    if len(members) >= WIDE_LIST:
+        members = members.sort_by("size").combine_chunks()
+        nodes, group = members.column("node").to_numpy(), np.arange(len(members))
+        for i, near in _may_link(members.column("size").to_numpy(), members.column("bits").to_pylist(), lambda i, others: group[others] != group[i]):
+            joined = np.unique(group[near])
+            if len(joined):
+                group[np.isin(group, joined)] = group[i]
+        tied = group != np.arange(len(group))
+        return pa.table({"a": pa.array(nodes[tied]), "b": pa.array(nodes[group[tied]])})
     rows = sorted(zip(members.column("size").to_pylist(), members.column("node").to_pylist(), members.column("bits").to_pylist()))
     whole = [int.from_bytes(bits, "little") for *_, bits in rows]
     # The bitmap of a set at half its length, to compare it with a shorter one.
@@ -159,14 +195,26 @@ def _meeting_keys(found: np.ndarray, boundary: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _overlaps(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set, the number of shingles that it shares with every set, from inverted lists."""
+def _near_bitmaps(block: pa.Table) -> pa.Table:
+    """The sets that may link, by size and bitmap, with one of another group: those that ask and those that answer."""
+    block = block.sort_by("size").combine_chunks()
+    groups, asks = (block.column(c).to_numpy() for c in ("group", "asks"))
+    found = np.zeros(len(asks), bool)
+    wanted = lambda i, others: asks[i] & ~asks[others] & (groups[others] != groups[i])
+    for i, near in _may_link(block.column("size").to_numpy(), block.column("bits").to_pylist(), wanted):
+        found[near] = True
+        found[i] |= len(near) > 0
+    return block.select(["node", "asks"]).filter(pa.array(found))
+
+
+def _overlaps(sets: list[np.ndarray], asks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set that asks, the number of shingles that it shares with every set, from inverted lists."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, term, length = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     lists, begins = owner[np.argsort(term, kind="stable")], np.cumsum(length) - length
     ends = np.cumsum(sizes)
-    for i in range(len(sets)):
+    for i in np.flatnonzero(asks):
         own = term[ends[i] - sizes[i] : ends[i]]
         own = own[length[own] > 1]
         take = length[own]
@@ -176,12 +224,12 @@ def _overlaps(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _links(block: pa.Table) -> pa.Table:
-    """Links that join the sets of two blocks into their groups: each node with the first of its group."""
+    """Links between sets that ask and any others, as groups: each node with the first of its group."""
     block = block.combine_chunks()
     nodes = block.column("node").to_numpy()
     sets = [np.asarray(s.values, np.int64) for s in block.column("shingles")]
     sizes, group = np.array([len(s) for s in sets]), np.arange(len(sets))
-    for i, common in _overlaps(sets):
+    for i, common in _overlaps(sets, block.column("asks").to_numpy()):
         near = np.flatnonzero(100 * common >= 75 * (sizes + sizes[i] - common))
         joined = np.unique(group[near])
         if len(joined) > 1:
@@ -190,6 +238,20 @@ def _links(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(nodes[tied]), "b": pa.array(nodes[group[tied]])})
 
 
+def _meetings(sets: DataFrame, width: Column) -> DataFrame:
+    """Brings each set that ``asks`` together with all of its cluster that answer, in tasks of two blocks: ``cluster``, ``one`` and ``two``.
+
+    A set that does both has two rows. ``width`` is what a set takes in a block, in bytes.
+    """
+    blocks = lambda chosen: F.ceil(F.sum(F.when(chosen, width)) / (8 * BLOCK_SHINGLES)).cast("int")
+    clusters = sets.groupBy("cluster").agg(blocks(~F.col("asks")).alias("answering"), blocks(F.col("asks")).alias("asking"), F.count("*").alias("rows"))
+    dealt = with_groups(sets, clusters.filter("answering > 0 AND asking > 0"), ["cluster"])
+    block = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    answers = dealt.filter("NOT asks").select(*sets.columns, block("answering").alias("one"), every("asking").alias("two"))
+    return answers.unionByName(dealt.filter("asks").select(*sets.columns, every("answering").alias("one"), block("asking").alias("two")))
+
+
 def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` (smallest id reachable by links) of every row.
 
@@ -238,9 +300,9 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
     first = members.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
     short = lists.filter("NOT long").select("node", "list").join(first, "node").groupBy("list").applyInArrow(_in_touch, "a long, b long")
     clusters = components(lists.filter("long").select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(short)).withColumnRenamed("component", "cluster")
-    met = clusters.join(first.drop("bits"), "node").checkpoint()
-    blocks = met.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    chosen = met.join(blocks, "cluster").select("doc_id", "node", "cluster", "blocks")
+    met = clusters.join(first, "node").checkpoint()
+    blocks = met.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("rows"))
+    chosen = with_groups(met, blocks, ["cluster"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,15 +317,28 @@ def near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: st
                 columns = [own.column("node"), own.column("cluster"), own.column("blocks"), lists]
                 yield pa.RecordBatch.from_arrays([c.filter(same) for c in columns], ["node", "cluster", "blocks", "shingles"])
 
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    tasks = (
-        rows.join(chosen, "doc_id").select("text", "node", "cluster", "blocks")
-        .mapInArrow(sets, "node long, cluster long, blocks int, shingles array<long>")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cluster", F.least(block, "other").alias("one"), F.greatest(block, "other").alias("two"), "node", "shingles")
+    shingled = (
+        rows.join(chosen.select("doc_id", "node", "cluster", "blocks"), "doc_id").select("text", "node", "cluster", "blocks")
+        .mapInArrow(sets, "node long, cluster long, blocks int, shingles array<long>").checkpoint()
     )
-    links = tasks.groupBy("cluster", "one", "two").applyInArrow(_links, "a long, b long")
-    groups = components(links).withColumnRenamed("component", "group")
+    # The first block of a cluster asks all sets.
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    visits = F.when(block == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    opening = shingled.select("cluster", "node", "shingles", (block == 0).alias("asks"), F.explode(visits).alias("one"))
+    groups = components(opening.groupBy("cluster", "one").applyInArrow(_links, "a long, b long")).withColumnRenamed("component", "group").checkpoint()
+
+    # Then those outside the largest group of their cluster ask, where bitmaps allow a link with another group.
+    split = chosen.filter("blocks > 1").join(groups, "node", "left").select("node", "cluster", "size", "bits", F.coalesce("group", "node").alias("group")).checkpoint()
+    parts = split.groupBy("cluster", "group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    largest = parts.groupBy("cluster").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.sum("rows").alias("rows"), F.count("*").alias("groups"))
+    apart = with_groups(split, largest.filter("groups > 1").drop("groups"), ["cluster"])
+    roles = F.when(F.col("group") == F.col("largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    apart = apart.withColumn("asks", F.explode(roles)).drop("largest").checkpoint()
+    near = _meetings(apart, F.length("bits")).groupBy("cluster", "one", "two").applyInArrow(_near_bitmaps, "node long, asks boolean").distinct()
+    near = near.join(split.select("node", "cluster", "size"), "node").checkpoint()
+    closing = _meetings(near, 8 * F.col("size")).join(shingled.select("node", "shingles"), "node").select("cluster", "one", "two", "node", "shingles", "asks")
+    links = closing.groupBy("cluster", "one", "two").applyInArrow(_links, "a long, b long")
+    groups = components(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(links)).withColumnRenamed("component", "group")
 
     # Nodes are named first, then rows by their node; both lookups can meet one very large group.
     nodes = first.select("node", F.col("doc_id").alias("least")).join(groups, "node", "left").select("node", "least", F.coalesce("group", "node").alias("group")).checkpoint()
